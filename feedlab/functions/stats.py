@@ -35,7 +35,7 @@ def student_two_sided_p(t: Column, df: Column) -> Column:
 def normal_two_sided_p(z: Column) -> Column:
     """``min(1, 2 * P(Z > z))`` for a standard normal ``Z``: ``erfc(z / sqrt 2)``."""
     p = _call(_ERF, "erfc", z / F.lit(math.sqrt(2.0)))
-    return F.least(F.lit(1.0), p)
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p))
 
 
 def normal_quantile(m: Column) -> Column:
