@@ -27,6 +27,13 @@ _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FRACTIONAL = (FloatType, DoubleType)
 
 
+def _distinct_key(col, data_type) -> F.Column:
+    """A text key equal for equal values: doubles compare as numbers (0.0 == -0.0)."""
+    if isinstance(data_type, _FRACTIONAL):
+        return F.when(F.isnan(col), F.lit("NaN")).otherwise((col + F.lit(0.0)).cast("string"))
+    return col.cast("string")
+
+
 def profile(df: DataFrame, mean_of: str = "integral") -> DataFrame:
     """One row per column: type, counts, nulls, distinct values, range and mean.
 
@@ -34,32 +41,38 @@ def profile(df: DataFrame, mean_of: str = "integral") -> DataFrame:
     fraction only when not zero; strings compare by code point).  ``mean``
     covers integer columns (``mean_of="integral"``) or all numeric columns
     (``mean_of="numeric"``).  ``duplicate_rows`` is rows minus distinct
-    rows and repeats on every row.  One wide aggregate computes all column
-    statistics, and a second one counts distinct rows.
+    rows and repeats on every row.
+
+    Rows are first collapsed to distinct rows with their multiplicity, which
+    map-side aggregation does cheaply for repeats.  Column statistics are
+    then one global aggregate of the distinct rows weighted by multiplicity,
+    and exact distinct counts come from unpivoting the distinct rows to
+    (column, value) pairs, de-duplicated by one shuffle.
     """
     fields = df.schema.fields
-    aggs = [F.count("*").alias("_rows")]
+    grouped = df.groupBy(*[f.name for f in fields]).agg(F.count("*").alias("_c"))
+    c = F.col("_c")
+    aggs = [F.sum(c).alias("_rows"), F.count("*").alias("_distinct")]
     for i, f in enumerate(fields):
-        c = F.col(f.name)
+        col = F.col(f.name)
         numeric = isinstance(f.dataType, _INTEGRAL) or (
             mean_of == "numeric" and isinstance(f.dataType, _FRACTIONAL)
         )
+        nn = F.sum(F.when(col.isNotNull(), c).otherwise(0))
+        mean = F.sum(col.cast("double") * c) / nn if numeric else F.lit(None).cast("double")
         aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
-            F.min(c).cast("string").alias(f"_mn{i}"),
-            F.max(c).cast("string").alias(f"_mx{i}"),
-            (F.avg(c) if numeric else F.lit(None).cast("double")).alias(f"_av{i}"),
+            nn.alias(f"_nn{i}"),
+            F.min(col).cast("string").alias(f"_mn{i}"),
+            F.max(col).cast("string").alias(f"_mx{i}"),
+            mean.alias(f"_av{i}"),
         ]
-    wide = df.agg(*aggs).withColumn("_k", F.lit(0))
-    dup = df.distinct().agg(F.count("*").alias("_distinct")).withColumn("_k", F.lit(0))
-    wide = wide.join(dup, "_k")
+    wide = grouped.agg(*aggs)
     entries = [
         F.struct(
+            F.lit(i).alias("_idx"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("column_type"),
-            F.col(f"_nn{i}").alias("non_null_count"),
-            F.col(f"_nd{i}").alias("distinct_count"),
+            F.col(f"_nn{i}").cast("long").alias("non_null_count"),
             F.col(f"_mn{i}").alias("min"),
             F.col(f"_mx{i}").alias("max"),
             F.col(f"_av{i}").alias("mean"),
@@ -67,83 +80,106 @@ def profile(df: DataFrame, mean_of: str = "integral") -> DataFrame:
         for i, f in enumerate(fields)
     ]
     long = wide.select("_rows", "_distinct", F.inline(F.array(*entries)))
+    # Keeping the multiplicity in the plan lets this branch reuse the shuffle above.
+    pairs = grouped.where(c > 0).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_idx"), _distinct_key(F.col(f.name), f.dataType).alias("_v"))
+                    for i, f in enumerate(fields)
+                ]
+            )
+        )
+    ).where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_idx").agg(F.count("*").alias("distinct_count"))
+    out = long.join(F.broadcast(distinct), "_idx", "left")
     rows = F.col("_rows")
-    return long.select(
+    nulls = rows - F.col("non_null_count")
+    dups = rows - F.col("_distinct")
+    return out.select(
         "column_name",
         "column_type",
         "non_null_count",
-        "distinct_count",
-        (rows - F.col("non_null_count")).alias("null_count"),
-        F.try_divide((rows - F.col("non_null_count")).cast("double"), rows.cast("double")).alias("null_share"),
+        F.coalesce(F.col("distinct_count"), F.lit(0)).alias("distinct_count"),
+        nulls.cast("long").alias("null_count"),
+        F.try_divide(nulls.cast("double"), rows.cast("double")).alias("null_share"),
         "min",
         "max",
         "mean",
-        (rows - F.col("_distinct")).alias("duplicate_rows"),
-        F.try_divide((rows - F.col("_distinct")).cast("double"), rows.cast("double")).alias("duplicate_share"),
+        dups.cast("long").alias("duplicate_rows"),
+        F.try_divide(dups.cast("double"), rows.cast("double")).alias("duplicate_share"),
     )
 
 
+def histogram_edges(n: int, lo: float, hi: float, q1: float | None, q3: float | None) -> tuple[int, float, float]:
+    """Bin count and outer edges for ``n`` values in ``[lo, hi]`` with quartiles q1, q3.
+
+    Width ``w = min(r / (log2 n + 1), 2 IQR n^(-1/3))``, Sturges alone if the
+    IQR is 0; ``k = ceil(r / w)``, at least 1.  A zero range gives one bin
+    ``[lo - 0.5, lo + 0.5]``.
+    """
+    r = hi - lo
+    if r <= 0:
+        return 1, lo - 0.5, lo + 0.5
+    width = r / (math.log2(n) + 1.0)
+    iqr = (q3 or 0.0) - (q1 or 0.0)
+    if iqr > 0:
+        width = min(width, 2.0 * iqr * n ** (-1.0 / 3.0))
+    return max(1, math.ceil(r / width)), lo, hi
+
+
 def histogram(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",)) -> DataFrame:
     """Counts and probabilities per bin, with edges shared by all groups.
 
-    Over all non-null values pooled (n values, range r): width
-    ``w = min(r / (log2 n + 1), 2 IQR n^(-1/3))``, Sturges alone if the IQR
-    is 0; ``k = ceil(r / w)`` equal bins over [min, max], each closed on the
-    left and the last also on the right.  A constant column gives one bin
-    ``[min - 0.5, min + 0.5]``.  Every group gets every bin, empty or not.
+    Over all non-null values pooled (n values, range r) the edges follow
+    :func:`histogram_edges`; each bin is closed on the left and the last
+    also on the right.  Every group gets every bin, empty or not.  The
+    pooled count, range and quartiles are a handful of numbers, computed
+    first and inlined into the binning projection.
     """
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    stats = vals.agg(F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    quart = exact_quantiles(vals, [], "_v", [0.25, 0.75], ["_q1", "_q3"])
-    edges = stats.withColumn("_k", F.lit(0)).join(quart.withColumn("_k", F.lit(0)), "_k", "left")
-    r = F.col("_max") - F.col("_min")
-    n = F.col("_n").cast("double")
-    sturges = r / (F.log2(n) + 1.0)
-    fd = 2.0 * (F.col("_q3") - F.col("_q1")) * F.pow(n, -1.0 / 3.0)
-    width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
-    bins = F.when(r > 0, F.greatest(F.lit(1), F.ceil(r / width).cast("int"))).otherwise(F.lit(1))
-    edges = edges.select(
-        "_k",
-        "_min",
-        "_max",
-        bins.alias("_bins"),
-        F.when(r > 0, F.col("_min")).otherwise(F.col("_min") - 0.5).alias("_lo"),
-        F.when(r > 0, F.col("_max")).otherwise(F.col("_min") + 0.5).alias("_hi"),
-    )
+    stats = vals.agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+    spark = df.sparkSession
+    if not stats["n"]:
+        return spark.createDataFrame([], df.select(*by).schema).select(
+            *by,
+            F.lit(None).cast("int").alias("bin"),
+            F.lit(None).cast("double").alias("lower"),
+            F.lit(None).cast("double").alias("upper"),
+            F.lit(None).cast("long").alias("count"),
+            F.lit(None).cast("double").alias("probability"),
+        )
+    quart = exact_quantiles(vals, [], "_v", [0.25, 0.75], ["q1", "q3"]).first()
+    bins, lo, hi = histogram_edges(stats["n"], stats["lo"], stats["hi"], quart["q1"], quart["q3"])
+    k, lo_l, span = F.lit(bins), F.lit(float(lo)), F.lit(float(hi - lo))
 
     def lower(b):
-        return F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (b - 1) / F.col("_bins")
+        return lo_l + span * (b - 1) / k
 
     def upper(b):
-        return F.when(b == F.col("_bins"), F.col("_hi")).otherwise(lower(b + 1))
-
-    # Bin of each value: the arithmetic guess, corrected to the edges as
-    # computed for the output so that a value on an edge starts the next bin.
-    e = F.broadcast(edges)
-    tagged = vals.withColumn("_k", F.lit(0)).join(e, "_k")
-    guess = F.least(
-        F.col("_bins"),
-        F.greatest(F.lit(1), (F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_bins")) + 1).cast("int")),
+        return F.when(b == k, F.lit(float(hi))).otherwise(lower(b + 1))
+
+    # The arithmetic guess, corrected to the edges as computed for the
+    # output so that a value on an edge starts the next bin.
+    b = F.least(k, F.greatest(F.lit(1), (F.floor((F.col("_v") - lo_l) / span * k) + 1).cast("int")))
+    tagged = vals.withColumn("_b", b)
+    tagged = tagged.withColumn(
+        "_b", F.when((F.col("_b") > 1) & (F.col("_v") < lower(F.col("_b"))), F.col("_b") - 1).otherwise(F.col("_b"))
     )
-    tagged = tagged.withColumn("_b", guess)
-    tagged = tagged.withColumn("_b", F.when((F.col("_b") > 1) & (F.col("_v") < lower(F.col("_b"))), F.col("_b") - 1).otherwise(F.col("_b")))
     tagged = tagged.withColumn(
-        "_b",
-        F.when((F.col("_b") < F.col("_bins")) & (F.col("_v") >= upper(F.col("_b"))), F.col("_b") + 1).otherwise(F.col("_b")),
+        "_b", F.when((F.col("_b") < k) & (F.col("_v") >= upper(F.col("_b"))), F.col("_b") + 1).otherwise(F.col("_b"))
     )
     counts = tagged.groupBy(*by, "_b").agg(F.count("*").alias("count"))
     group_n = vals.groupBy(*by).agg(F.count("*").alias("_gn"))
-    grid = group_n.withColumn("_k", F.lit(0)).join(e, "_k").select(
-        *by, "_gn", "_lo", "_hi", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin")
-    )
+    grid = group_n.select(*by, "_gn", F.explode(F.sequence(F.lit(1), k)).alias("bin"))
     out = grid.join(counts.withColumnRenamed("_b", "bin"), [*by, "bin"], "left")
-    b = F.col("bin")
+    bin_col = F.col("bin")
     return out.select(
         *by,
-        b.cast("int").alias("bin"),
-        lower(b).alias("lower"),
-        upper(b).alias("upper"),
+        bin_col.cast("int").alias("bin"),
+        lower(bin_col).alias("lower"),
+        upper(bin_col).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         (F.coalesce(F.col("count"), F.lit(0)) / F.col("_gn")).alias("probability"),
     )
@@ -194,26 +230,31 @@ def qq_table(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",)) -> D
     """
     by = list(by)
     ranked = ranked_values(df, by, value)
+    present = df.where(F.col(value).isNotNull())
     if by:
-        sizes = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count("*").alias("_n"))
-        ranked = ranked.join(F.broadcast(sizes), by)
+        ranked = ranked.join(F.broadcast(present.groupBy(*by).agg(F.count("*").alias("_n"))), by)
     else:
-        sizes = df.where(F.col(value).isNotNull()).agg(F.count("*").alias("_n")).withColumn("_k", F.lit(0))
-        ranked = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(sizes), "_k").drop("_k")
+        ranked = ranked.withColumn("_n", F.lit(present.count()))
     n = F.col("_n").cast("double")
     i = F.col("rank").cast("double")
     last = F.pow(F.lit(0.5), 1.0 / n)
     m = F.when(F.col("rank") == F.col("_n"), last).when(F.col("rank") == 1, 1.0 - last).otherwise(
         (i - 0.3175) / (n + 0.365)
     )
-    pts = ranked.select(*by, F.col("rank").cast("long").alias("rank"), F.col(value).cast("double").alias("value"), normal_quantile(m).alias("quantile"))
-    keys = by if by else ["_k"]
-    if not by:
-        pts = pts.withColumn("_k", F.lit(0))
-    fit = pts.groupBy(*keys).agg(
+    pts = ranked.select(
+        *by,
+        F.col("rank").cast("long").alias("rank"),
+        F.col(value).cast("double").alias("value"),
+        normal_quantile(m).alias("quantile"),
+    )
+    fit_cols = [
         F.regr_slope("value", "quantile").alias("slope"),
         F.regr_intercept("value", "quantile").alias("intercept"),
         F.corr("value", "quantile").alias("r"),
-    )
-    out = pts.join(F.broadcast(fit), keys)
+    ]
+    if by:
+        out = pts.join(F.broadcast(pts.groupBy(*by).agg(*fit_cols)), by)
+    else:
+        fit = pts.agg(*fit_cols).first()
+        out = pts.select("*", *[F.lit(fit[c]).cast("double").alias(c) for c in ("slope", "intercept", "r")])
     return out.select(*by, "rank", "value", "quantile", "slope", "intercept", "r")

@@ -126,20 +126,25 @@ def false_positive_rate(pvalues: DataFrame, p_col: str = "p_value", alpha: float
     ).withColumn("fpr", F.col("rejected") / F.col("tests"))
 
 
-def ks_uniform(pvalues: DataFrame, p_col: str = "p_value", by: Sequence[str] = ()) -> DataFrame:
-    """Kolmogorov-Smirnov distance between the p-values and Uniform(0, 1).
+def pvalue_summary(pvalues: DataFrame, p_col: str = "p_value", alpha: float = 0.05) -> DataFrame:
+    """One row: tests, rejected (``p < alpha``) and the KS distance to Uniform(0, 1).
 
-    ``D = max_i max(i / R - p_(i), p_(i) - (i - 1) / R)`` over the sorted
-    p-values, with ties handled as one step of the empirical distribution.
+    ``ks_uniform = max_i max(i / R - p_(i), p_(i) - (i - 1) / R)`` over the
+    sorted p-values, ties handled as one step of the empirical
+    distribution.  The ranks come from the range-split running sums.
     """
-    counts = pvalues.where(F.col(p_col).isNotNull()).groupBy(*by, p_col).agg(F.count("*").alias("_c"))
-    keys = list(by) if by else ["_ks_key"]
-    if not by:
-        counts = counts.withColumn("_ks_key", F.lit(0))
-    cum = exclusive_running_sums(counts, keys, p_col, ["_c"])
-    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_r"))
-    cum = cum.join(F.broadcast(totals), keys)
-    p = F.col(p_col)
-    gap = F.greatest((F.col("_c_below") + F.col("_c")) / F.col("_r") - p, p - F.col("_c_below") / F.col("_r"))
-    out = cum.groupBy(*keys).agg(F.max(gap).alias("ks_uniform"))
-    return out if by else out.drop("_ks_key")
+    counts = pvalues.where(F.col(p_col).isNotNull()).groupBy(p_col).agg(F.count("*").alias("_c"))
+    total = counts.agg(F.sum("_c").alias("r")).first()["r"] or 0
+    cum = exclusive_running_sums(counts, [], p_col, ["_c"])
+    p, r = F.col(p_col), F.lit(float(max(total, 1)))
+    gap = F.greatest((F.col("_c_below") + F.col("_c")) / r - p, p - F.col("_c_below") / r)
+    return cum.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("tests"),
+        F.coalesce(F.sum(F.when(p < F.lit(alpha), F.col("_c"))), F.lit(0)).cast("long").alias("rejected"),
+        F.max(gap).alias("ks_uniform"),
+    )
+
+
+def ks_uniform(pvalues: DataFrame, p_col: str = "p_value") -> DataFrame:
+    """The KS distance of the p-values to Uniform(0, 1), as a one-row table."""
+    return pvalue_summary(pvalues, p_col).select("ks_uniform")

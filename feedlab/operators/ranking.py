@@ -7,24 +7,27 @@ per slice (a tiny table), turn them into slice offsets, and finish with
 windows inside each slice.  Each slice is one window partition, so the work
 spreads over up to ``groups x ranges`` tasks.  Equal values always fall into
 the same slice, so results stay exact.
+
+Without group columns the slice boundaries (``ranges - 1`` numbers) and
+totals are small fixed-size results; they are fetched and inlined as
+literals rather than joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
-_KEY = "_feedlab_key"
 
 
-def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add a constant key when there are no group columns, so joins stay equi-joins."""
-    if by:
-        return df, list(by)
-    return df.withColumn(_KEY, F.lit(0)), [_KEY]
+def _slice_of(order_col: str, bounds: Column) -> Column:
+    """Number of slice boundaries strictly below the value."""
+    v = F.col(order_col).cast("double")
+    return F.size(F.filter(bounds, lambda b: b < v))
 
 
 def exclusive_running_sums(
@@ -41,37 +44,37 @@ def exclusive_running_sums(
     value counts).  Adds ``<col><suffix>`` for each summed column, counting
     only strictly smaller values within the same ``by`` group.
     """
-    x, keys = _keyed(df, by)
+    by = list(by)
     qs = [i / ranges for i in range(1, ranges)]
-    bounds = x.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), qs, 10000).alias("_bounds")
-    )
-    x = x.join(bounds, keys)
-    x = x.withColumn(
-        "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(order_col).cast("double")))
-    ).drop("_bounds")
-    totals = x.groupBy(*keys, "_slice").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    approx = F.percentile_approx(F.col(order_col).cast("double"), qs, 10000)
+    if by:
+        bounds = df.groupBy(*by).agg(approx.alias("_bounds"))
+        x = df.join(bounds, by).withColumn("_slice", _slice_of(order_col, F.col("_bounds"))).drop("_bounds")
+    else:
+        found = df.agg(approx.alias("b")).first()["b"] or []
+        literal = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast("array<double>")
+        x = df.withColumn("_slice", _slice_of(order_col, literal))
+    totals = x.groupBy(*by, "_slice").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys,
+        *by,
         "_slice",
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
     )
     # One row per group and slice: a small table that is broadcast.
-    x = x.join(F.broadcast(offsets), [*keys, "_slice"])
+    x = x.join(F.broadcast(offsets), [*by, "_slice"])
     inside = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy(*by, "_slice")
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = x.select(
+    return x.select(
         *df.columns,
         *[
             (F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}{suffix}")
             for c in sum_cols
         ],
     )
-    return out
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -108,6 +111,11 @@ def ranked_values(
     return pieces.select(*by, value, F.explode(F.sequence(start, stop)).alias("rank"))
 
 
+def _covering(pos: Column) -> Column:
+    """The value row whose positions (0-based) include ``pos``."""
+    return (F.col("count_below") <= pos) & (pos < F.col("count_below") + F.col("count"))
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -122,40 +130,34 @@ def exact_quantiles(
     ``floor(h)`` and ``ceil(h)`` (0-based).  Returns one row per group with
     one column per probability (named by ``names``, default ``q<index>``).
     """
+    by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     counts = value_counts(df, by, value)
-    x, keys = _keyed(counts, by)
-    cum = exclusive_running_sums(x, keys, value, ["count"])
-    sizes = x.groupBy(*keys).agg(F.sum("count").alias("_n"))
+    cum = exclusive_running_sums(counts, by, value, ["count"])
+    v = F.col(value).cast("double")
+    if not by:
+        n = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
+        aggs = []
+        for name, q in zip(names, probs):
+            h = (n - 1) * q
+            lo, hi = math.floor(h), math.ceil(h)
+            at_lo = F.max(F.when(_covering(F.lit(lo)), v))
+            at_hi = F.max(F.when(_covering(F.lit(hi)), v))
+            aggs.append((at_lo + F.lit(h - lo) * (at_hi - at_lo)).alias(name) if n else F.lit(None).cast("double").alias(name))
+        return cum.agg(*aggs)
+    sizes = counts.groupBy(*by).agg(F.sum("count").alias("_n"))
     targets = sizes.select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_q"), F.lit(float(q)).alias("_p"))
-                    for i, q in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
+        *by,
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(q)).alias("_p")) for i, q in enumerate(probs)])
+        ),
         "_n",
-    ).select(*keys, "_t._q", "_t._p", "_n")
+    )
     targets = targets.withColumn("_h", (F.col("_n") - 1) * F.col("_p")).select(
-        *keys,
-        "_q",
-        "_h",
-        F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_pos"),
+        *by, "_q", "_h", F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_pos")
     )
     # Targets hold two rows per group and probability: broadcast them.
-    hits = cum.join(F.broadcast(targets), keys).where(
-        (F.col("count_below") <= F.col("_pos")) & (F.col("_pos") < F.col("count_below") + F.col("count"))
-    )
-    per = hits.groupBy(*keys, "_q", "_h").agg(
-        F.min(F.col(value).cast("double")).alias("_lo"), F.max(F.col(value).cast("double")).alias("_hi")
-    )
+    hits = cum.join(F.broadcast(targets), by).where(_covering(F.col("_pos")))
+    per = hits.groupBy(*by, "_q", "_h").agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     per = per.withColumn("_v", F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo")))
-    wide = per.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)]
-    )
-    if not by:
-        wide = wide.drop(_KEY)
-    return wide
+    return per.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(nm) for i, nm in enumerate(names)])

@@ -80,11 +80,12 @@ def bootstrap_compare(boot: DataFrame, control: int, treatment: int, group: str
     pair = pair.withColumn("difference", F.col("treatment") - F.col("control"))
     long = pair.unpivot(["replicate"], ["control", "treatment", "difference"], "series", "ctr")
     summary = bootstrap_summary(long)
-    groups = summary.where(F.col("series") != "difference").agg(
-        (F.max("lower") <= F.min("upper")).alias("overlap")
-    )
-    keyed = summary.withColumn("_k", F.lit(0))
-    return keyed.join(F.broadcast(groups.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    # Two intervals decide the overlap; they are fetched and inlined.
+    intervals = summary.where(F.col("series") != "difference").agg(
+        F.max("lower").alias("lo"), F.min("upper").alias("hi")
+    ).first()
+    overlap = None if intervals["lo"] is None else bool(intervals["lo"] <= intervals["hi"])
+    return summary.withColumn("overlap", F.lit(overlap).cast("boolean"))
 
 
 def dense_index(df: DataFrame, by: Sequence[str], order_col: str, name: str = "idx") -> DataFrame:

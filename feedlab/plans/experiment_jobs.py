@@ -195,11 +195,11 @@ def ab_test_report(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets:
     diff = comp.where(F.col("series") == "difference")
     sizes = units.agg(
         F.count_if(F.col("role") == "control").alias("n_a"), F.count_if(F.col("role") == "treatment").alias("n_b")
-    ).withColumn("_k", F.lit(0))
-    boot_row = diff.withColumn("_k", F.lit(0)).join(sizes, "_k").select(
+    ).first()
+    boot_row = diff.select(
         F.lit("poisson_bootstrap").alias("method"),
-        "n_a",
-        "n_b",
+        F.lit(sizes["n_a"]).cast("long").alias("n_a"),
+        F.lit(sizes["n_b"]).cast("long").alias("n_b"),
         F.col("mean").alias("statistic"),
         F.lit(None).cast("double").alias("p_value"),
         F.coalesce(((F.col("lower") > 0) & (F.col("upper") > 0)) | ((F.col("lower") < 0) & (F.col("upper") < 0)), F.lit(False)).alias("reject"),
@@ -336,11 +336,8 @@ def aa_pvalues(spark: SparkSession, data_dir: str, exp_id: int = 1, replicates:
 def aa_split_check(spark: SparkSession, data_dir: str, exp_id: int = 1, replicates: int = 10000, size: int = 500, alpha: float = 0.05, seed: int = SEED) -> DataFrame:
     """One row: replicates, size, rejected, false positive rate and KS distance to uniform."""
     sub, s, _ = aa_subsample_table(spark, data_dir, exp_id, replicates, size, seed)
-    tests = inputs.materialize(_aa_tests(sub))
-    rate = inf.false_positive_rate(tests, alpha=alpha).withColumn("_k", F.lit(0))
-    ks = inf.ks_uniform(tests).withColumn("_k", F.lit(0))
-    out = rate.join(ks, "_k", "left")
-    return out.select(
+    summary = inf.pvalue_summary(_aa_tests(sub), alpha=alpha)
+    return summary.select(
         F.lit(int(replicates)).cast("long").alias("replicates"),
         F.lit(int(s)).cast("long").alias("size"),
         F.col("rejected").cast("long").alias("rejected"),
