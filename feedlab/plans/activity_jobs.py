@@ -76,7 +76,9 @@ def load_days(spark: SparkSession, data_dir: str, target: str, from_date, to_dat
     """
     ensure_table(spark, target, ROLLUP_SCHEMA)
     rows = rollup_for_days(spark, data_dir, from_date, to_date)
-    write_partitions(rows.select(*[f.name for f in ROLLUP_SCHEMA.fields]), target, ("event_date",), mode)
+    write_partitions(
+        rows.select(*[f.name for f in ROLLUP_SCHEMA.fields]), target, ("event_date",), mode, cluster_by=("dimension",)
+    )
 
 
 def read_rollup(spark: SparkSession, target: str) -> DataFrame:

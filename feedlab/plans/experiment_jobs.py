@@ -336,7 +336,8 @@ def aa_pvalues(spark: SparkSession, data_dir: str, exp_id: int = 1, replicates:
 def aa_split_check(spark: SparkSession, data_dir: str, exp_id: int = 1, replicates: int = 10000, size: int = 500, alpha: float = 0.05, seed: int = SEED) -> DataFrame:
     """One row: replicates, size, rejected, false positive rate and KS distance to uniform."""
     sub, s, _ = aa_subsample_table(spark, data_dir, exp_id, replicates, size, seed)
-    summary = inf.pvalue_summary(_aa_tests(sub), alpha=alpha)
+    # The summary reads the p-values more than once; compute them once.
+    summary = inf.pvalue_summary(inputs.materialize(_aa_tests(sub)), alpha=alpha)
     return summary.select(
         F.lit(int(replicates)).cast("long").alias("replicates"),
         F.lit(int(s)).cast("long").alias("size"),
@@ -370,14 +371,14 @@ def _group_values(spark: SparkSession, data_dir: str, exp_id: int, group: int) -
 
 def bootstrap_mean_ctr(spark: SparkSession, data_dir: str, exp_id: int = 1, group: int = 2, replicates: int = 10000, seed: int = SEED) -> DataFrame:
     """Means of full-size resamples with replacement of one group's user CTRs."""
-    values = _group_values(spark, data_dir, exp_id, group)
+    values = inputs.materialize(_group_values(spark, data_dir, exp_id, group).select("user_id", "ctr"))
     out = rs.bootstrap_means(spark, values, "ctr", replicates, seed)
     return out.select(F.col("replicate").cast("int"), "mean_ctr")
 
 
 def bootstrap_mean_qq(spark: SparkSession, data_dir: str, exp_id: int = 1, group: int = 2, replicates: int = 10000, seed: int = SEED) -> DataFrame:
     """Normal QQ table of the resampled means of user CTR."""
-    means = bootstrap_mean_ctr(spark, data_dir, exp_id, group, replicates, seed)
+    means = inputs.materialize(bootstrap_mean_ctr(spark, data_dir, exp_id, group, replicates, seed))
     return diag.qq_table(means, "mean_ctr", by=())
 
 
@@ -390,7 +391,8 @@ def experiment_units_profile(spark: SparkSession, data_dir: str, exp_id: int = 1
 def ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Histogram of user CTR of both groups with shared bin edges."""
     units, _ = units_of(spark, data_dir, exp_id)
-    return diag.histogram(units, "ctr")
+    # Edges need a few passes over the values; the unit table is computed once.
+    return diag.histogram(inputs.materialize(units.select("exp_group", "ctr")), "ctr")
 
 
 def ctr_density(spark: SparkSession, data_dir: str, exp_id: int = 2, points: int = 200) -> DataFrame:

@@ -19,8 +19,8 @@ def load_log(raw: DataFrame, reason, target: str) -> None:
     Both writes replace only the days they contain, so a rerun is safe.
     """
     good, bad = q.split_rows(raw, reason)
-    write_partitions(good.withColumn("event_date", F.to_date("time")), f"{target}/clean")
-    write_partitions(bad.withColumn("event_date", F.to_date("time")), f"{target}/quarantine")
+    write_partitions(good.withColumn("event_date", F.to_date("time")), f"{target}/clean", cluster_by=("time",))
+    write_partitions(bad.withColumn("event_date", F.to_date("time")), f"{target}/quarantine", cluster_by=("time",))
 
 
 def _read_clean(spark: SparkSession, target: str, schema) -> DataFrame:

@@ -59,6 +59,7 @@ def write_partitions(
     partition_cols: tuple[str, ...] = ("event_date",),
     mode: str = "replace",
     fmt: str = "parquet",
+    cluster_by: tuple[str, ...] | None = None,
 ) -> None:
     """Write ``df`` into a table partitioned by ``partition_cols``.
 
@@ -66,7 +67,15 @@ def write_partitions(
     (dynamic partition overwrite) and leaves all other partitions untouched,
     so re-running a day or a range never duplicates it.  ``mode="append"``
     adds rows, as a plain insert would.
+
+    ``cluster_by`` range-partitions the rows by the partition columns and
+    these extra columns first, so each task writes a contiguous run of
+    partitions: the table gets about one file per partition and task
+    boundary instead of one per partition and task, and a large partition
+    still splits over several tasks by the extra columns.
     """
+    if cluster_by is not None:
+        df = df.repartitionByRange(*partition_cols, *cluster_by)
     writer = df.write.format(fmt).partitionBy(*partition_cols)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

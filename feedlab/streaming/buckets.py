@@ -136,14 +136,20 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = contributions(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        write_partitions(parts, self.state_path, ("date", "batch_id"))
+        # A micro-batch is bounded by the trigger; keep it for the three
+        # contribution branches instead of reading the source three times.
+        batch = batch.persist()
+        try:
+            days = [r["d"] for r in batch.select(F.to_date("time").alias("d")).distinct().collect() if r["d"] is not None]
+            if not days:
+                return
+            parts = contributions(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            write_partitions(parts, self.state_path, ("date", "batch_id"), cluster_by=("ts",))
+        finally:
+            batch.unpersist()
         stored = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.state_path)
-        days = [r["date"] for r in stored.where(F.col("batch_id") == int(batch_id)).select("date").distinct().collect()]
-        if not days:
-            return
         touched = stored.where(F.col("date").isin([date_lit(d) for d in days]))
-        write_partitions(buckets_from_contributions(touched), self.bucket_path, ("date",))
+        write_partitions(buckets_from_contributions(touched), self.bucket_path, ("date",), cluster_by=("ts",))
         if self.score:
             self._rescore(spark, min(days))
 
@@ -151,7 +157,7 @@ class BucketSink:
         buckets = spark.read.schema(BUCKET_SCHEMA).parquet(self.bucket_path)
         scored = mon.score_series(mon.metric_series(buckets), self.a, self.n)
         recent = scored.withColumn("date", F.to_date("ts")).where(F.col("date") >= date_lit(since))
-        write_partitions(recent.select(*SCORED_SCHEMA.fieldNames()), self.scored_path, ("date",))
+        write_partitions(recent.select(*SCORED_SCHEMA.fieldNames()), self.scored_path, ("date",), cluster_by=("ts",))
 
 
 def start_buckets(actions: DataFrame, sink: BucketSink, available_now: bool = True, trigger_seconds: int = 60):
