@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
+from conftest import data_root
 from feedlab.plans import activity_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
 from feedlab.plans.sql import available, load_sql
 from feedlab.streaming import jobs as stream_jobs
@@ -22,3 +23,12 @@ def job(name):
 @pytest.mark.parametrize("name", available())
 def test_job_matches_sql(spark, sf001, name):
     assert_same(job(name)(spark, sf001), load_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", available())
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The same on the small copy with nulls, repeated rows and repeated keys."""
+    odd = data_root() / "odd"
+    if not (odd / "feed_actions.parquet").exists():
+        pytest.skip("no odd-row tables")
+    assert_same(job(name)(spark, str(odd)), load_sql(name), str(odd))
