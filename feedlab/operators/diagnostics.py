@@ -220,14 +220,18 @@ def density(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",), point
     )
 
 
-def qq_table(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """Sorted values against standard normal quantiles, with the fitted line.
+def qq_table(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",), dist: str = "normal") -> DataFrame:
+    """Sorted values against theoretical quantiles, with the fitted line.
 
     Rank i runs 1..n over the sorted values (ties take consecutive ranks).
     Filliben positions: ``m_n = 0.5^(1/n)``, ``m_1 = 1 - m_n``, otherwise
-    ``(i - 0.3175) / (n + 0.365)``.  ``slope``, ``intercept`` and ``r`` of
-    the least-squares line of value on quantile repeat on every row.
+    ``(i - 0.3175) / (n + 0.365)``.  ``quantile`` is the standard normal
+    quantile of ``m`` (``dist="normal"``) or ``m`` itself
+    (``dist="uniform"``).  ``slope``, ``intercept`` and ``r`` of the
+    least-squares line of value on quantile repeat on every row.
     """
+    if dist not in ("normal", "uniform"):
+        raise ValueError(f"unknown distribution {dist!r}")
     by = list(by)
     ranked = ranked_values(df, by, value)
     present = df.where(F.col(value).isNotNull())
@@ -245,7 +249,7 @@ def qq_table(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",)) -> D
         *by,
         F.col("rank").cast("long").alias("rank"),
         F.col(value).cast("double").alias("value"),
-        normal_quantile(m).alias("quantile"),
+        (normal_quantile(m) if dist == "normal" else m).alias("quantile"),
     )
     fit_cols = [
         F.regr_slope("value", "quantile").alias("slope"),

@@ -106,6 +106,14 @@ def combined_user_days(feed: DataFrame, msgs: DataFrame, from_date=None, to_date
     return one(feed, "feed").unionByName(one(msgs, "messages"))
 
 
+def stack_tables(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; missing columns are NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def _activity_rows(feed: DataFrame, msgs: DataFrame, from_date, to_date, cols: Sequence[str]) -> DataFrame:
     """Rows of both logs (messages by sender) projected to ``date`` and ``cols``."""
     parts = [

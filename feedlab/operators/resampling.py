@@ -171,16 +171,30 @@ def subsample(
 def _ranked_subsample(units, size, replicates, seed, group, unit, only=None):
     """Keep the ``size`` units with the smallest hash per (replicate, group).
 
-    ``only`` restricts the work to the listed (replicate, group) pairs.
+    This path serves groups of fewer than ``4 x size`` units.  Their units are
+    copied once per chunk of replicates and hash-partitioned by chunk; the
+    replicates of a chunk are then generated inside its task, so the ranking
+    window (partitioned by chunk first) needs no shuffle of the ``n x R``
+    generated rows.  ``only`` restricts the work to the listed
+    (replicate, group) pairs.
     """
+    key = uniform_draw(seed, F.col("replicate"), F.col(group), F.col(unit))
     if only is None:
-        reps = _spread(units).withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))))
+        chunks = max(1, min(int(replicates), units.sparkSession.sparkContext.defaultParallelism * 4))
+        per = -(-int(replicates) // chunks)
+        copies = units.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+        copies = copies.repartition(chunks, "_chunk")
+        first = F.col("_chunk") * per + 1
+        last = F.least((F.col("_chunk") + 1) * per, F.lit(int(replicates)))
+        reps = copies.where(first <= F.lit(int(replicates))).withColumn(
+            "replicate", F.explode(F.sequence(first, last))
+        )
+        w = Window.partitionBy("_chunk", "replicate", group).orderBy(key, F.col(unit))
     else:
         reps = units.join(F.broadcast(only), group)
-    key = uniform_draw(seed, F.col("replicate"), F.col(group), F.col(unit))
-    w = Window.partitionBy("replicate", group).orderBy(key, F.col(unit))
+        w = Window.partitionBy("replicate", group).orderBy(key, F.col(unit))
     ranked = reps.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") <= size).drop("_rank").select("replicate", *units.columns)
+    return ranked.where(F.col("_rank") <= size).select("replicate", *units.columns)
 
 
 def _drawn_subsample(units, size, replicates, seed, group, unit, group_sizes):

@@ -7,6 +7,7 @@ from feedlab.sources.schemas import (
     ROLLUP_SCHEMA,
 )
 from feedlab.sources.readers import (
+    conform,
     read_experiments,
     read_feed,
     read_messages,
@@ -20,6 +21,7 @@ __all__ = [
     "FEED_SCHEMA",
     "MESSAGE_SCHEMA",
     "ROLLUP_SCHEMA",
+    "conform",
     "ensure_table",
     "read_experiments",
     "read_feed",

@@ -70,3 +70,9 @@ def test_profile_counts_nulls_and_repeats(spark):
     assert out["s"]["distinct_count"] == 2 and out["s"]["min"] == "a" and out["s"]["max"] == "b"
     assert out["x"]["mean"] is None
     assert all(r["duplicate_rows"] == 1 and r["duplicate_share"] == 0.25 for r in out.values())
+
+
+def test_qq_table_uniform_positions(spark):
+    out = sorted(diag.qq_table(values_frame(spark, {1: [0.4, 0.1, 0.7]}), "ctr", dist="uniform").collect(), key=lambda r: r["rank"])
+    last = 0.5 ** (1 / 3)
+    assert [r["quantile"] for r in out] == pytest.approx([1 - last, (2 - 0.3175) / 3.365, last])
