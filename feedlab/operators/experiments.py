@@ -44,7 +44,7 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame, span: Row | None = None) -> DataFrame:
     """Likes, views and CTR per (exp_id, exp_group, user_id) for each experiment.
 
     A feed row belongs to an experiment when its calendar day lies in the
@@ -54,9 +54,10 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     sharing a window and a group each get their own rows.
 
     The join to the registry is an equi-join on (day, exp_group) against the
-    registry expanded to days, broadcast when its size allows.
+    registry expanded to days, broadcast when its size allows.  ``span`` is
+    the result of :func:`registry_span` when the caller already knows it.
     """
-    span = registry_span(experiments)
+    span = span or registry_span(experiments)
     if span["start"] is None:
         rows = feed.where(F.lit(False))
     else:

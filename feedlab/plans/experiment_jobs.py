@@ -7,7 +7,7 @@ treatment minus control.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedlab.functions.columns import day_range, ratio
@@ -33,29 +33,34 @@ def _registry(spark: SparkSession, data_dir: str, exp_id: int | None) -> DataFra
 
 def _spec(reg: DataFrame):
     """The single registry row of an experiment (its parameters)."""
-    row = reg.select("exp_id", "control_group", "treatment_group").first()
+    row = reg.select("exp_id", "start_date", "end_date", "control_group", "treatment_group").first()
     if row is None:
         raise ValueError("experiment not found in the registry")
     return row
 
 
-def units_of(spark: SparkSession, data_dir: str, exp_id: int | None) -> tuple[DataFrame, DataFrame]:
-    """(units with roles, registry rows) for one experiment or all of them."""
+def units_of(spark: SparkSession, data_dir: str, exp_id: int | None):
+    """(units with roles, registry rows, parameters of a single experiment or None)."""
     reg = _registry(spark, data_dir, exp_id)
-    units = exp.experiment_units(inputs.feed(spark, data_dir), reg)
-    return exp.with_roles(units, reg), reg
+    spec, span = None, None
+    if exp_id is not None:
+        spec = _spec(reg)
+        days = (spec["end_date"] - spec["start_date"]).days + 1
+        span = Row(start=spec["start_date"], end=spec["end_date"], rows=2 * max(days, 0))
+    units = exp.experiment_units(inputs.feed(spark, data_dir), reg, span)
+    return exp.with_roles(units, reg), reg, spec
 
 
 def experiment_user_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Likes, views and CTR per group and user over the experiment's window."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return units.select(*UNIT_COLUMNS)
 
 
 def experiment_units_all(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The unit table of every registered experiment, written partitioned by exp_id."""
     target = target or work_dir(spark, "experiment_units")
-    units, _ = units_of(spark, data_dir, None)
+    units, _, _ = units_of(spark, data_dir, None)
     units.select("exp_id", *UNIT_COLUMNS).write.mode("overwrite").partitionBy("exp_id").parquet(target)
     stored = spark.read.schema(UNIT_SCHEMA).parquet(target)
     return stored.select("exp_id", *UNIT_COLUMNS)
@@ -63,37 +68,37 @@ def experiment_units_all(spark: SparkSession, data_dir: str, target: str | None
 
 def experiment_group_sizes(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Users per group in the experiment window."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.group_sizes(units)
 
 
 def pooled_ctr_by_group(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Users, likes, views and pooled CTR per group."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.pooled_ctr(units)
 
 
 def smoothed_user_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 5.0, prior: str = "pooled") -> DataFrame:
     """Per-user CTR smoothed toward the group's prior."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.smoothed_ctr(units, alpha, prior).select(*UNIT_COLUMNS, "smoothed_ctr")
 
 
 def linearized_likes(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Per-user likes linearized by the control group's pooled CTR."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.linearized_likes(units).select("exp_group", "user_id", "likes", "views", "linearized_likes")
 
 
 def bucketed_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets: int = 50) -> DataFrame:
     """Pooled likes, views and CTR per group and user hash bucket."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.bucket_ctr(units, buckets).select("exp_group", "bucket", "likes", "views", "ctr")
 
 
 def group_summary_stats(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Count, mean and sample standard deviation of CTR and smoothed CTR per group."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return exp.group_summary(exp.smoothed_ctr(units), ("ctr", "smoothed_ctr"))
 
 
@@ -118,13 +123,13 @@ def _rank_row(result: DataFrame) -> DataFrame:
 
 def welch_ttest_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """Welch t-test of user CTR, treatment minus control."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _welch_row(inf.welch_ttest(units, "ctr", alpha=alpha))
 
 
 def mann_whitney_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """Rank-sum test of user CTR between treatment and control."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _rank_row(inf.mann_whitney(units, "ctr", alpha=alpha))
 
 
@@ -134,39 +139,38 @@ def _bucket_units(units: DataFrame, buckets: int) -> DataFrame:
 
 def welch_ttest_buckets(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets: int = 50, alpha: float = 0.05) -> DataFrame:
     """Welch t-test on bucket CTRs."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _welch_row(inf.welch_ttest(_bucket_units(units, buckets), "ctr", alpha=alpha))
 
 
 def mann_whitney_buckets(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets: int = 50, alpha: float = 0.05) -> DataFrame:
     """Rank-sum test on bucket CTRs."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _rank_row(inf.mann_whitney(_bucket_units(units, buckets), "ctr", alpha=alpha))
 
 
 def smoothed_ctr_ttest(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 5.0, prior: str = "pooled") -> DataFrame:
     """Welch t-test of smoothed user CTR."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     smoothed = exp.smoothed_ctr(units, alpha, prior, by=("exp_id", "exp_group"))
     return _welch_row(inf.welch_ttest(smoothed, "smoothed_ctr"))
 
 
 def linearized_ttest(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """Welch t-test of linearized likes over all users of both groups."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _welch_row(inf.welch_ttest(exp.linearized_likes(units), "linearized_likes", alpha=alpha))
 
 
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, replicates: int = 2000, seed: int = SEED) -> DataFrame:
     """Poisson(1)-weighted replicates of each group's pooled CTR."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return rs.poisson_bootstrap(units, replicates, seed).select("exp_group", F.col("replicate").cast("int"), "ctr")
 
 
 def bootstrap_ctr_comparison(spark: SparkSession, data_dir: str, exp_id: int = 2, replicates: int = 2000, seed: int = SEED) -> DataFrame:
     """Mean, percentile interval and range of both groups' and the difference's replicates."""
-    units, reg = units_of(spark, data_dir, exp_id)
-    spec = _spec(reg)
+    units, _, spec = units_of(spark, data_dir, exp_id)
     boot = rs.poisson_bootstrap(units, replicates, seed)
     out = rs.bootstrap_compare(boot, spec["control_group"], spec["treatment_group"])
     return out.select("series", "mean", "lower", "upper", "min", "max", "overlap")
@@ -177,8 +181,7 @@ def ab_test_report(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets:
 
     The unit table is materialized once and shared by all methods.
     """
-    units, reg = units_of(spark, data_dir, exp_id)
-    spec = _spec(reg)
+    units, _, spec = units_of(spark, data_dir, exp_id)
     units = inputs.materialize(units)
     bucket_units = _bucket_units(units, buckets)
 
@@ -220,7 +223,7 @@ def ab_test_report(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets:
 
 def experiment_report_all(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """User-level CTR t-test and rank test of every registered experiment, in one job."""
-    units, reg = units_of(spark, data_dir, None)
+    units, reg, _ = units_of(spark, data_dir, None)
     units = inputs.materialize(units)
     t = inf.welch_ttest(units, "ctr", by=["exp_id"], alpha=alpha).select(
         "exp_id", F.lit("ttest_ctr").alias("method"), "n_a", "n_b", F.col("t").alias("statistic"), "p_value", "reject"
@@ -309,8 +312,7 @@ def _aa_size(units: DataFrame, spec, size: int) -> tuple[int, dict]:
 
 def aa_subsample_table(spark: SparkSession, data_dir: str, exp_id: int, replicates: int, size: int, seed: int):
     """(subsamples, size used, registry row) of an A/A check."""
-    units, reg = units_of(spark, data_dir, exp_id)
-    spec = _spec(reg)
+    units, _, spec = units_of(spark, data_dir, exp_id)
     usable = inputs.materialize(_usable(units).select("exp_group", "user_id", "ctr", "role"))
     s, sizes = _aa_size(usable, spec, size)
     sub = rs.subsample(usable, s, replicates, seed, group_sizes=sizes)
@@ -365,7 +367,7 @@ def aa_pvalue_histogram(spark: SparkSession, data_dir: str, exp_id: int = 1, rep
 
 
 def _group_values(spark: SparkSession, data_dir: str, exp_id: int, group: int) -> DataFrame:
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return _usable(units).where(F.col("exp_group") == F.lit(int(group)))
 
 
@@ -384,24 +386,24 @@ def bootstrap_mean_qq(spark: SparkSession, data_dir: str, exp_id: int = 1, group
 
 def experiment_units_profile(spark: SparkSession, data_dir: str, exp_id: int = 1) -> DataFrame:
     """Column profile of the experiment's unit table before testing."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return diag.profile(units.select(*UNIT_COLUMNS), mean_of="numeric")
 
 
 def ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Histogram of user CTR of both groups with shared bin edges."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     # Edges need a few passes over the values; the unit table is computed once.
     return diag.histogram(inputs.materialize(units.select("exp_group", "ctr")), "ctr")
 
 
 def ctr_density(spark: SparkSession, data_dir: str, exp_id: int = 2, points: int = 200) -> DataFrame:
     """Gaussian kernel density of user CTR per group."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return diag.density(units, "ctr", points=points)
 
 
 def ctr_qq_table(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFrame:
     """Normal QQ table of user CTR per group with the fitted line."""
-    units, _ = units_of(spark, data_dir, exp_id)
+    units, _, _ = units_of(spark, data_dir, exp_id)
     return diag.qq_table(units, "ctr")
