@@ -76,9 +76,10 @@ def load_days(spark: SparkSession, data_dir: str, target: str, from_date, to_dat
     """
     ensure_table(spark, target, ROLLUP_SCHEMA)
     rows = rollup_for_days(spark, data_dir, from_date, to_date)
-    write_partitions(
-        rows.select(*[f.name for f in ROLLUP_SCHEMA.fields]), target, ("event_date",), mode, cluster_by=("dimension",)
-    )
+    # The table holds one row per day and dimension value (about a hundred
+    # a day at any event volume), so a single writer keeps files few.
+    rows = rows.select(*[f.name for f in ROLLUP_SCHEMA.fields]).repartition(1)
+    write_partitions(rows, target, ("event_date",), mode)
 
 
 def read_rollup(spark: SparkSession, target: str) -> DataFrame:

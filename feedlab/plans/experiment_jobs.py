@@ -17,7 +17,7 @@ from feedlab.operators import inference as inf
 from feedlab.operators import resampling as rs
 from feedlab.plans import inputs
 from feedlab.sources.schemas import UNIT_SCHEMA
-from feedlab.sources.tables import work_dir
+from feedlab.sources.tables import work_dir, write_partitions
 
 SEED = 20250310
 UNIT_COLUMNS = ["exp_group", "user_id", "likes", "views", "ctr"]
@@ -61,7 +61,8 @@ def experiment_units_all(spark: SparkSession, data_dir: str, target: str | None
     """The unit table of every registered experiment, written partitioned by exp_id."""
     target = target or work_dir(spark, "experiment_units")
     units, _, _ = units_of(spark, data_dir, None)
-    units.select("exp_id", *UNIT_COLUMNS).write.mode("overwrite").partitionBy("exp_id").parquet(target)
+    # Rewriting replaces only the experiments present, so one experiment can be rebuilt alone.
+    write_partitions(units.select(*UNIT_SCHEMA.fieldNames()), target, ("exp_id",), cluster_by=("exp_group",))
     stored = spark.read.schema(UNIT_SCHEMA).parquet(target)
     return stored.select("exp_id", *UNIT_COLUMNS)
 
