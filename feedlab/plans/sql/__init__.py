@@ -10,11 +10,17 @@ from __future__ import annotations
 from importlib import resources
 
 
-def load_sql(name: str) -> str:
-    """The SQL text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+def load_sql(name: str, folder: str | None = None) -> str:
+    """The SQL text of ``<name>.sql`` (in the sub-folder ``folder`` if given)."""
+    root = resources.files(__name__)
+    if folder:
+        root = root.joinpath(folder)
+    return root.joinpath(f"{name}.sql").read_text()
 
 
-def available() -> list[str]:
-    """Names of all SQL statements."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+def available(folder: str | None = None) -> list[str]:
+    """Names of all SQL statements (of the sub-folder ``folder`` if given)."""
+    root = resources.files(__name__)
+    if folder:
+        root = root.joinpath(folder)
+    return sorted(p.name[:-4] for p in root.iterdir() if p.name.endswith(".sql"))

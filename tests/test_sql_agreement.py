@@ -32,3 +32,10 @@ def test_job_matches_sql_on_odd_rows(spark, name):
     if not (odd / "feed_actions.parquet").exists():
         pytest.skip("no odd-row tables")
     assert_same(job(name)(spark, str(odd)), load_sql(name), str(odd))
+
+
+@pytest.mark.parametrize("name", available("without_message"))
+def test_job_matches_sql_apart_from_message(spark, sf001, name):
+    df = job(name)(spark, sf001)
+    assert df.where("message IS NULL OR length(message) = 0").count() == 0
+    assert_same(df.drop("message"), load_sql(name, "without_message"), sf001)
