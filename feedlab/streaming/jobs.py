@@ -1,10 +1,18 @@
-"""Streaming jobs over a data folder, run until the available files are consumed."""
+"""Streaming jobs over a data folder, run until the available files are consumed.
+
+The registered forms read the log files of ``data_dir`` (by default
+``feed_actions*.parquet`` and ``message_actions*.parquet``) as file streams
+with ``trigger(availableNow=True)``; pointed at a landing folder and run
+with a processing-time trigger, the same sinks serve a live pipeline.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from feedlab.sources.schemas import FEED_SCHEMA
+from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import ensure_table, work_dir
 from feedlab.streaming import buckets as bk
 from feedlab.streaming import ingest
@@ -14,6 +22,21 @@ FEED_FILES = "feed_actions*.parquet"
 MESSAGE_FILES = "message_actions*.parquet"
 
 
+def _field(name: str) -> StructField:
+    for schema in (FEED_SCHEMA, MESSAGE_SCHEMA):
+        if name in schema.fieldNames():
+            return schema[name]
+    raise KeyError(name)
+
+
+# Schema of the clean table: the log tag, the union of both logs' columns, the day.
+CLEAN_SCHEMA = StructType(
+    [StructField("log", StringType())]
+    + [_field(c) for c, _ in ACTION_COLUMNS]
+    + [StructField("event_date", DateType())]
+)
+
+
 def _actions(spark: SparkSession, data_dir: str, feed_files: str, message_files: str, max_files_per_trigger=None) -> DataFrame:
     feed, msgs = log_streams(spark, data_dir, feed_files, message_files, max_files_per_trigger)
     return unified_actions(feed, msgs)
@@ -33,30 +56,13 @@ def stream_actions_ingest(
     max_files_per_trigger=None,
 ) -> DataFrame:
     """Ingest both logs as streams into clean and quarantine tables; returns the clean rows."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import DateType, StringType, StructField, StructType
-
     target = target or work_dir(spark, "stream_actions_ingest")
     actions = _actions(spark, data_dir, feed_files, message_files, max_files_per_trigger)
     _run(ingest.start_ingest(actions, target))
-    schema = StructType(
-        [StructField("log", StringType())]
-        + [f for c, _ in ACTION_COLUMNS for f in _field(c)]
-        + [StructField("event_date", DateType())]
-    )
-    clean = spark.read.schema(schema).parquet(f"{target}/clean")
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/clean")
     return clean.select("log", "event_date", *[F.col(c) for c, _ in ACTION_COLUMNS])
 
 
-def _field(name: str):
-    from feedlab.sources.schemas import MESSAGE_SCHEMA
-
-    for schema in (FEED_SCHEMA, MESSAGE_SCHEMA):
-        if name in schema.fieldNames():
-            return [schema[name]]
-    raise KeyError(name)
-
-
 def run_bucket_stream(
     spark: SparkSession,
     data_dir: str,

@@ -102,3 +102,20 @@ def test_bootstrap_means_are_centred(spark):
     sd = (sum((v - m) ** 2 for v in vals) / len(vals)) ** 0.5
     assert abs(r["m"] - m) < 0.2 * sd / 300**0.5
     assert r["s"] == pytest.approx(sd / 300**0.5, rel=0.15)
+
+
+def test_bootstrap_means_same_without_broadcast(spark, monkeypatch):
+    u = big_units(spark, 120).where("exp_group = 0")
+    a = rs.bootstrap_means(spark, u, "ctr", replicates=50, seed=2).orderBy("replicate").collect()
+    monkeypatch.setattr(rs, "BROADCAST_UNITS", 0)
+    b = rs.bootstrap_means(spark, u, "ctr", replicates=50, seed=2).orderBy("replicate").collect()
+    assert [r["mean_ctr"] for r in a] == pytest.approx([r["mean_ctr"] for r in b])
+
+
+def test_units_same_with_a_shuffled_registry(spark, sf001, monkeypatch):
+    from feedlab.plans import experiment_jobs as jobs
+
+    a = sorted(map(tuple, jobs.experiment_user_ctr(spark, sf001, 2).collect()))
+    monkeypatch.setattr(exp, "BROADCAST_ROWS", 0)
+    b = sorted(map(tuple, jobs.experiment_user_ctr(spark, sf001, 2).collect()))
+    assert a == b
