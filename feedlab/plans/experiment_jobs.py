@@ -21,8 +21,6 @@ from feedlab.sources.tables import work_dir, write_partitions
 
 SEED = 20250310
 UNIT_COLUMNS = ["exp_group", "user_id", "likes", "views", "ctr"]
-WELCH_COLUMNS = ["n_control", "n_treatment", "mean_control", "mean_treatment", "t", "df", "p_value", "reject"]
-RANK_COLUMNS = ["n_control", "n_treatment", "u", "z", "p_value", "reject"]
 REPORT_COLUMNS = ["method", "n_a", "n_b", "statistic", "p_value", "reject"]
 
 
