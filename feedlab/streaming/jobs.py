@@ -1,9 +1,9 @@
 """Streaming jobs over a data folder, run until the available files are consumed.
 
-The registered forms read the log files of ``data_dir`` (by default
-``feed_actions*.parquet`` and ``message_actions*.parquet``) as file streams
-with ``trigger(availableNow=True)``; pointed at a landing folder and run
-with a processing-time trigger, the same sinks serve a live pipeline.
+The jobs read the ``feed_actions`` and ``message_actions`` tables of
+``data_dir`` (or explicit ``feed_path`` / ``message_path`` landing folders)
+as file streams with ``trigger(availableNow=True)``; run with a
+processing-time trigger, the same sinks serve a live pipeline.
 """
 
 from __future__ import annotations
@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from feedlab.sources.readers import table_path
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import ensure_table, work_dir
 from feedlab.streaming import buckets as bk
 from feedlab.streaming import ingest
 from feedlab.streaming.sources import ACTION_COLUMNS, log_streams, unified_actions
 
-FEED_FILES = "feed_actions*.parquet"
-MESSAGE_FILES = "message_actions*.parquet"
-
-
 def _field(name: str) -> StructField:
     for schema in (FEED_SCHEMA, MESSAGE_SCHEMA):
         if name in schema.fieldNames():
@@ -37,8 +34,10 @@ CLEAN_SCHEMA = StructType(
 )
 
 
-def _actions(spark: SparkSession, data_dir: str, feed_files: str, message_files: str, max_files_per_trigger=None) -> DataFrame:
-    feed, msgs = log_streams(spark, data_dir, feed_files, message_files, max_files_per_trigger)
+def _actions(spark: SparkSession, data_dir: str, feed_path=None, message_path=None, max_files_per_trigger=None) -> DataFrame:
+    feed_path = feed_path or table_path(data_dir, "feed_actions")
+    message_path = message_path or table_path(data_dir, "message_actions")
+    feed, msgs = log_streams(spark, feed_path, message_path, max_files_per_trigger)
     return unified_actions(feed, msgs)
 
 
@@ -51,13 +50,13 @@ def stream_actions_ingest(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    feed_files: str = FEED_FILES,
-    message_files: str = MESSAGE_FILES,
+    feed_path: str | None = None,
+    message_path: str | None = None,
     max_files_per_trigger=None,
 ) -> DataFrame:
     """Ingest both logs as streams into clean and quarantine tables; returns the clean rows."""
     target = target or work_dir(spark, "stream_actions_ingest")
-    actions = _actions(spark, data_dir, feed_files, message_files, max_files_per_trigger)
+    actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
     _run(ingest.start_ingest(actions, target))
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/clean")
     return clean.select("log", "event_date", *[F.col(c) for c, _ in ACTION_COLUMNS])
@@ -68,8 +67,8 @@ def run_bucket_stream(
     data_dir: str,
     target: str,
     score: bool,
-    feed_files: str = FEED_FILES,
-    message_files: str = MESSAGE_FILES,
+    feed_path: str | None = None,
+    message_path: str | None = None,
     max_files_per_trigger=None,
 ) -> bk.BucketSink:
     """Run the bucket stream (optionally scoring) until the available files are consumed."""
@@ -77,7 +76,7 @@ def run_bucket_stream(
     ensure_table(spark, sink.bucket_path, bk.BUCKET_SCHEMA, ("date",))
     if score:
         ensure_table(spark, sink.scored_path, bk.SCORED_SCHEMA, ("date",))
-    actions = _actions(spark, data_dir, feed_files, message_files, max_files_per_trigger)
+    actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
     _run([bk.start_buckets(actions, sink)])
     return sink
 

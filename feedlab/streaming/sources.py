@@ -58,8 +58,25 @@ def unified_actions(feed: DataFrame, msgs: DataFrame) -> DataFrame:
     return shape(feed, "feed").unionByName(shape(msgs, "messages"))
 
 
-def log_streams(spark: SparkSession, folder: str, feed_files: str, message_files: str, max_files_per_trigger=None):
-    """(feed stream, message stream) over the landing folder(s)."""
-    feed = read_stream(spark, folder, FEED_SCHEMA, feed_files, max_files_per_trigger)
-    msgs = read_stream(spark, folder, MESSAGE_SCHEMA, message_files, max_files_per_trigger)
-    return feed, msgs
+def stream_location(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> tuple[str, str | None]:
+    """(folder, file filter) that streams the table at ``path``.
+
+    A table is either a folder of files, streamed as it is, or a single
+    file, streamed from its parent folder restricted to that file name (a
+    file stream source needs a folder).  The files are listed once, through
+    the batch reader, when the stream is set up.
+    """
+    files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return path.rstrip("/").rsplit("/", 1)[0] or "/", name
+    return path, None
+
+
+def log_streams(spark: SparkSession, feed_path: str, message_path: str, max_files_per_trigger=None):
+    """(feed stream, message stream) over the two log tables or landing folders."""
+    streams = []
+    for path, schema in ((feed_path, FEED_SCHEMA), (message_path, MESSAGE_SCHEMA)):
+        folder, files = stream_location(spark, path, schema)
+        streams.append(read_stream(spark, folder, schema, files, max_files_per_trigger))
+    return streams[0], streams[1]

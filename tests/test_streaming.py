@@ -72,3 +72,13 @@ def test_stream_ingest_counts_each_row_once(spark, sf001, tmp_path):
     assert bad.count() == feed.count() + msgs.count() - raw
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_key", "bad_action", "missing_receiver"}
+
+
+def test_stream_reads_folder_tables(spark, sf001, tmp_path):
+    """Tables stored as folders of part files stream as well as single files."""
+    data = tmp_path / "data"
+    for name in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(data / f"{name}.parquet"))
+    got = stream_jobs.stream_metric_buckets(spark, str(data), target=str(tmp_path / "out"))
+    want = monitoring_jobs._all_buckets(spark, sf001).drop("date", "hm")
+    assert canonical(got.collect()) == canonical(want.select(*got.columns).collect())
