@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlab.functions.columns import ratio
 from feedlab.functions.draws import poisson_one, uniform_draw
 from feedlab.operators.ranking import exclusive_running_sums
+from feedlab.sources.tables import shared_root
 
 # Largest unit table whose values are broadcast to the draws.
 BROADCAST_UNITS = 5_000_000
@@ -210,20 +211,25 @@ def _drawn_subsample(units, size, replicates, seed, group, unit, group_sizes):
     grid = sizes.where(F.col(group).isin(list(draws_per))).withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
     )
-    draws = _spread(grid).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    # Partitioning the (replicate, group) grid before the draws expand keeps
+    # each pair's draws in one task: de-duplication and ranking below then
+    # need no shuffle of the draws.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = grid.repartition(parts, "replicate", group)
+    draws = grid.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     draws = draws.withColumn(
         "idx", F.floor(uniform_draw(seed, F.col("replicate"), F.col(group), F.col("_j")) * F.col("_n")).cast("long")
     )
     first = draws.groupBy("replicate", group, "idx").agg(F.min("_j").alias("_j"))
-    w = Window.partitionBy("replicate", group).orderBy("_j")
-    kept = first.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= size)
-    picked = kept.join(indexed, [group, "idx"]).select("replicate", *units.columns)
-    short = (
-        kept.groupBy("replicate", group)
-        .agg(F.count("*").alias("_got"))
-        .where(F.col("_got") < size)
-        .select("replicate", group)
+    per_pair = Window.partitionBy("replicate", group)
+    ranked = first.withColumn("_rank", F.row_number().over(per_pair.orderBy("_j"))).withColumn(
+        "_got", F.count("*").over(per_pair)
     )
-    complete = picked.join(short, ["replicate", group], "left_anti")
+    # The kept draws feed both the picked units and the rare fallback;
+    # compute them once (their size is that of the result).
+    shared_root(spark)
+    kept = ranked.where(F.col("_rank") <= size).checkpoint(eager=True)
+    complete = kept.where(F.col("_got") >= size).join(indexed, [group, "idx"]).select("replicate", *units.columns)
+    short = kept.where(F.col("_got") < size).select("replicate", group).distinct()
     redo = _ranked_subsample(units, size, replicates, seed, group, unit, only=short)
     return complete.unionByName(redo)
