@@ -16,11 +16,13 @@ def values_frame(spark, groups):
     return spark.createDataFrame(rows, "exp_group INT, ctr DOUBLE")
 
 
-def test_histogram_matches_numpy_auto_bins(spark):
+def test_histogram_matches_classic_auto_bins(spark):
     rng = np.random.default_rng(4)
     a, b = np.round(rng.beta(2, 5, 300), 3), np.round(rng.beta(2, 4, 250), 3)
     out = diag.histogram(values_frame(spark, {1: list(a) + [None], 2: list(b)}), "ctr").collect()
-    edges = np.histogram_bin_edges(np.concatenate([a, b]), bins="auto")
+    from test_bruteforce import classic_auto_edges
+
+    edges = classic_auto_edges(np.concatenate([a, b]))
     for g, vals in ((1, a), (2, b)):
         rows = sorted((r for r in out if r["exp_group"] == g), key=lambda r: r["bin"])
         counts, _ = np.histogram(vals, bins=edges)
