@@ -106,8 +106,8 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0, prior: str = "pooled", by
     """``(likes + alpha * g) / (views + alpha)`` per user, g being a per-group prior.
 
     ``prior="pooled"`` uses the group's pooled CTR; ``prior="sum"`` the sum
-    of its users' CTRs, as the original analysis did (it grows with the
-    group).  Users with no views get the prior itself.  The per-group
+    of its users' CTRs (a prior that grows with the group, kept for
+    comparison with analyses that used it).  Users with no views get the prior itself.  The per-group
     priors are one row per group and are broadcast.
     """
     by = list(by)

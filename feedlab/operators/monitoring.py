@@ -169,8 +169,8 @@ def with_deviation(long: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFr
 def flag_anomalies(band: DataFrame, sides: str = "both") -> DataFrame:
     """Add ``alert``: value strictly outside the band; no band, no alert.
 
-    ``sides="lower"`` only flags drops below ``low``, as the original
-    monitor did; ``sides="upper"`` only spikes.
+    ``sides="lower"`` only flags drops below ``low`` (a monitor that
+    ignores spikes); ``sides="upper"`` only spikes.
     """
     below = F.col("value") < F.col("low")
     above = F.col("value") > F.col("up")
