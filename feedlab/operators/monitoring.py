@@ -185,13 +185,14 @@ def latest(long: DataFrame, k: int = 1, keys: Sequence[str] = ("metric",)) -> Da
 
 
 def alert_message(name: str = "metric") -> F.Column:
-    """A human-readable alert line: metric, value and deviation in percent."""
+    """A human-readable alert line: bucket, metric, value, band and deviation in percent."""
     dev = F.when(
         F.col("deviation").isNotNull(),
         F.format_string("%.2f%%", F.round(F.col("deviation") * 100, 2)),
     ).otherwise(F.lit("n/a"))
     return F.format_string(
-        "Alert: %s = %s, outside [%s, %s], deviation %s",
+        "Alert %s: %s = %s, outside [%s, %s], deviation %s",
+        F.date_format("ts", "yyyy-MM-dd HH:mm"),
         F.col(name),
         F.format_string("%.2f", F.round("value", 2)),
         F.coalesce(F.format_string("%.2f", F.round("low", 2)), F.lit("n/a")),
