@@ -30,3 +30,14 @@ def test_experiment_report_matches_single_experiment(spark, sf001):
     one = jobs.welch_ttest_ctr(spark, sf001, 4).first()
     assert report[(4, "ttest_ctr")]["statistic"] == pytest.approx(one["t"])
     assert report[(4, "ttest_ctr")]["n_a"] == one["n_control"]
+
+
+def test_history_row_equals_next_morning_report(spark, sf001):
+    from feedlab.plans import kpi_jobs
+
+    day = "2025-04-14"
+    hist = kpi_jobs.kpi_history(spark, sf001).where(f"date = DATE'{day}'").collect()
+    week = kpi_jobs.weekly_kpi_report(spark, sf001, as_of="2025-04-15").where(f"date = DATE'{day}'").collect()
+    assert len(hist) == len(week) == 1
+    for k, v in week[0].asDict().items():
+        assert hist[0][k] == (pytest.approx(v) if isinstance(v, float) else v), k
