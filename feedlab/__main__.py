@@ -8,7 +8,8 @@
 
 Jobs are the functions of ``feedlab.plans`` and ``feedlab.streaming.jobs``;
 ``--list`` prints them.  ``--param key=value`` passes keyword parameters
-(integers and decimals are converted; anything else stays text).  Without
+(true/false, integers and decimals are converted; anything else stays
+text); streaming jobs run until stopped with ``--param live=true``.  Without
 ``--output`` the first rows are shown.
 """
 
@@ -41,6 +42,8 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for kind in (int, float):
         try:
             return kind(text)

@@ -2,8 +2,9 @@
 
 The jobs read the ``feed_actions`` and ``message_actions`` tables of
 ``data_dir`` (or explicit ``feed_path`` / ``message_path`` landing folders)
-as file streams with ``trigger(availableNow=True)``; run with a
-processing-time trigger, the same sinks serve a live pipeline.
+as file streams.  By default they consume the files available now and
+return the resulting table; with ``live=True`` they keep running on a
+processing-time trigger of ``trigger_seconds`` until the query is stopped.
 """
 
 from __future__ import annotations
@@ -53,11 +54,13 @@ def stream_actions_ingest(
     feed_path: str | None = None,
     message_path: str | None = None,
     max_files_per_trigger=None,
+    live: bool = False,
+    trigger_seconds: int = 60,
 ) -> DataFrame:
     """Ingest both logs as streams into clean and quarantine tables; returns the clean rows."""
     target = target or work_dir(spark, "stream_actions_ingest")
     actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
-    _run(ingest.start_ingest(actions, target))
+    _run(ingest.start_ingest(actions, target, available_now=not live, trigger_seconds=trigger_seconds))
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/clean")
     return clean.select("log", "event_date", *[F.col(c) for c, _ in ACTION_COLUMNS])
 
@@ -70,14 +73,16 @@ def run_bucket_stream(
     feed_path: str | None = None,
     message_path: str | None = None,
     max_files_per_trigger=None,
+    live: bool = False,
+    trigger_seconds: int = 60,
 ) -> bk.BucketSink:
-    """Run the bucket stream (optionally scoring) until the available files are consumed."""
+    """Run the bucket stream (optionally scoring) on the available files, or live."""
     sink = bk.BucketSink(target, score=score)
     ensure_table(spark, sink.bucket_path, bk.BUCKET_SCHEMA, ("date",))
     if score:
         ensure_table(spark, sink.scored_path, bk.SCORED_SCHEMA, ("date",))
     actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
-    _run([bk.start_buckets(actions, sink)])
+    _run([bk.start_buckets(actions, sink, available_now=not live, trigger_seconds=trigger_seconds)])
     return sink
 
 

@@ -14,6 +14,7 @@ def test_lists_jobs(capsys):
 
 def test_parameter_values():
     assert _value("3") == 3 and _value("0.5") == 0.5 and _value("2025-04-15") == "2025-04-15"
+    assert _value("true") is True and _value("False") is False
 
 
 def test_runs_a_job_to_a_file(spark, sf001, tmp_path):
