@@ -54,7 +54,8 @@ def rolling_iqr_band(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, a: flo
     return band.select("ts", "metric", "value", "q25", "q75", "low", "up")
 
 
-def _all_buckets(spark: SparkSession, data_dir: str, from_ts=None, to_ts=None) -> DataFrame:
+def bucket_series(spark: SparkSession, data_dir: str, from_ts=None, to_ts=None) -> DataFrame:
+    """The ten metrics of every bucket where both logs had rows, over ``[from_ts, to_ts)`` or all time."""
     feed, msgs = inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)
     if from_ts is not None:
         feed, msgs = mon.closed_buckets(feed, from_ts, to_ts), mon.closed_buckets(msgs, from_ts, to_ts)
@@ -63,7 +64,7 @@ def _all_buckets(spark: SparkSession, data_dir: str, from_ts=None, to_ts=None) -
 
 def anomaly_flags(spark: SparkSession, data_dir: str, a: float = 4.0, n: int = 5) -> DataFrame:
     """Every bucket of the whole logs judged against its causal band."""
-    long = mon.metric_series(_all_buckets(spark, data_dir))
+    long = mon.metric_series(bucket_series(spark, data_dir))
     scored = mon.flag_anomalies(mon.iqr_band(long, a, n, causal=True))
     return scored.select("ts", "metric", "value", "low", "up", "alert")
 
@@ -106,6 +107,6 @@ def metric_alerts_backfill(
     n: int = 5,
 ) -> DataFrame:
     """Every alert a live monitor with the causal band would have raised in the period."""
-    long = mon.metric_series(_all_buckets(spark, data_dir, from_ts, to_ts))
+    long = mon.metric_series(bucket_series(spark, data_dir, from_ts, to_ts))
     scored = mon.score_series(long, a, n)
     return scored.where("alert").select(*ALERT_COLUMNS)

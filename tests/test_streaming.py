@@ -52,7 +52,7 @@ def test_stream_buckets_and_alerts_equal_batch(spark, sf001, tmp_path):
     sink(unified_actions(replay, replay_m), last)
 
     got = bk.read_buckets(spark, sink)
-    batch = monitoring_jobs._all_buckets(spark, sf001).drop("date", "hm")
+    batch = monitoring_jobs.bucket_series(spark, sf001).drop("date", "hm")
     assert canonical(got.collect()) == canonical(batch.select(*got.columns).collect())
     alerts = bk.read_alerts(spark, sink)
     want = monitoring_jobs.metric_alerts_backfill(spark, sf001)
@@ -80,5 +80,29 @@ def test_stream_reads_folder_tables(spark, sf001, tmp_path):
     for name in ("feed_actions", "message_actions"):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(data / f"{name}.parquet"))
     got = stream_jobs.stream_metric_buckets(spark, str(data), target=str(tmp_path / "out"))
-    want = monitoring_jobs._all_buckets(spark, sf001).drop("date", "hm")
+    want = monitoring_jobs.bucket_series(spark, sf001).drop("date", "hm")
+    assert canonical(got.collect()) == canonical(want.select(*got.columns).collect())
+
+
+def test_live_stream_runs_until_stopped(spark, sf001, tmp_path):
+    import threading
+    import time
+
+    target = str(tmp_path / "live")
+    result = {}
+
+    def run():
+        result["df"] = stream_jobs.stream_metric_buckets(spark, sf001, target=target, live=True, trigger_seconds=1)
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 120
+    while not spark.streams.active and time.time() < deadline:
+        time.sleep(0.5)
+    query = spark.streams.active[0]
+    query.processAllAvailable()
+    query.stop()
+    worker.join(timeout=120)
+    got = result["df"]
+    want = monitoring_jobs.bucket_series(spark, sf001).drop("date", "hm")
     assert canonical(got.collect()) == canonical(want.select(*got.columns).collect())
