@@ -123,29 +123,47 @@ def _activity_rows(feed: DataFrame, msgs: DataFrame, from_date, to_date, cols: S
     return parts[0].unionByName(parts[1])
 
 
-def active_users(feed: DataFrame, msgs: DataFrame, from_date=None, to_date=None) -> DataFrame:
+def user_day_segments(feed: DataFrame, msgs: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    """One row per (date, user_id, source) over both logs with OS and gender flags.
+
+    Repeated rows of a hot user collapse here, map-side, before anything
+    else is shuffled.  Audience counts and new-user history both start from
+    this table, so a job that needs both can compute it once.
+    """
+    rows = _activity_rows(feed, msgs, from_date, to_date, ["user_id", "os", "source", "gender"])
+    flags = {
+        "_ios": F.col("os") == "iOS",
+        "_android": F.col("os") == "Android",
+        "_g0": F.col("gender") == 0,
+        "_g1": F.col("gender") == 1,
+    }
+    return rows.groupBy("date", "user_id", "source").agg(
+        *[F.max(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in flags.items()]
+    )
+
+
+def active_users(feed: DataFrame, msgs: DataFrame, from_date=None, to_date=None, segments: DataFrame | None = None) -> DataFrame:
     """Per day, distinct users of either product, in total and per segment.
 
     A user counts in every segment any of their rows matches exactly
     (``iOS``/``Android``, ``ads``/``organic``, gender 0/1), so the halves of a
     split may overlap.  Rows are first reduced to one row of segment flags
     per user and day, which avoids one expansion per distinct count.
+    ``segments`` is a :func:`user_day_segments` table to start from.
     """
-    rows = _activity_rows(feed, msgs, from_date, to_date, ["user_id", "os", "source", "gender"])
-    segments = {
-        "users_ios": F.col("os") == "iOS",
-        "users_android": F.col("os") == "Android",
-        "users_ads": F.col("source") == "ads",
-        "users_organic": F.col("source") == "organic",
-        "gender_0": F.col("gender") == 0,
-        "gender_1": F.col("gender") == 1,
-    }
-    flags = rows.groupBy("date", "user_id").agg(
-        *[F.max(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in segments.items()]
+    seg = segments if segments is not None else user_day_segments(feed, msgs, from_date, to_date)
+    per_user = seg.groupBy("date", "user_id").agg(
+        F.max("_ios").alias("users_ios"),
+        F.max("_android").alias("users_android"),
+        F.max(F.when(F.col("source") == "ads", 1).otherwise(0)).alias("users_ads"),
+        F.max(F.when(F.col("source") == "organic", 1).otherwise(0)).alias("users_organic"),
+        F.max("_g0").alias("gender_0"),
+        F.max("_g1").alias("gender_1"),
     )
-    return flags.groupBy("date").agg(
+    segments_out = ("users_ios", "users_android", "users_ads", "users_organic", "gender_0", "gender_1")
+    return per_user.groupBy("date").agg(
         F.count("*").alias("users"),
-        *[F.sum(name).cast("long").alias(name) for name in segments],
+        *[F.sum(name).cast("long").alias(name) for name in segments_out],
     )
 
 
@@ -184,15 +202,17 @@ def new_users(seen: DataFrame, as_of, days: int = 7) -> DataFrame:
     return _new_user_counts(recent, "first_date")
 
 
-def new_users_history(feed: DataFrame, msgs: DataFrame, lookback: int = 120) -> DataFrame:
+def new_users_history(feed: DataFrame, msgs: DataFrame, lookback: int = 120, segments: DataFrame | None = None) -> DataFrame:
     """New users of every day, each day judged by a report run the next morning.
 
     A (user, source) is new on day d when it was active on d and not in the
     ``lookback - 1`` days before.  The previous active day comes from a
     window per (user, source) over its distinct active days, whose size is
-    bounded by the number of days in the logs.
+    bounded by the number of days in the logs.  ``segments`` is a
+    :func:`user_day_segments` table over all days to start from.
     """
-    days = _activity_rows(feed, msgs, None, None, ["user_id", "source"]).distinct()
+    seg = segments if segments is not None else user_day_segments(feed, msgs)
+    days = seg.select("date", "user_id", "source")
     prev = F.lag("date").over(Window.partitionBy("user_id", "source").orderBy("date"))
     marked = days.withColumn("_prev", prev)
     fresh = marked.where(F.col("_prev").isNull() | (F.datediff("date", "_prev") >= lookback))

@@ -95,9 +95,12 @@ def kpi_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_history(spark: SparkSession, data_dir: str, lookback: int = 120) -> DataFrame:
     """The report row of every day with feed rows, as the next morning's run gives it."""
     feed, msgs = inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)
+    # Audience and new users share one aggregation of both logs, written once
+    # (one row per active user, day and channel, far smaller than the logs).
+    segments = inputs.materialize(kpis.user_day_segments(feed, msgs))
     table = kpis.kpi_table(
-        kpis.active_users(feed, msgs),
-        kpis.new_users_history(feed, msgs, lookback),
+        kpis.active_users(feed, msgs, segments=segments),
+        kpis.new_users_history(feed, msgs, lookback, segments=segments),
         kpis.feed_kpis(feed),
         kpis.messenger_kpis(msgs),
         "inner",
