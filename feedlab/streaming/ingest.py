@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlab.operators.quality import feed_reject_reason, message_reject_reason
 
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
 
 def tag_reasons(actions: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for good rows) by the load rules of each log."""
@@ -15,26 +19,43 @@ def tag_reasons(actions: DataFrame) -> DataFrame:
 
 
 def start_ingest(actions: DataFrame, target: str, available_now: bool = True, trigger_seconds: int = 60):
-    """Start the clean and quarantine file sinks; returns both streaming queries.
+    """Start the ingest file sink; returns the streaming query (in a list).
 
-    Good rows go to ``target/clean`` and bad rows with their ``reason`` to
-    ``target/quarantine``, both partitioned by ``event_date``.  The file
+    One query reads the source once and writes every row to
+    ``target/actions``, partitioned by ``status`` (``clean`` or
+    ``quarantine``) and, for clean rows, ``event_date``; quarantined rows
+    carry their ``reason``.  The file
     sink records committed files in its metadata log, so a restart from the
-    checkpoint neither loses nor duplicates rows.
+    checkpoint neither loses nor duplicates rows, and readers see only
+    committed files when they read ``target`` itself (see
+    :func:`read_ingested`).
     """
     tagged = tag_reasons(actions)
-    outputs = {
-        "clean": tagged.where(F.col("reason").isNull()).drop("reason"),
-        "quarantine": tagged.where(F.col("reason").isNotNull()),
-    }
-    started = []
-    for name, df in outputs.items():
-        writer = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{target}/_checkpoints/{name}")
-            .partitionBy("event_date")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        started.append(writer.start(f"{target}/{name}"))
-    return started
+    good = F.col("reason").isNull()
+    # Quarantined rows are rare; they share one undated partition (their day
+    # is still in ``time``) instead of adding a partition per day.
+    tagged = tagged.withColumn("status", F.when(good, CLEAN).otherwise(QUARANTINE)).withColumn(
+        "event_date", F.when(good, F.col("event_date"))
+    )
+    writer = (
+        tagged.writeStream.format("parquet")
+        .option("checkpointLocation", f"{target}/_checkpoint")
+        .partitionBy("status", "event_date")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return [writer.start(f"{target}/actions")]
+
+
+def read_ingested(spark: SparkSession, target: str, schema: StructType, status: str = CLEAN) -> DataFrame:
+    """The committed rows of one status; ``schema`` lists the data columns."""
+
+
+    full = StructType(
+        list(schema.fields)
+        + [StructField("reason", StringType()), StructField("status", StringType()), StructField("event_date", DateType())]
+    )
+    rows = spark.read.schema(full).parquet(f"{target}/actions").where(F.col("status") == status)
+    if status == QUARANTINE:
+        return rows.drop("status").withColumn("event_date", F.to_date("time"))
+    return rows.drop("status", "reason")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlab.sources.readers import table_path
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
@@ -27,12 +27,8 @@ def _field(name: str) -> StructField:
     raise KeyError(name)
 
 
-# Schema of the clean table: the log tag, the union of both logs' columns, the day.
-CLEAN_SCHEMA = StructType(
-    [StructField("log", StringType())]
-    + [_field(c) for c, _ in ACTION_COLUMNS]
-    + [StructField("event_date", DateType())]
-)
+# Data columns of the ingested table: the log tag and the union of both logs' columns.
+DATA_SCHEMA = StructType([StructField("log", StringType())] + [_field(c) for c, _ in ACTION_COLUMNS])
 
 
 def _actions(spark: SparkSession, data_dir: str, feed_path=None, message_path=None, max_files_per_trigger=None) -> DataFrame:
@@ -57,11 +53,15 @@ def stream_actions_ingest(
     live: bool = False,
     trigger_seconds: int = 60,
 ) -> DataFrame:
-    """Ingest both logs as streams into clean and quarantine tables; returns the clean rows."""
+    """Ingest both logs as one stream into a table of clean (by day) and quarantined rows.
+
+    Returns the clean rows; :func:`feedlab.streaming.ingest.read_ingested`
+    with ``status="quarantine"`` gives the quarantined ones with their reason.
+    """
     target = target or work_dir(spark, "stream_actions_ingest")
     actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
     _run(ingest.start_ingest(actions, target, available_now=not live, trigger_seconds=trigger_seconds))
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/clean")
+    clean = ingest.read_ingested(spark, target, DATA_SCHEMA)
     return clean.select("log", "event_date", *[F.col(c) for c, _ in ACTION_COLUMNS])
 
 

@@ -9,6 +9,7 @@ from feedlab.plans import monitoring_jobs
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import ensure_table
 from feedlab.streaming import buckets as bk
+from feedlab.streaming import ingest
 from feedlab.streaming import jobs as stream_jobs
 from feedlab.streaming.sources import read_stream, unified_actions
 
@@ -68,7 +69,7 @@ def test_stream_ingest_counts_each_row_once(spark, sf001, tmp_path):
     raw = feed.where("user_id IS NOT NULL AND post_id IS NOT NULL AND action IN ('view', 'like')").count()
     raw += msgs.where("receiver_id IS NOT NULL").count()
     assert first == again == raw
-    bad = spark.read.parquet(f"{target}/quarantine")
+    bad = ingest.read_ingested(spark, target, stream_jobs.DATA_SCHEMA, ingest.QUARANTINE)
     assert bad.count() == feed.count() + msgs.count() - raw
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_key", "bad_action", "missing_receiver"}
