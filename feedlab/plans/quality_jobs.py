@@ -8,37 +8,52 @@ from pyspark.sql import functions as F
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import quality as q
 from feedlab.plans import inputs
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import work_dir, write_partitions
 
 
 def load_log(raw: DataFrame, reason, target: str) -> None:
-    """Write good rows to ``target/clean`` by event day and bad rows to ``target/quarantine``.
+    """Write a raw log to ``target`` in one pass, good rows by event day and bad rows aside.
 
-    Good rows keep every column unchanged; quarantined rows add ``reason``.
-    Both writes replace only the days they contain, so a rerun is safe.
+    Rows are partitioned by ``status`` (``clean`` or ``quarantine``) and, for
+    clean rows, ``event_date``; good rows keep every column unchanged and
+    quarantined rows add ``reason``.  Quarantined rows are rare and share
+    one undated partition.  The write replaces only the partitions present,
+    so a rerun is safe.
     """
-    good, bad = q.split_rows(raw, reason)
-    write_partitions(good.withColumn("event_date", F.to_date("time")), f"{target}/clean", cluster_by=("time",))
-    write_partitions(bad.withColumn("event_date", F.to_date("time")), f"{target}/quarantine", cluster_by=("time",))
+    tagged = raw.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    tagged = tagged.withColumn("status", F.when(good, "clean").otherwise("quarantine"))
+    tagged = tagged.withColumn("event_date", F.when(good, F.to_date("time")))
+    write_partitions(tagged, target, ("status", "event_date"), cluster_by=("time",))
 
 
-def _read_clean(spark: SparkSession, target: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{target}/clean").select(*schema.fieldNames())
+def read_loaded(spark: SparkSession, target: str, schema, status: str = "clean") -> DataFrame:
+    """Rows of one status from a loaded log; quarantined rows keep ``reason``."""
+    full = StructType(
+        list(schema.fields)
+        + [StructField("reason", StringType()), StructField("status", StringType()), StructField("event_date", DateType())]
+    )
+    rows = spark.read.schema(full).parquet(target).where(F.col("status") == status)
+    if status == "quarantine":
+        return rows.select(*schema.fieldNames(), "reason")
+    return rows.select(*schema.fieldNames())
 
 
 def feed_actions_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw feed log; returns the stored good rows."""
     target = target or work_dir(spark, "feed_actions_load")
     load_log(inputs.feed(spark, data_dir), q.feed_reject_reason(), target)
-    return _read_clean(spark, target, FEED_SCHEMA)
+    return read_loaded(spark, target, FEED_SCHEMA)
 
 
 def message_actions_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw message log; returns the stored good rows."""
     target = target or work_dir(spark, "message_actions_load")
     load_log(inputs.messages(spark, data_dir), q.message_reject_reason(), target)
-    return _read_clean(spark, target, MESSAGE_SCHEMA)
+    return read_loaded(spark, target, MESSAGE_SCHEMA)
 
 
 def raw_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:

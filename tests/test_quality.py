@@ -47,9 +47,14 @@ def test_quality_counts(spark):
 
 def test_load_keeps_every_row_once(spark, sf001, tmp_path):
     target = str(tmp_path / "load")
-    clean = quality_jobs.feed_actions_load(spark, sf001, target=target)
-    bad = spark.read.parquet(f"{target}/quarantine")
+    clean = quality_jobs.feed_actions_load(spark, sf001, target=target).count()
+    bad = quality_jobs.read_loaded(spark, target, FEED_SCHEMA, "quarantine")
     raw = spark.read.parquet(f"{sf001}/feed_actions.parquet")
-    assert clean.count() + bad.count() == raw.count()
+    assert clean + bad.count() == raw.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
-    assert set(spark.read.parquet(f"{target}/clean").columns) == set(FEED_SCHEMA.fieldNames()) | {"event_date"}
+    # A rerun replaces the same partitions.
+    quality_jobs.feed_actions_load(spark, sf001, target=target)
+    assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA).count() == clean
+    stored = spark.read.parquet(target)
+    assert set(stored.columns) == set(FEED_SCHEMA.fieldNames()) | {"reason", "status", "event_date"}
+    assert stored.where("status = 'clean' AND event_date IS NULL").count() == 0
