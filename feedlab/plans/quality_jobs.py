@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import quality as q
 from feedlab.plans import inputs
-from pyspark.sql.types import DateType, StringType, StructField, StructType
-
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import work_dir, write_partitions
 
@@ -17,16 +16,18 @@ from feedlab.sources.tables import work_dir, write_partitions
 def load_log(raw: DataFrame, reason, target: str) -> None:
     """Write a raw log to ``target`` in one pass, good rows by event day and bad rows aside.
 
-    Rows are partitioned by ``status`` (``clean`` or ``quarantine``) and, for
-    clean rows, ``event_date``; good rows keep every column unchanged and
-    quarantined rows add ``reason``.  Quarantined rows are rare and share
-    one undated partition.  The write replaces only the partitions present,
-    so a rerun is safe.
+    Rows are partitioned by ``status`` (``clean`` or ``quarantine``) and
+    ``event_date``; good rows keep every column unchanged and quarantined
+    rows add ``reason``.  The write replaces only the partitions present, so
+    loading a day again replaces that day's good and quarantined rows and
+    leaves other days' untouched.  Quarantined rows keep their day as well:
+    a shared quarantine partition would be replaced by every load.  Rows
+    without a time fall in the null-day partition.
     """
     tagged = raw.withColumn("reason", reason)
     good = F.col("reason").isNull()
     tagged = tagged.withColumn("status", F.when(good, "clean").otherwise("quarantine"))
-    tagged = tagged.withColumn("event_date", F.when(good, F.to_date("time")))
+    tagged = tagged.withColumn("event_date", F.to_date("time"))
     write_partitions(tagged, target, ("status", "event_date"), cluster_by=("time",))
 
 

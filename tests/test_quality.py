@@ -58,3 +58,17 @@ def test_load_keeps_every_row_once(spark, sf001, tmp_path):
     stored = spark.read.parquet(target)
     assert set(stored.columns) == set(FEED_SCHEMA.fieldNames()) | {"reason", "status", "event_date"}
     assert stored.where("status = 'clean' AND event_date IS NULL").count() == 0
+
+
+def test_loading_another_day_keeps_earlier_quarantine(spark, tmp_path):
+    target = str(tmp_path / "days")
+    first = feed_rows(spark)
+    next_day = first.withColumn("time", F.col("time") + F.expr("INTERVAL 1 DAY"))
+    quality_jobs.load_log(first, q.feed_reject_reason(), target)
+    quality_jobs.load_log(next_day, q.feed_reject_reason(), target)
+    bad = quality_jobs.read_loaded(spark, target, FEED_SCHEMA, "quarantine")
+    assert bad.count() == 10
+    assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA).count() == 4
+    # Loading the first day again replaces it and nothing else.
+    quality_jobs.load_log(first, q.feed_reject_reason(), target)
+    assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA, "quarantine").count() == 10
