@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.llm.words import alphabet, text_bytes, words
+from feedlab.llm.words import alphabet, in_slices, text_bytes, words
 from feedlab.plans.inputs import materialize
 
 SKETCH_BITS = 10
@@ -90,7 +90,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number and hash of each line with more than white space."""
-    for batch in batches:
+    for batch in in_slices(batches):
         data, bounds = text_bytes(batch.column("text"))
         found = words(batch.column("text"), alphabet(b"\n"))
         ink = np.concatenate(([0], np.cumsum(alphabet(b" \t\r\x0b\x0c\n").is_word[data])))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.llm.words import Alphabet, alphabet, distinct_words, mix, range_hashes, text_bytes
+from feedlab.llm.words import Alphabet, alphabet, distinct_words, in_slices, mix, range_hashes, text_bytes
 from feedlab.plans.inputs import materialize
 
 NOT_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
@@ -114,7 +114,7 @@ def _grams(strings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         for lang in np.unique(langs.astype(str)):
             texts = batch.column("text").filter(pa.array(langs == lang))
@@ -165,7 +165,7 @@ def _word_scores(strings: pa.Array, keys: np.ndarray, model: LanguageModel) -> n
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
-    for batch in batches:
+    for batch in in_slices(batches):
         column = batch.column("text")
         found, strings, keys, which = distinct_words(column, _letters())
         total = np.zeros((len(column), max(1, len(model.languages))))

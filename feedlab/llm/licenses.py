@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlab.llm.words import Alphabet, alphabet, windows, words
+from feedlab.llm.words import Alphabet, alphabet, in_slices, windows, words
 from feedlab.plans.inputs import materialize
 
 SEPARATORS = bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80))
@@ -155,7 +155,7 @@ def _template_pairs(phrases: dict[str, str], notices: dict[str, str], letters: A
 
 def _pair_hashes(batches: Iterator[pa.RecordBatch], letters: Alphabet) -> Iterator[pa.RecordBatch]:
     """The hash of each word with the next; the last word of a text has a null."""
-    for batch in batches:
+    for batch in in_slices(batches):
         found = words(batch.column("text"), letters)
         pair, whole = windows(found, 2)
         values = pa.array(pair.view(np.int64), mask=~whole)

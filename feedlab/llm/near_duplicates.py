@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlab.llm.components import connected_components
-from feedlab.llm.words import SPACES, alphabet, mix, windows, words
+from feedlab.llm.words import SPACES, alphabet, in_slices, mix, windows, words
 from feedlab.plans.inputs import materialize
 
 BAND_ROWS = 5
@@ -100,7 +100,7 @@ def _shingles(column: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = _shingles(batch.column("text"), size)
         length = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(length)
@@ -170,7 +170,7 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = _shingles(batch.column("text"), size)
         lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
         kept = [batch.column(c) for c in ("doc_id", "grp", "n_blocks", "block")]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.llm.words import SPACES, alphabet, mix, text_bytes, windows, words
+from feedlab.llm.words import SPACES, alphabet, in_slices, mix, text_bytes, windows, words
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -107,7 +107,8 @@ def judge_quality(
 
 def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_docs: int) -> list[Rule]:
     """The rules by texts rejected per second on a sample, best first."""
-    sample = texts.select("text").limit(sample_docs)
+    part = min(1.0, sample_docs / max(texts.count(), 1))
+    sample = texts.select("text").sample(part, seed=0)
     trials = sample.mapInArrow(lambda batches: _try_rules(batches, rules), "rule int, failed long, seconds double")
     rows = trials.groupBy("rule").agg(F.sum("failed").alias("failed"), F.sum("seconds").alias("seconds")).collect()
     gain = {r["rule"]: r["failed"] / max(r["seconds"], 1e-9) for r in rows}
@@ -115,7 +116,7 @@ def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_docs: int) -> li
 
 
 def _try_rules(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = batch.column("text")
         counts = count_text(texts)
         failed, seconds = [], []
@@ -130,7 +131,7 @@ def _try_rules(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iter
 
 
 def _judge(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = batch.column("text")
         counts = count_text(texts)
         base_failed = np.zeros(len(texts), bool)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlab.llm.words import Alphabet, alphabet, distinct_words, range_hashes, text_bytes, words
+from feedlab.llm.words import Alphabet, alphabet, distinct_words, in_slices, range_hashes, slice_bounds, text_bytes, words
 from feedlab.plans.inputs import materialize
 
 NOT_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
@@ -95,8 +95,10 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        text, at = _held(column, model.keys)
-        total = model.bias + np.bincount(text, weights=model.weights[at], minlength=len(column))
+        total = np.full(len(column), model.bias)
+        for low, high in slice_bounds(column):
+            text, at = _held(column[low:high], model.keys)
+            total[low:high] += np.bincount(text, weights=model.weights[at], minlength=high - low)
         return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
     return score(text.cast("string"))
@@ -193,7 +195,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         toxic = batch.column("toxic").to_numpy()
         found, strings, keys, which = distinct_words(batch.column("text"), _letters())
         if not len(keys):
@@ -238,7 +240,7 @@ def _held(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _held_words(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         text, at = _held(batch.column("text"), wanted)
         bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(at.astype(np.int32)))

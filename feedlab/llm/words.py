@@ -9,14 +9,19 @@ about 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 18
 """Bytes hashed at a time, so that the temporary arrays stay in the cache."""
 
+SLICE_BYTES = 1 << 22
+"""Text taken from an Arrow batch at a time, which bounds the memory of a task."""
+
 SPACES = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -75,6 +80,24 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_BYTES of text, or of one longer text."""
+    for batch in batches:
+        for low, high in slice_bounds(batch.column(text_col)):
+            yield batch.slice(low, high - low)
+
+
+def slice_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and row after the last of each slice."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    end = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    low = 0
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(end, end[low] + SLICE_BYTES, "right")) - 1)
+        yield low, high
+        low = high
+
+
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
