@@ -100,7 +100,7 @@ def learn_codes(sample: np.ndarray, n_vectors: int, min_cosine: float, rounds: i
     bits = int(np.clip(round(math.log2(max(n_vectors, 2))), 8, 30))
     meet = (1 - math.acos(min_cosine) / math.pi) ** bits
     tables = math.ceil(math.log(MISS_CHANCE) / math.log(1 - meet))
-    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    unit = _unit(sample)
     centre = unit.mean(axis=0)
     unit = unit - centre
     random = np.random.default_rng(seed)
@@ -114,13 +114,17 @@ def learn_codes(sample: np.ndarray, n_vectors: int, min_cosine: float, rounds: i
     return Codes(centre, np.concatenate(directions, axis=1)[:, : bits * tables], bits, tables)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, scaled in two steps as squares of huge or tiny numbers leave the range of doubles."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], codes: Codes) -> Iterator[pa.RecordBatch]:
     weight = 1 << np.arange(codes.bits)
     for batch in batches:
         vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-        # Scaled by the largest component first, as squares of huge or tiny numbers leave the range of doubles.
-        unit = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = _unit(vectors)
         signs = (unit - codes.centre) @ codes.directions >= 0
         parts = (signs.reshape(batch.num_rows, codes.tables, codes.bits) @ weight).astype(np.int32)
         lists = lambda values, width: pa.ListArray.from_arrays(

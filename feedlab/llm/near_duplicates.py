@@ -94,11 +94,19 @@ def _shingles(column: pa.Array, size: int) -> list[np.ndarray]:
     for low, high in zip(found.bounds[:-1], found.bounds[1:]):
         if high - low >= size:
             out.append(np.unique(key[low:high][whole[low:high]]))
-        else:  # of a short text, the first window holds all words
-            out.append(key[low : min(low + 1, high)])
+        else:
+            out.append(_one_shingle(found.key[low:high]))
     return out
 
 
+def _one_shingle(keys: np.ndarray) -> np.ndarray:
+    """The single shingle of a text of few words; none if it has no words."""
+    shingle = np.zeros(min(1, len(keys)), np.uint64)
+    for key in keys:
+        shingle = mix(shingle * np.uint64(3) + key)
+    return shingle
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         sets = _shingles(batch.column("text"), size)
