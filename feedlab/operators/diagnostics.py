@@ -52,14 +52,14 @@ def profile(df: DataFrame, mean_of: str = "integral") -> DataFrame:
     fields = df.schema.fields
     grouped = df.groupBy(*[f.name for f in fields]).agg(F.count("*").alias("_c"))
     c = F.col("_c")
-    aggs = [F.sum(c).alias("_rows"), F.count("*").alias("_distinct")]
+    aggs = [F.coalesce(F.sum(c), F.lit(0)).alias("_rows"), F.count("*").alias("_distinct")]
     for i, f in enumerate(fields):
         col = F.col(f.name)
         numeric = isinstance(f.dataType, _INTEGRAL) or (
             mean_of == "numeric" and isinstance(f.dataType, _FRACTIONAL)
         )
-        nn = F.sum(F.when(col.isNotNull(), c).otherwise(0))
-        mean = F.sum(col.cast("double") * c) / nn if numeric else F.lit(None).cast("double")
+        nn = F.coalesce(F.sum(F.when(col.isNotNull(), c).otherwise(0)), F.lit(0))
+        mean = F.try_divide(F.sum(col.cast("double") * c), nn) if numeric else F.lit(None).cast("double")
         aggs += [
             nn.alias(f"_nn{i}"),
             F.min(col).cast("string").alias(f"_mn{i}"),
@@ -254,7 +254,10 @@ def qq_table(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",), dist
     fit_cols = [
         F.regr_slope("value", "quantile").alias("slope"),
         F.regr_intercept("value", "quantile").alias("intercept"),
-        F.corr("value", "quantile").alias("r"),
+        # As corr(), but null where all values of a group are equal.
+        F.try_divide(
+            F.covar_pop("value", "quantile"), F.stddev_pop("value") * F.stddev_pop("quantile")
+        ).alias("r"),
     ]
     if by:
         out = pts.join(F.broadcast(pts.groupBy(*by).agg(*fit_cols)), by)

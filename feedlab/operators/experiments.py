@@ -155,13 +155,16 @@ def bucket_ctr(units: DataFrame, buckets: int = 50, by=("exp_group",)) -> DataFr
 
 
 def group_summary(units: DataFrame, metrics=("ctr",), by=("exp_group",)) -> DataFrame:
-    """Per group and metric: non-null count, mean and sample standard deviation."""
+    """Per group and metric: non-null count, mean and sample standard deviation.
+
+    A group without any value has a count of 0 and nulls.
+    """
     by = list(by)
     long = units.select(*by, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
         by, list(metrics), "metric", "value"
     )
-    return long.where(F.col("value").isNotNull()).groupBy(*by, "metric").agg(
-        F.count("*").alias("n"),
+    return long.groupBy(*by, "metric").agg(
+        F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )

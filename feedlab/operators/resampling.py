@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlab.functions.columns import ratio
@@ -59,13 +59,20 @@ def bootstrap_summary(replicates: DataFrame, value: str = "ctr", series: str = "
     The inputs hold one row per series and replicate, a number set by the
     caller rather than by the data, so exact percentiles are cheap.
     """
-    return replicates.groupBy(series).agg(
+    return replicates.groupBy(series).agg(*_summary(value))
+
+
+SUMMARY = ("mean", "lower", "upper", "min", "max")
+
+
+def _summary(value: str) -> list[Column]:
+    return [
         F.avg(value).alias("mean"),
         F.percentile(value, 0.025).alias("lower"),
         F.percentile(value, 0.975).alias("upper"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-    )
+    ]
 
 
 def bootstrap_compare(boot: DataFrame, control: int, treatment: int, group: str = "exp_group") -> DataFrame:
@@ -79,14 +86,12 @@ def bootstrap_compare(boot: DataFrame, control: int, treatment: int, group: str
         F.max(F.when(F.col(group) == treatment, F.col("ctr"))).alias("treatment"),
     )
     pair = pair.withColumn("difference", F.col("treatment") - F.col("control"))
-    long = pair.unpivot(["replicate"], ["control", "treatment", "difference"], "series", "ctr")
-    summary = bootstrap_summary(long)
-    # Two intervals decide the overlap; they are fetched and inlined.
-    intervals = summary.where(F.col("series") != "difference").agg(
-        F.max("lower").alias("lo"), F.min("upper").alias("hi")
-    ).first()
-    overlap = None if intervals["lo"] is None else bool(intervals["lo"] <= intervals["hi"])
-    return summary.withColumn("overlap", F.lit(overlap).cast("boolean"))
+    names = ("control", "treatment", "difference")
+    # All series are summed up in one row, so that the replicates are drawn once.
+    row = pair.agg(*[F.struct(F.lit(name).alias("series"), *_summary(name)).alias(name) for name in names])
+    lower = F.greatest("control.lower", "treatment.lower")
+    overlap = (lower <= F.least("control.upper", "treatment.upper")).alias("overlap")
+    return row.select(overlap, F.inline(F.array(*names))).select("series", *SUMMARY, "overlap")
 
 
 def dense_index(df: DataFrame, by: Sequence[str], order_col: str, name: str = "idx") -> DataFrame:

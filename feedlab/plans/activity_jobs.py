@@ -78,13 +78,18 @@ def load_days(spark: SparkSession, data_dir: str, target: str, from_date, to_dat
     rows = rollup_for_days(spark, data_dir, from_date, to_date)
     # The table holds one row per day and dimension value (about a hundred
     # a day at any event volume), so a single writer keeps files few.
-    rows = rows.select(*[f.name for f in ROLLUP_SCHEMA.fields]).repartition(1)
+    rows = rows.select(*[f.name for f in ROLLUP_SCHEMA.fields])
+    # A row without a dimension marks each day as loaded, so that a day whose
+    # log rows are gone is replaced as well.
+    days = F.explode(F.sequence(date_lit(as_date(from_date)), date_lit(as_date(to_date)))).alias("event_date")
+    rows = rows.unionByName(spark.range(1).select(days), allowMissingColumns=True).repartition(1)
     write_partitions(rows, target, ("event_date",), mode)
 
 
 def read_rollup(spark: SparkSession, target: str) -> DataFrame:
     """The dimension table stored at ``target``."""
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(target).select(*ROLLUP_COLUMNS)
+    rows = spark.read.schema(ROLLUP_SCHEMA).parquet(target)
+    return rows.where(F.col("dimension").isNotNull()).select(*ROLLUP_COLUMNS)
 
 
 def daily_dimension_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedlab.functions.columns import day_range, ratio
+from feedlab.functions.stats import normal_two_sided_p
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import experiments as exp
 from feedlab.operators import inference as inf
@@ -60,7 +61,7 @@ def experiment_units_all(spark: SparkSession, data_dir: str, target: str | None
     target = target or work_dir(spark, "experiment_units")
     units, _, _ = units_of(spark, data_dir, None)
     # Rewriting replaces only the experiments present, so one experiment can be rebuilt alone.
-    write_partitions(units.select(*UNIT_SCHEMA.fieldNames()), target, ("exp_id",), cluster_by=("exp_group",))
+    write_partitions(units.select(*UNIT_SCHEMA.fieldNames()), target, ("exp_id",), cluster_by=("exp_group", "user_id"))
     stored = spark.read.schema(UNIT_SCHEMA).parquet(target)
     return stored.select("exp_id", *UNIT_COLUMNS)
 
@@ -255,7 +256,44 @@ def linearization_report(spark: SparkSession, data_dir: str, window_id: int = 2,
         lin.select("exp_id", "role", F.lit("linearized_likes").alias("metric"), F.col("linearized_likes").alias("value"))
     )
     r = inf.welch_ttest(long, "value", by=["exp_id", "metric"], alpha=alpha)
-    return r.select("exp_id", "metric", "n_a", "n_b", "t", "df", "p_value", "reject")
+    metrics = F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))).alias("metric")
+    return _with_every_row(reg.select("exp_id", metrics), r).select(
+        "exp_id", "metric", "n_a", "n_b", "t", "df", "p_value", "reject"
+    )
+
+
+def _with_every_row(keys: DataFrame, results: DataFrame) -> DataFrame:
+    """Test results for all ``keys``; a test without any value has counts of 0 and rejects nothing."""
+    out = keys.join(results, keys.columns, "left")
+    counts = {n: F.coalesce(n, F.lit(0)).cast("long") for n in ("n_a", "n_b")}
+    return out.withColumns(counts | {"reject": F.coalesce("reject", F.lit(False))})
+
+
+def sample_ratio_check(
+    spark: SparkSession, data_dir: str, control_share: float = 0.5, treatment_share: float = 0.5, alpha: float = 0.05
+) -> DataFrame:
+    """Chi-square test of every experiment's group sizes against the planned split.
+
+    All users of the window count, with or without a CTR.  ``reject`` says
+    that the split is off, and results of the experiment should not be read.
+    """
+    units, reg, _ = units_of(spark, data_dir, None)
+    sizes = units.groupBy("exp_id").agg(
+        F.count_if(F.col("role") == "control").alias("n_control"),
+        F.count_if(F.col("role") == "treatment").alias("n_treatment"),
+    )
+    n = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_control", "n_treatment")}
+    out = reg.select("exp_id").join(sizes, "exp_id", "left").withColumns(n)
+    users = F.col("n_control") + F.col("n_treatment")
+    out = out.withColumns({"expected_control": users * control_share, "expected_treatment": users * treatment_share})
+    off = [
+        F.try_divide(F.pow(F.col(f"n_{g}") - F.col(f"expected_{g}"), 2), F.col(f"expected_{g}"))
+        for g in ("control", "treatment")
+    ]
+    out = out.withColumn("chi2", off[0] + off[1])
+    # With one degree of freedom, chi2 is the square of a standard normal variable.
+    out = out.withColumn("p_value", normal_two_sided_p(F.sqrt("chi2")))
+    return out.withColumn("reject", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
 
 
 def all_pairs_group_tests(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
@@ -288,7 +326,8 @@ def all_pairs_group_tests(spark: SparkSession, data_dir: str, exp_id: int = 2, a
     u = inf.mann_whitney(paired, "ctr", by=keys, alpha=alpha).select(
         *keys, F.lit("mannwhitney_ctr").alias("method"), "n_a", "n_b", F.col("u").alias("statistic"), "p_value", "reject"
     )
-    return t.unionByName(u).select(
+    methods = F.explode(F.array(F.lit("ttest_ctr"), F.lit("mannwhitney_ctr"))).alias("method")
+    return _with_every_row(pairs.select(*keys, methods), t.unionByName(u)).select(
         F.col("group_a").cast("int"), F.col("group_b").cast("int"), "method", "n_a", "n_b", "statistic", "p_value", "reject"
     )
 
@@ -306,7 +345,10 @@ def _aa_size(units: DataFrame, spec, size: int) -> tuple[int, dict]:
     smallest = min(counts.get(g, 0) for g in groups)
     if smallest < 2:
         raise ValueError("each group needs at least two users with a CTR for an A/A check")
-    return min(size, smallest // 2), {g: counts.get(g, 0) for g in groups}
+    size = min(size, smallest // 2)
+    if size < 2:
+        raise ValueError("subsamples of half a group need at least two users with a CTR")
+    return size, {g: counts.get(g, 0) for g in groups}
 
 
 def aa_subsample_table(spark: SparkSession, data_dir: str, exp_id: int, replicates: int, size: int, seed: int):

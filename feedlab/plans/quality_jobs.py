@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import quality as q
@@ -13,31 +15,36 @@ from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import work_dir, write_partitions
 
 
-def load_log(raw: DataFrame, reason, target: str) -> None:
-    """Write a raw log to ``target`` in one pass, good rows by event day and bad rows aside.
+def load_log(raw: DataFrame, reason, target: str, load_id: str = "all") -> None:
+    """Add a slice of a raw log to the table at ``target``, good rows by event day and bad rows aside.
 
-    Rows are partitioned by ``status`` (``clean`` or ``quarantine``) and
-    ``event_date``; good rows keep every column unchanged and quarantined
-    rows add ``reason``.  The write replaces only the partitions present, so
-    loading a day again replaces that day's good and quarantined rows and
-    leaves other days' untouched.  Quarantined rows keep their day as well:
-    a shared quarantine partition would be replaced by every load.  Rows
-    without a time fall in the null-day partition.
+    A slice is what one load covers, such as the arrivals of one day; it may
+    hold late rows of earlier days.  Rows are partitioned by ``load_id``,
+    ``version``, ``status`` (``clean`` or ``quarantine``) and ``event_date``;
+    bad rows add a ``reason``.  Loading a slice again writes a new version of
+    it, which takes the place of the whole old one for readers, and changes no
+    other slice.  A row with status ``loaded`` marks each version, so an empty
+    one counts too.
     """
     tagged = raw.withColumn("reason", reason)
     good = F.col("reason").isNull()
     tagged = tagged.withColumn("status", F.when(good, "clean").otherwise("quarantine"))
     tagged = tagged.withColumn("event_date", F.to_date("time"))
-    write_partitions(tagged, target, ("status", "event_date"), cluster_by=("time",))
+    mark = raw.sparkSession.range(1).select(F.lit("loaded").alias("status"))
+    tagged = tagged.unionByName(mark, allowMissingColumns=True)
+    tagged = tagged.withColumns({"load_id": F.lit(load_id), "version": F.lit(time.time_ns())})
+    # Rebalancing joins small days into few files and splits large ones.
+    tagged = tagged.hint("rebalance", "status", "event_date")
+    write_partitions(tagged, target, ("load_id", "version", "status", "event_date"), mode="append")
 
 
 def read_loaded(spark: SparkSession, target: str, schema, status: str = "clean") -> DataFrame:
-    """Rows of one status from a loaded log; quarantined rows keep ``reason``."""
-    full = StructType(
-        list(schema.fields)
-        + [StructField("reason", StringType()), StructField("status", StringType()), StructField("event_date", DateType())]
-    )
-    rows = spark.read.schema(full).parquet(target).where(F.col("status") == status)
+    """Rows of one status from the last version of each slice; quarantined rows keep ``reason``."""
+    added = "reason string, load_id string, version long, status string, event_date date"
+    full = StructType(list(schema.fields) + list(StructType.fromDDL(added).fields))
+    rows = spark.read.schema(full).parquet(target)
+    marks = rows.where("status = 'loaded'").groupBy("load_id").agg(F.max("version").alias("version"))
+    rows = rows.where(F.col("status") == status).join(F.broadcast(marks), ["load_id", "version"])
     if status == "quarantine":
         return rows.select(*schema.fieldNames(), "reason")
     return rows.select(*schema.fieldNames())

@@ -56,19 +56,23 @@ def test_load_keeps_every_row_once(spark, sf001, tmp_path):
     quality_jobs.feed_actions_load(spark, sf001, target=target)
     assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA).count() == clean
     stored = spark.read.parquet(target)
-    assert set(stored.columns) == set(FEED_SCHEMA.fieldNames()) | {"reason", "status", "event_date"}
+    assert set(stored.columns) == set(FEED_SCHEMA.fieldNames()) | {"reason", "load_id", "version", "status", "event_date"}
     assert stored.where("status = 'clean' AND event_date IS NULL").count() == 0
 
 
-def test_loading_another_day_keeps_earlier_quarantine(spark, tmp_path):
-    target = str(tmp_path / "days")
-    first = feed_rows(spark)
-    next_day = first.withColumn("time", F.col("time") + F.expr("INTERVAL 1 DAY"))
-    quality_jobs.load_log(first, q.feed_reject_reason(), target)
-    quality_jobs.load_log(next_day, q.feed_reject_reason(), target)
-    bad = quality_jobs.read_loaded(spark, target, FEED_SCHEMA, "quarantine")
-    assert bad.count() == 10
-    assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA).count() == 4
-    # Loading the first day again replaces it and nothing else.
-    quality_jobs.load_log(first, q.feed_reject_reason(), target)
-    assert quality_jobs.read_loaded(spark, target, FEED_SCHEMA, "quarantine").count() == 10
+def test_late_rows_add_to_their_day_and_a_corrected_slice_replaces_itself(spark, tmp_path):
+    target = str(tmp_path / "slices")
+    rows, reason = feed_rows(spark), q.feed_reject_reason()
+
+    def stored():
+        return [quality_jobs.read_loaded(spark, target, FEED_SCHEMA, s).count() for s in ("clean", "quarantine")]
+
+    quality_jobs.load_log(rows, reason, target, "day1")
+    quality_jobs.load_log(rows, reason, target, "day2")  # late rows of the same event day
+    assert stored() == [4, 10]
+    quality_jobs.load_log(rows, reason, target, "day1")
+    assert stored() == [4, 10]
+    quality_jobs.load_log(rows.where("user_id = 1"), reason, target, "day1")  # its bad rows were corrected away
+    assert stored() == [4, 5]
+    quality_jobs.load_log(rows.limit(0), reason, target, "day1")
+    assert stored() == [2, 5]
