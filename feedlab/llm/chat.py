@@ -25,7 +25,7 @@ CONTROLS = ("<|turn|>", "<|says|>", "<|end|>", "<s>", "</s>", "[INST]", "[/INST]
 
 _INSIDE = re.compile("|".join(rf"{re.escape(c[0])}(\\*)(?={re.escape(c[1:])})" for c in CONTROLS))
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}(\\+)(?={re.escape(c[1:])})" for c in CONTROLS))
-_MARKER = ""
+_MARKER = "\ue000"
 _SPAN = "turn int, role string, start int, stop int, text_start int, text_stop int"
 
 

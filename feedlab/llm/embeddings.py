@@ -127,7 +127,7 @@ def _encode(batches: Iterator[pa.RecordBatch], codes: Codes) -> Iterator[pa.Reco
         unit = _unit(vectors)
         signs = (unit - codes.centre) @ codes.directions >= 0
         parts = (signs.reshape(batch.num_rows, codes.tables, codes.bits) @ weight).astype(np.int32)
-        lists = lambda values, width: pa.ListArray.from_arrays(
+        lists = lambda values, width: pa.ListArray.from_arrays(
             pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * width), pa.array(values.ravel())
         )
         yield pa.RecordBatch.from_arrays(
@@ -140,7 +140,7 @@ def _compare(table: pa.Table, min_cosine: float) -> pa.Table:
     columns = [table[name].to_numpy() for name in ("vec_id", "own", "b", "a", "part", "tab")]
     order = np.lexsort(columns)
     ids, own, b, a, part, tab = (column[order] for column in columns)
-    matrix = lambda name: table[name].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+    matrix = lambda name: table[name].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
     vectors, codes = matrix("vector"), matrix("code")
     change = (tab[1:] != tab[:-1]) | (part[1:] != part[:-1]) | (a[1:] != a[:-1]) | (b[1:] != b[:-1])
     bounds = np.concatenate(([0], np.flatnonzero(change) + 1, [len(ids)]))

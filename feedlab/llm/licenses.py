@@ -91,7 +91,7 @@ def scan_licenses(
         .groupBy("doc_id")
         .agg(F.collect_set("label").alias("of_notices"), F.max("share").alias("share"))
     )
-    names = lambda labels: F.concat_ws(",", F.array_sort(labels))
+    names = lambda labels: F.concat_ws(",", F.array_sort(labels))
     none = F.array().cast("array<string>")
     return by_phrase.join(by_notice.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id",

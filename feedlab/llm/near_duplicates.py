@@ -193,7 +193,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     groups, the documents not yet connected with the first one are then
     compared with all other blocks.
     """
-    compare = lambda table: _compare(table, percent)
+    compare = lambda table: _compare(table, percent)
     schema = "a long, b long"
     shared = ["grp", "block", "other", "doc_id", "asks", "shingles"]
     within = sets.select("grp", "block", F.col("block").alias("other"), "doc_id", F.lit(True).alias("asks"), "shingles")
@@ -241,5 +241,5 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
             a.append(np.full(len(linked), doc[i]))
             b.append(doc[linked])
             label[np.isin(label, label[linked])] = label[i]
-    join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
+    join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
     return pa.table({"a": join(a), "b": join(b)})

@@ -180,7 +180,7 @@ def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     rate = n_toxic / n_all
     toxic, clean = F.col("n_toxic"), F.col("n_all") - F.col("n_toxic")
-    term = lambda n, share: F.when(n > 0, n * F.log(n / (F.col("n_all") * share))).otherwise(0.0)
+    term = lambda n, share: F.when(n > 0, n * F.log(n / (F.col("n_all") * share))).otherwise(0.0)
     rows = (
         counts.groupBy("key")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))

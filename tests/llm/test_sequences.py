@@ -89,7 +89,7 @@ def test_turns_are_located_and_rewritten_history_is_detected():
     text, spans, rewrites = locate_turns(talk, marked_turns)
     assert not rewrites
     assert [unescape(text[s["text_start"] : s["text_stop"]]) for s in spans] == ["hi", "", "<|end|>"]
-    only_last = lambda messages: "".join(f"[{t}]" if m == len(messages) - 1 else "[]" for m, (_, t) in enumerate(messages))
+    only_last = lambda messages: "".join(f"[{t}]" if m == len(messages) - 1 else "[]" for m, (_, t) in enumerate(messages))
     _, spans, rewrites = locate_turns(talk, only_last)
     assert rewrites and spans[0]["start"] is None
 
