@@ -104,18 +104,20 @@ def test_bootstrap_means_are_centred(spark):
     assert r["s"] == pytest.approx(sd / 300**0.5, rel=0.15)
 
 
-def test_bootstrap_means_same_without_broadcast(spark, monkeypatch):
-    u = big_units(spark, 120).where("exp_group = 0")
-    a = rs.bootstrap_means(spark, u, "ctr", replicates=50, seed=2).orderBy("replicate").collect()
-    monkeypatch.setattr(rs, "BROADCAST_UNITS", 0)
-    b = rs.bootstrap_means(spark, u, "ctr", replicates=50, seed=2).orderBy("replicate").collect()
-    assert [r["mean_ctr"] for r in a] == pytest.approx([r["mean_ctr"] for r in b])
+def test_bootstrap_means_with_many_blocks(spark, monkeypatch):
+    """Blocks, the last one smaller than the others, change the draws but not their distribution."""
+    monkeypatch.setattr(rs, "BLOCK_UNITS", 64)
+    test_bootstrap_means_are_centred(spark)
 
 
-def test_units_same_with_a_shuffled_registry(spark, sf001, monkeypatch):
+def test_units_same_with_a_shuffled_registry(spark, sf001):
     from feedlab.plans import experiment_jobs as jobs
 
     a = sorted(map(tuple, jobs.experiment_user_ctr(spark, sf001, 2).collect()))
-    monkeypatch.setattr(exp, "BROADCAST_ROWS", 0)
-    b = sorted(map(tuple, jobs.experiment_user_ctr(spark, sf001, 2).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = sorted(map(tuple, jobs.experiment_user_ctr(spark, sf001, 2).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert a == b
