@@ -21,10 +21,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from feedlab.plans import activity_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
+from feedlab.plans import activity_jobs, audience_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
 from feedlab.streaming import jobs as stream_jobs
 
-MODULES = (activity_jobs, kpi_jobs, experiment_jobs, monitoring_jobs, quality_jobs, stream_jobs)
+MODULES = (activity_jobs, audience_jobs, kpi_jobs, experiment_jobs, monitoring_jobs, quality_jobs, stream_jobs)
 
 
 def jobs() -> dict:

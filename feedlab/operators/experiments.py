@@ -7,19 +7,17 @@ the raw events are scanned and shuffled once per analysis.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlab.functions.columns import day_range, ratio
 from feedlab.functions.draws import unsigned_bucket
 
-# Above this many (experiment, day, group) rows the registry side of the
-# unit join is shuffled instead of broadcast.
-BROADCAST_ROWS = 1_000_000
-
 
 def registry_span(experiments: DataFrame) -> Row:
-    """Earliest start, latest end and the number of (experiment, day, group) rows.
+    """Earliest start and latest end.
 
     The registry holds a handful of rows, so this aggregate is a single
     small row that lets the event scan prune to the experiments' days.
@@ -27,7 +25,6 @@ def registry_span(experiments: DataFrame) -> Row:
     return experiments.agg(
         F.min("start_date").alias("start"),
         F.max("end_date").alias("end"),
-        F.coalesce(F.sum(2 * (F.datediff("end_date", "start_date") + 1)), F.lit(0)).alias("rows"),
     ).first()
 
 
@@ -44,9 +41,13 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame, span: Row | None = None) -> DataFrame:
+def experiment_units(
+    feed: DataFrame, experiments: DataFrame, span: Row | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Likes, views and CTR per (exp_id, exp_group, user_id) for each experiment.
 
+    ``by`` splits a user's units further, by columns of the feed or by ``date``.
+
     A feed row belongs to an experiment when its calendar day lies in the
     inclusive window and its ``exp_group`` is the control or the treatment
     (NULL is neither).  Actions count only when spelled exactly; repeated
@@ -54,7 +55,7 @@ def experiment_units(feed: DataFrame, experiments: DataFrame, span: Row | None =
     sharing a window and a group each get their own rows.
 
     The join to the registry is an equi-join on (day, exp_group) against the
-    registry expanded to days, broadcast when its size allows.  ``span`` is
+    registry expanded to days, which Spark broadcasts when it is small.  ``span`` is
     the result of :func:`registry_span` when the caller already knows it.
     """
     span = span or registry_span(experiments)
@@ -63,17 +64,63 @@ def experiment_units(feed: DataFrame, experiments: DataFrame, span: Row | None =
     else:
         rows = day_range(feed, span["start"], span["end"])
     rows = rows.where(F.col("exp_group").isNotNull()).withColumn("date", F.to_date("time"))
-    days = experiment_days(experiments)
-    if span["rows"] <= BROADCAST_ROWS:
-        days = F.broadcast(days)
-    joined = rows.join(days, ["date", "exp_group"])
-    units = joined.groupBy("exp_id", "exp_group", "user_id").agg(
+    joined = rows.join(experiment_days(experiments), ["date", "exp_group"])
+    units = joined.groupBy("exp_id", "exp_group", "user_id", *by).agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"),
     )
     return units.withColumn("ctr", ratio("likes", "views"))
 
 
+def segment_units(units: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Units per value of each dimension: ``dimension, dimension_value`` in place of the dimensions' columns.
+
+    ``units`` were split by ``dimensions``.  A user who reported two values has
+    a unit in both; rows without a value are left out of that dimension only.
+    """
+    values = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions]
+    long = units.select("exp_id", "exp_group", "user_id", "likes", "views", F.inline(F.array(*values)))
+    sums = long.where("dimension_value is not null").groupBy(
+        "exp_id", "exp_group", "user_id", "dimension", "dimension_value"
+    ).agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    return sums.withColumn("ctr", ratio("likes", "views"))
+
+
+def prior_ctr(feed: DataFrame, experiments: DataFrame, name: str = "prior_ctr") -> DataFrame:
+    """CTR per (exp_id, user_id) in the period before each experiment that is as long as its window.
+
+    All of a user's rows count, whatever their group.
+    """
+    length = F.datediff("end_date", "start_date") + 1
+    before = experiments.select(
+        "exp_id", F.date_sub("start_date", length).alias("from"), F.date_sub("start_date", 1).alias("to")
+    )
+    span = before.agg(F.min("from").alias("from"), F.max("to").alias("to")).first()
+    rows = feed.where(F.lit(False)) if span["from"] is None else day_range(feed, span["from"], span["to"])
+    days = before.select("exp_id", F.explode(F.sequence("from", "to")).alias("date"))
+    sums = rows.withColumn("date", F.to_date("time")).join(days, "date").groupBy("exp_id", "user_id").agg(
+        F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views")
+    )
+    return sums.select("exp_id", "user_id", ratio("likes", "views").alias(name))
+
+
+def prior_adjusted(units: DataFrame, value: str = "ctr", prior: str = "prior_ctr", by=("exp_id",)) -> DataFrame:
+    """``adjusted = value - theta * (prior - mean prior)``, which takes out what the prior explains.
+
+    ``theta`` is the regression slope of the value on the prior over both
+    groups, 0 where it is undefined.  Units without a prior keep their value.
+    """
+    by = list(by)
+    x, y = F.when(F.col(value).isNotNull(), F.col(prior)), F.col(value)
+    slope = F.try_divide(F.covar_samp(x, y), F.var_samp(x))
+    fits = units.groupBy(*by).agg(
+        F.coalesce(F.when(F.min(x) < F.max(x), slope), F.lit(0.0)).alias("theta"), F.avg(x).alias("_mean")
+    )
+    out = units.join(F.broadcast(fits), by)
+    explained = F.coalesce(F.col("theta") * (F.col(prior) - F.col("_mean")), F.lit(0.0))
+    return out.withColumn("adjusted", y - explained).drop("_mean")
+
+
 def with_roles(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """Tag units with ``role`` 'control' or 'treatment' from the registry."""
     reg = experiments.select("exp_id", "control_group", "treatment_group")

@@ -32,10 +32,10 @@ def welch_ttest(
     sqrt(e_a + e_b)`` and the Welch-Satterthwaite ``df``; the p-value is the
     two-sided Student tail.  t, df and p are NULL when a group has fewer
     than two values or both variances are 0; ``reject`` is then false.
-    NULL values are left out.  Returns ``n_a, n_b, mean_a, mean_b, t, df,
-    p_value, reject`` per ``by`` group.
+    NULL values are left out; a ``by`` group with nothing else has counts of 0.
+    Returns ``n_a, n_b, mean_a, mean_b, t, df, p_value, reject`` per ``by`` group.
     """
-    rows = df.where(F.col(value).isNotNull() & F.col(role).isin(a, b))
+    rows = df.where(F.col(role).isin(a, b))
     v = F.col(value).cast("double")
     in_a, in_b = F.col(role) == a, F.col(role) == b
     agg = rows.groupBy(*by).agg(

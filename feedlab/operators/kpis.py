@@ -274,6 +274,24 @@ def period_change(long: DataFrame, offset_days: int = 1, date_col: str = "date")
     )
 
 
+def reported_in_time(log: DataFrame, hours: int = 35) -> DataFrame:
+    """Rows that had arrived ``hours`` after the start of their day; 35 is 11:00 on the next morning."""
+    deadline = F.to_date("time").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hours))
+    return log.where(F.col("received_at") < deadline)
+
+
+def restatement(reported: DataFrame, final: DataFrame) -> DataFrame:
+    """Each day's metric as first reported beside its final value, with the relative change.
+
+    Both come from :func:`kpi_long`.  ``reported`` is null for a day without
+    any row in time, and ``change`` where there is nothing to compare with.
+    """
+    first = reported.withColumnRenamed("value", "reported")
+    return final.join(first, ["date", "metric"], "left").select(
+        "date", "metric", "reported", F.col("value").alias("final"), (ratio("value", "reported") - 1).alias("change")
+    )
+
+
 def chart_series(kpis: DataFrame) -> DataFrame:
     """The report's chart data: one row per (chart, metric, date)."""
     entries = [

@@ -8,9 +8,8 @@ windows inside each slice.  Each slice is one window partition, so the work
 spreads over up to ``groups x ranges`` tasks.  Equal values always fall into
 the same slice, so results stay exact.
 
-Without group columns the slice boundaries (``ranges - 1`` numbers) and
-totals are small fixed-size results; they are fetched and inlined as
-literals rather than joined.
+Without group columns the slice boundaries (``ranges - 1`` numbers) are
+fetched and inlined as literals rather than joined.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
 
 def _slice_of(order_col: str, bounds: Column) -> Column:
     """Number of slice boundaries strictly below the value."""
@@ -35,21 +32,23 @@ def exclusive_running_sums(
     by: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
     suffix: str = "_below",
 ) -> DataFrame:
     """For each row, the sums of ``sum_cols`` over rows with a smaller ``order_col``.
 
     Rows must be unique per ``(by, order_col)`` (collapse ties first, e.g. to
     value counts).  Adds ``<col><suffix>`` for each summed column, counting
-    only strictly smaller values within the same ``by`` group.
+    only strictly smaller values within the same ``by`` group.  A group is split
+    into ``ranges`` slices, by default as many as the session's shuffle partitions.
     """
     by = list(by)
+    ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     qs = [i / ranges for i in range(1, ranges)]
     approx = F.percentile_approx(F.col(order_col).cast("double"), qs, 10000)
     if by:
         bounds = df.groupBy(*by).agg(approx.alias("_bounds"))
-        x = df.join(bounds, by).withColumn("_slice", _slice_of(order_col, F.col("_bounds"))).drop("_bounds")
+        x = df.join(F.broadcast(bounds), by).withColumn("_slice", _slice_of(order_col, F.col("_bounds"))).drop("_bounds")
     else:
         found = df.agg(approx.alias("b")).first()["b"] or []
         literal = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast("array<double>")

@@ -7,6 +7,8 @@ treatment minus control.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +40,14 @@ def _spec(reg: DataFrame):
     return row
 
 
-def units_of(spark: SparkSession, data_dir: str, exp_id: int | None):
+def units_of(spark: SparkSession, data_dir: str, exp_id: int | None, by: Sequence[str] = ()):
     """(units with roles, registry rows, parameters of a single experiment or None)."""
     reg = _registry(spark, data_dir, exp_id)
     spec, span = None, None
     if exp_id is not None:
         spec = _spec(reg)
-        days = (spec["end_date"] - spec["start_date"]).days + 1
-        span = Row(start=spec["start_date"], end=spec["end_date"], rows=2 * max(days, 0))
-    units = exp.experiment_units(inputs.feed(spark, data_dir), reg, span)
+        span = Row(start=spec["start_date"], end=spec["end_date"])
+    units = exp.experiment_units(inputs.feed(spark, data_dir), reg, span, by)
     return exp.with_roles(units, reg), reg, spec
 
 
@@ -102,8 +103,9 @@ def group_summary_stats(spark: SparkSession, data_dir: str, exp_id: int = 2) ->
     return exp.group_summary(exp.smoothed_ctr(units), ("ctr", "smoothed_ctr"))
 
 
-def _welch_row(result: DataFrame) -> DataFrame:
+def _welch_row(result: DataFrame, *keys: str) -> DataFrame:
     return result.select(
+        *keys,
         F.col("n_a").alias("n_control"),
         F.col("n_b").alias("n_treatment"),
         F.col("mean_a").alias("mean_control"),
@@ -115,9 +117,16 @@ def _welch_row(result: DataFrame) -> DataFrame:
     )
 
 
-def _rank_row(result: DataFrame) -> DataFrame:
+def _rank_test(units: DataFrame, reg: DataFrame, alpha: float) -> DataFrame:
+    """Rank-sum test of one experiment's CTRs; keyed by experiment, so that the log is read once."""
+    result = _with_every_row(reg.select("exp_id"), inf.mann_whitney(units, "ctr", by=["exp_id"], alpha=alpha))
     return result.select(
-        F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"), "u", "z", "p_value", "reject"
+        F.col("n_a").alias("n_control"),
+        F.col("n_b").alias("n_treatment"),
+        F.coalesce("u", F.lit(0.0)).alias("u"),
+        "z",
+        "p_value",
+        "reject",
     )
 
 
@@ -129,8 +138,8 @@ def welch_ttest_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha:
 
 def mann_whitney_ctr(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """Rank-sum test of user CTR between treatment and control."""
-    units, _, _ = units_of(spark, data_dir, exp_id)
-    return _rank_row(inf.mann_whitney(units, "ctr", alpha=alpha))
+    units, reg, _ = units_of(spark, data_dir, exp_id)
+    return _rank_test(units, reg, alpha)
 
 
 def _bucket_units(units: DataFrame, buckets: int) -> DataFrame:
@@ -145,8 +154,8 @@ def welch_ttest_buckets(spark: SparkSession, data_dir: str, exp_id: int = 2, buc
 
 def mann_whitney_buckets(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets: int = 50, alpha: float = 0.05) -> DataFrame:
     """Rank-sum test on bucket CTRs."""
-    units, _, _ = units_of(spark, data_dir, exp_id)
-    return _rank_row(inf.mann_whitney(_bucket_units(units, buckets), "ctr", alpha=alpha))
+    units, reg, _ = units_of(spark, data_dir, exp_id)
+    return _rank_test(_bucket_units(units, buckets), reg, alpha)
 
 
 def smoothed_ctr_ttest(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 5.0, prior: str = "pooled") -> DataFrame:
@@ -245,6 +254,65 @@ def experiment_report_all(spark: SparkSession, data_dir: str, alpha: float = 0.0
     )
 
 
+def experiment_report_per_day(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
+    """User-level CTR t-test and rank test for each day of the window: is the effect stable or a novelty?"""
+    units, reg, _ = units_of(spark, data_dir, exp_id, by=["date"])
+    units = inputs.materialize(units.where("ctr is not null"))
+    means = ("n_a", "n_b", "mean_a", "mean_b")
+    t = inf.welch_ttest(units, "ctr", by=["date"], alpha=alpha)
+    u = inf.mann_whitney(units, "ctr", by=["date"], alpha=alpha)
+    u = u.select("date", F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.col("u")).alias("u"), F.struct("p_value", "reject").alias("rank"))
+    tests = t.join(u, "date").select(
+        "date",
+        *means,
+        F.inline(
+            F.array(
+                F.struct(F.lit("ttest_ctr").alias("method"), F.col("t").alias("statistic"), "p_value", "reject"),
+                F.struct(F.lit("mannwhitney_ctr").alias("method"), F.col("u").alias("statistic"), "rank.p_value", "rank.reject"),
+            )
+        ),
+    )
+    days = reg.select(F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    methods = F.explode(F.array(F.lit("ttest_ctr"), F.lit("mannwhitney_ctr"))).alias("method")
+    return _with_every_row(days.select("date", methods), tests).select(
+        "date", "method", *means, "statistic", "p_value", "reject"
+    )
+
+
+def experiment_segment_report(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """CTR t-test of every experiment within each gender, system and channel: who gains, who loses?"""
+    dimensions = ["gender", "os", "source"]
+    reg = inputs.experiments(spark, data_dir)
+    units = exp.experiment_units(inputs.feed(spark, data_dir), reg, by=dimensions)
+    segments = exp.with_roles(exp.segment_units(units, dimensions), reg)
+    keys = ["exp_id", "dimension", "dimension_value"]
+    tests = _welch_row(inf.welch_ttest(segments, "ctr", by=keys, alpha=alpha), *keys)
+    return tests.drop("df")
+
+
+def experiment_report_prior_adjusted(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Every experiment's CTR t-test before and after removing what each user's earlier CTR explains."""
+    units, reg, _ = units_of(spark, data_dir, None)
+    prior = exp.prior_ctr(inputs.feed(spark, data_dir), reg)
+    units = inputs.materialize(units.where("ctr is not null").join(prior, ["exp_id", "user_id"], "left"))
+    units = exp.prior_adjusted(units)
+    raw = inf.welch_ttest(units, "ctr", by=["exp_id"]).select("exp_id", F.col("t").alias("t_raw"), F.col("p_value").alias("p_raw"))
+    fit = units.groupBy("exp_id").agg(
+        F.count("prior_ctr").alias("covered"),
+        F.max("theta").alias("theta"),
+        F.try_divide(F.var_samp("adjusted"), F.var_samp("ctr")).alias("variance_kept"),
+    )
+    tests = inf.welch_ttest(units, "adjusted", by=["exp_id"], alpha=alpha).join(raw, "exp_id").join(fit, "exp_id")
+    return _with_every_row(reg.select("exp_id"), tests).select(
+        "exp_id",
+        F.col("n_a").alias("n_control"),
+        F.col("n_b").alias("n_treatment"),
+        F.coalesce("covered", F.lit(0)).cast("long").alias("covered"),
+        F.coalesce("theta", F.lit(0.0)).alias("theta"),
+        "variance_kept", "t_raw", "p_raw", "t", "p_value", "reject",
+    )
+
+
 def linearization_report(spark: SparkSession, data_dir: str, window_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """Per compared pair of the window: t-test on user CTR beside one on linearized likes."""
     reg_all = inputs.experiments(spark, data_dir)
@@ -407,6 +475,12 @@ def aa_pvalue_histogram(spark: SparkSession, data_dir: str, exp_id: int = 1, rep
     )
 
 
+def aa_pvalue_qq(spark: SparkSession, data_dir: str, exp_id: int = 1, replicates: int = 10000, size: int = 500, seed: int = SEED) -> DataFrame:
+    """Uniform QQ table of the A/A p-values with its fitted line."""
+    tests = inputs.materialize(aa_pvalues(spark, data_dir, exp_id, replicates, size, seed))
+    return diag.qq_table(tests, "p_value", by=(), dist="uniform")
+
+
 def _group_values(spark: SparkSession, data_dir: str, exp_id: int, group: int) -> DataFrame:
     units, _, _ = units_of(spark, data_dir, exp_id)
     return _usable(units).where(F.col("exp_group") == F.lit(int(group)))
@@ -425,6 +499,37 @@ def bootstrap_mean_qq(spark: SparkSession, data_dir: str, exp_id: int = 1, group
     return diag.qq_table(means, "mean_ctr", by=())
 
 
+def bootstrap_mean_density(spark: SparkSession, data_dir: str, exp_id: int = 1, group: int = 2, replicates: int = 10000, seed: int = SEED, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the resampled means of user CTR."""
+    means = bootstrap_mean_ctr(spark, data_dir, exp_id, group, replicates, seed)
+    one_series = inputs.materialize(means.withColumn("exp_group", F.lit(int(group))))
+    return diag.density(one_series, "mean_ctr", points=points).select("point", "x", "density")
+
+
+def bootstrap_ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = 2, replicates: int = 2000, seed: int = SEED) -> DataFrame:
+    """Histogram of each group's bootstrapped pooled CTR, with the group's own bins."""
+    units, _, spec = units_of(spark, data_dir, exp_id)
+    boot = inputs.materialize(rs.poisson_bootstrap(units, replicates, seed))
+    groups = [boot.where(F.col("exp_group") == spec[g]) for g in ("control_group", "treatment_group")]
+    return diag.histogram(groups[0], "ctr").unionByName(diag.histogram(groups[1], "ctr"))
+
+
+def experiment_metric_histograms(spark: SparkSession, data_dir: str, exp_id: int = 2, buckets: int = 50, alpha: float = 5.0) -> DataFrame:
+    """Histograms of smoothed CTR, bucket CTR and linearized likes, with edges shared by both groups.
+
+    Bins without a value have no row.
+    """
+    units = inputs.materialize(units_of(spark, data_dir, exp_id)[0])
+    metrics = {
+        "smoothed_ctr": exp.smoothed_ctr(units, alpha).select("exp_group", F.col("smoothed_ctr").alias("value")),
+        "bucket_ctr": exp.bucket_ctr(units, buckets).select("exp_group", F.col("ctr").alias("value")),
+        "linearized_likes": exp.linearized_likes(units).select("exp_group", F.col("linearized_likes").alias("value")),
+    }
+    parts = [diag.histogram(v, "value").select(F.lit(m).alias("metric"), "*") for m, v in metrics.items()]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.where(F.col("count") > 0).withColumn("bin", F.col("bin").cast("long"))
+
+
 def experiment_units_profile(spark: SparkSession, data_dir: str, exp_id: int = 1) -> DataFrame:
     """Column profile of the experiment's unit table before testing."""
     units, _, _ = units_of(spark, data_dir, exp_id)

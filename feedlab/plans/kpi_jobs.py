@@ -84,11 +84,21 @@ def daily_kpi_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return kpis.daily_digest(weekly_kpi_report(spark, data_dir, as_of), as_of)
 
 
+def _daily_metrics(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Every feed and messenger KPI as one value per day and metric."""
+    feed_k = kpis.kpi_long(kpis.feed_kpis(feed), kpis.FEED_KPIS)
+    return feed_k.unionByName(kpis.kpi_long(kpis.messenger_kpis(msgs), kpis.MESSENGER_KPIS))
+
+
+def kpi_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's KPIs moved after the report of the next morning, once late rows had arrived."""
+    logs = [inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)]
+    return kpis.restatement(_daily_metrics(*map(kpis.reported_in_time, logs)), _daily_metrics(*logs))
+
+
 def kpi_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of every feed and messenger KPI against the previous calendar day."""
-    feed_k = kpis.kpi_long(kpis.feed_kpis(inputs.feed(spark, data_dir)), kpis.FEED_KPIS)
-    msg_k = kpis.kpi_long(kpis.messenger_kpis(inputs.messages(spark, data_dir)), kpis.MESSENGER_KPIS)
-    out = kpis.period_change(feed_k.unionByName(msg_k))
+    out = kpis.period_change(_daily_metrics(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)))
     return out.select("date", "metric", "value", "previous_value", "change", "direction")
 
 

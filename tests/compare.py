@@ -44,4 +44,9 @@ def assert_same(spark_df, sql: str, data_dir: str) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
     a, b = canonical(got), canonical(expected)
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert all(map(_close, x, y)), (x, y)
+
+
+def _close(x: tuple, y: tuple) -> bool:
+    """Equal, or numbers that rounding put on two sides of a half."""
+    return x == y or (x[0] == y[0] == "f" and math.isclose(x[1], y[1], rel_tol=0, abs_tol=1.5e-6))

@@ -6,11 +6,11 @@ import pytest
 
 from compare import assert_same
 from conftest import data_root
-from feedlab.plans import activity_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
+from feedlab.plans import activity_jobs, audience_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
 from feedlab.plans.sql import available, load_sql
 from feedlab.streaming import jobs as stream_jobs
 
-MODULES = (activity_jobs, kpi_jobs, experiment_jobs, monitoring_jobs, quality_jobs, stream_jobs)
+MODULES = (activity_jobs, audience_jobs, kpi_jobs, experiment_jobs, monitoring_jobs, quality_jobs, stream_jobs)
 
 
 def job(name):
