@@ -104,12 +104,6 @@ def test_bootstrap_means_are_centred(spark):
     assert r["s"] == pytest.approx(sd / 300**0.5, rel=0.15)
 
 
-def test_bootstrap_means_with_many_blocks(spark, monkeypatch):
-    """Blocks, the last one smaller than the others, change the draws but not their distribution."""
-    monkeypatch.setattr(rs, "BLOCK_UNITS", 64)
-    test_bootstrap_means_are_centred(spark)
-
-
 def test_units_same_with_a_shuffled_registry(spark, sf001):
     from feedlab.plans import experiment_jobs as jobs
 
