@@ -20,8 +20,8 @@ from feedlab.functions.draws import poisson_one, uniform_draw
 from feedlab.operators.ranking import exclusive_running_sums
 from feedlab.sources.tables import shared_root
 
-# Largest unit table whose values are broadcast to the draws.
-BROADCAST_UNITS = 5_000_000
+# Units whose values lie together while they are drawn from.
+BLOCK_UNITS = 4096
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -111,31 +111,31 @@ def bootstrap_means(
 ) -> DataFrame:
     """Means of full-size resamples with replacement: ``(replicate, mean_<value>)``.
 
-    Each replicate draws n of the n values uniformly with replacement.
-    Draws are generated by ``spark.range`` over all ``R x n`` slots, each
-    hashing to a unit index; the indexed values are broadcast when they fit
-    and joined by index otherwise, and means are partially aggregated per
-    replicate before the final shuffle.
+    Each replicate draws n of the n values uniformly with replacement, in two
+    stages.  All ``R x n`` slots first draw a block of units and are counted per
+    replicate and block before any shuffle.  Each of these counts then draws
+    that many values from its block, so no single draw is ever shuffled.
     """
     vals = values.where(F.col(value).isNotNull()).select(unit, F.col(value).cast("double").alias("_v"))
     indexed = dense_index(vals, [], unit)
-    n = indexed.count()
+    block = lambda index: F.floor(index / BLOCK_UNITS).cast("long").alias("_block")
+    blocks = indexed.groupBy(block(F.col("idx"))).agg(
+        F.sort_array(F.collect_list(F.struct("idx", "_v")))["_v"].alias("_values")
+    )
+    n = vals.count()
     if n == 0:
         return spark.createDataFrame([], f"replicate INT, mean_{value} DOUBLE")
     slots = spark.range(0, int(replicates) * n, numPartitions=max(spark.sparkContext.defaultParallelism, 1))
-    draws = slots.select(
-        (F.col("id") / F.lit(n)).cast("long").alias("_r"),
-        (F.col("id") % F.lit(n)).alias("_j"),
-    )
-    draws = draws.select(
-        (F.col("_r") + 1).cast("int").alias("replicate"),
-        F.floor(uniform_draw(seed, F.col("_r"), F.col("_j")) * F.lit(n)).cast("long").alias("idx"),
-    )
-    side = indexed.select("idx", "_v")
-    if n <= BROADCAST_UNITS:
-        side = F.broadcast(side)
-    joined = draws.join(side, "idx")
-    return joined.groupBy("replicate").agg(F.avg("_v").alias(f"mean_{value}"))
+    replicate, slot = F.floor(F.col("id") / n).cast("long"), F.col("id") % n
+    drawn = F.floor(uniform_draw(seed, replicate, slot) * n)
+    counts = slots.groupBy((replicate + 1).cast("int").alias("replicate"), block(drawn)).agg(F.count("*").alias("_draws"))
+
+    # Few replicates and blocks are small as bytes but stand for many draws: keep them spread over all cores.
+    counts = counts.repartition(2 * spark.sparkContext.defaultParallelism, "replicate", "_block")
+    draws = counts.join(blocks, "_block").withColumn("_j", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_draws"))))
+    at = F.floor(uniform_draw(seed, F.col("replicate"), F.col("_block"), F.col("_j")) * F.size("_values")).cast("int")
+    picked = draws.select("replicate", F.get("_values", at).alias("_v"))
+    return picked.groupBy("replicate").agg((F.sum("_v") / n).alias(f"mean_{value}"))
 
 
 def subsample(
@@ -149,71 +149,20 @@ def subsample(
 ) -> DataFrame:
     """Exactly ``size`` distinct units per group and replicate, without replacement.
 
-    Returns ``(replicate, group, unit, ...)``.  Small groups rank all their
-    units by a per-replicate hash and keep the ``size`` smallest, which is a
-    uniform subset.  Groups much larger than ``size`` instead draw a few more
-    than ``size`` hashed indexes per replicate and keep the first ``size``
-    distinct ones, which costs ``size x R`` rather than ``n x R``; the rare
-    (replicate, group) with too few distinct draws falls back to ranking, so
-    every subset is exact and uniform.
+    Returns ``(replicate, group, unit, ...)``.  Each replicate draws a few more
+    than ``size`` hashed indexes per group and keeps the first ``size`` distinct
+    ones, which costs ``size x R`` however large the group is.  A rare
+    (replicate, group) with too few distinct draws ranks all its units by a hash
+    instead, so every subset is exact and uniform.
     """
     if group_sizes is None:
         group_sizes = {r[group]: r["n"] for r in units.groupBy(group).agg(F.count("*").alias("n")).collect()}
-    small = [g for g, n in group_sizes.items() if n < 4 * size]
-    large = [g for g, n in group_sizes.items() if n >= 4 * size]
-    parts = []
-    if small:
-        parts.append(_ranked_subsample(units.where(F.col(group).isin(small)), size, replicates, seed, group, unit))
-    if large:
-        parts.append(
-            _drawn_subsample(units.where(F.col(group).isin(large)), size, replicates, seed, group, unit, group_sizes)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _ranked_subsample(units, size, replicates, seed, group, unit, only=None):
-    """Keep the ``size`` units with the smallest hash per (replicate, group).
-
-    This path serves groups of fewer than ``4 x size`` units.  Their units are
-    copied once per chunk of replicates and hash-partitioned by chunk; the
-    replicates of a chunk are then generated inside its task, so the ranking
-    window (partitioned by chunk first) needs no shuffle of the ``n x R``
-    generated rows.  ``only`` restricts the work to the listed
-    (replicate, group) pairs.
-    """
-    key = uniform_draw(seed, F.col("replicate"), F.col(group), F.col(unit))
-    if only is None:
-        chunks = max(1, min(int(replicates), units.sparkSession.sparkContext.defaultParallelism * 4))
-        per = -(-int(replicates) // chunks)
-        copies = units.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-        copies = copies.repartition(chunks, "_chunk")
-        first = F.col("_chunk") * per + 1
-        last = F.least((F.col("_chunk") + 1) * per, F.lit(int(replicates)))
-        reps = copies.where(first <= F.lit(int(replicates))).withColumn(
-            "replicate", F.explode(F.sequence(first, last))
-        )
-        w = Window.partitionBy("_chunk", "replicate", group).orderBy(key, F.col(unit))
-    else:
-        reps = units.join(F.broadcast(only), group)
-        w = Window.partitionBy("replicate", group).orderBy(key, F.col(unit))
-    ranked = reps.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") <= size).select("replicate", *units.columns)
-
-
-def _drawn_subsample(units, size, replicates, seed, group, unit, group_sizes):
     spark = units.sparkSession
     indexed = dense_index(units, [group], unit)
-    sizes = spark.createDataFrame([(int(g), int(n)) for g, n in group_sizes.items()], f"{group} INT, _n LONG")
-    margin = int(size + 6 * math.sqrt(size) + 10)
-    draws_per = {}
-    for g, n in group_sizes.items():
-        if n >= 4 * size:
-            draws_per[g] = int(math.ceil(-n * math.log1p(-min(margin / n, 0.999999)))) + 1
-    k = max(draws_per.values())
-    grid = sizes.where(F.col(group).isin(list(draws_per))).withColumn(
+    # Draws that are expected to give a margin above ``size`` distinct indexes.
+    margin = size + 6 * math.sqrt(size) + 10
+    draws = [(int(g), int(n), math.ceil(-n * math.log1p(-min(margin / n, 0.999999))) + 1) for g, n in group_sizes.items() if n]
+    grid = spark.createDataFrame(draws, f"{group} INT, _n LONG, _draws INT").withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
     )
     # Partitioning the (replicate, group) grid before the draws expand keeps
@@ -221,7 +170,7 @@ def _drawn_subsample(units, size, replicates, seed, group, unit, group_sizes):
     # need no shuffle of the draws.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     grid = grid.repartition(parts, "replicate", group)
-    draws = grid.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    draws = grid.withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_draws"))))
     draws = draws.withColumn(
         "idx", F.floor(uniform_draw(seed, F.col("replicate"), F.col(group), F.col("_j")) * F.col("_n")).cast("long")
     )
@@ -236,5 +185,6 @@ def _drawn_subsample(units, size, replicates, seed, group, unit, group_sizes):
     kept = ranked.where(F.col("_rank") <= size).checkpoint(eager=True)
     complete = kept.where(F.col("_got") >= size).join(indexed, [group, "idx"]).select("replicate", *units.columns)
     short = kept.where(F.col("_got") < size).select("replicate", group).distinct()
-    redo = _ranked_subsample(units, size, replicates, seed, group, unit, only=short)
-    return complete.unionByName(redo)
+    rank = F.row_number().over(per_pair.orderBy(uniform_draw(seed, F.col("replicate"), F.col(group), F.col(unit)), unit))
+    redone = units.join(F.broadcast(short), group).withColumn("_rank", rank).where(F.col("_rank") <= size)
+    return complete.unionByName(redone.select("replicate", *units.columns))
