@@ -1,11 +1,12 @@
 """Continuously maintained 15-minute metrics and their alerts.
 
-Each micro-batch is reduced to contributions per (bucket, role, id): feed
-users with their views and likes, senders with their message counts, and
-recipients.  Contributions are stored per event day and batch id, which
-makes a replayed batch overwrite itself.  The buckets of every day the
-batch touched are then recomputed from all contributions of those days, so
-late rows revise buckets already written and distinct counts stay exact.
+A micro-batch costs what its own rows cost, however large the buckets they
+belong to have grown.  Spark's state store remembers who was seen in which
+bucket, so only people new to a bucket pass on and distinct counts stay exact.
+Their number and the counts of the batch's rows form one row of increments per
+bucket.  Increments are stored per event day and batch id, which makes a
+replayed batch overwrite itself.  The buckets of the days the batch touched are
+then summed up from these few rows, so late rows revise buckets already written.
 Scoring reads the bucket table, which holds one row per 15 minutes however
 large the logs grow, and rewrites the scored rows from the earliest touched
 day on: with a causal band no earlier verdict can change.
@@ -30,21 +31,10 @@ from feedlab.functions.columns import count_equal, date_lit
 from feedlab.operators import monitoring as mon
 from feedlab.sources.tables import write_partitions
 
-CONTRIBUTION_SCHEMA = StructType(
-    [
-        StructField("ts", TimestampNTZType()),
-        StructField("role", StringType()),
-        StructField("id", LongType()),
-        StructField("views", LongType()),
-        StructField("likes", LongType()),
-        StructField("messages", LongType()),
-        StructField("messages_organic", LongType()),
-        StructField("messages_ads", LongType()),
-        StructField("messages_ios", LongType()),
-        StructField("messages_android", LongType()),
-        StructField("date", DateType()),
-        StructField("batch_id", LongType()),
-    ]
+INCREMENT_SCHEMA = StructType(
+    [StructField("ts", TimestampNTZType()), StructField("feed_rows", LongType())]
+    + [StructField(m, LongType()) for m in mon.METRICS]
+    + [StructField("date", DateType()), StructField("batch_id", LongType())]
 )
 
 BUCKET_SCHEMA = StructType(
@@ -66,55 +56,52 @@ SCORED_SCHEMA = StructType(
     ]
 )
 
-_COUNTS = ("views", "likes", "messages", "messages_organic", "messages_ads", "messages_ios", "messages_android")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
+def bucket_changes(actions: DataFrame) -> DataFrame:
+    """All action rows with their bucket, and a row for each person's first appearance in a bucket.
 
-def contributions(actions: DataFrame) -> DataFrame:
-    """Per (ts, role, id): the partial counts a batch adds to its buckets."""
+    ``role`` tells the two apart: it is NULL for actions, and ``feed``,
+    ``sender`` or ``receiver`` for people.
+    """
     rows = mon.with_bucket(actions)
-    zero = F.lit(0).cast("long")
-    feed = rows.where(F.col("log") == "feed").groupBy("ts", F.col("user_id").alias("id")).agg(
-        count_equal("action", "view").alias("views"), count_equal("action", "like").alias("likes")
+    person = lambda role, id_col: F.struct(F.lit(role).alias("role"), F.col(id_col).alias("id"))
+    people = F.when(F.col("log") == "feed", F.array(person("feed", "user_id"))).otherwise(
+        F.array(person("sender", "user_id"), person("receiver", "receiver_id"))
     )
-    feed = feed.select("ts", F.lit("feed").alias("role"), "id", "views", "likes", *[zero.alias(c) for c in _COUNTS[2:]])
-    msgs = rows.where(F.col("log") == "messages")
-    senders = msgs.groupBy("ts", F.col("user_id").alias("id")).agg(
-        F.count("*").alias("messages"),
-        count_equal("source", "organic").alias("messages_organic"),
-        count_equal("source", "ads").alias("messages_ads"),
-        count_equal("os", "iOS").alias("messages_ios"),
-        count_equal("os", "Android").alias("messages_android"),
-    )
-    senders = senders.select("ts", F.lit("sender").alias("role"), "id", zero.alias("views"), zero.alias("likes"), *_COUNTS[2:])
-    receivers = msgs.where(F.col("receiver_id").isNotNull()).select("ts", F.col("receiver_id").alias("id")).distinct()
-    receivers = receivers.select("ts", F.lit("receiver").alias("role"), "id", *[zero.alias(c) for c in _COUNTS])
-    out = feed.unionByName(senders).unionByName(receivers)
-    return out.select("ts", "role", "id", *[F.col(c).cast("long") for c in _COUNTS]).withColumn("date", F.to_date("ts"))
-
-
-def buckets_from_contributions(parts: DataFrame) -> DataFrame:
+    first = rows.select("ts", F.inline(people)).where(F.col("id").isNotNull()).dropDuplicates(["ts", "role", "id"])
+    return rows.select("ts", "log", "action", "source", "os").unionByName(first.drop("id"), allowMissingColumns=True)
+
+
+def increments(changes: DataFrame) -> DataFrame:
+    """What a batch of :func:`bucket_changes` adds to each metric of its buckets."""
+    role, message = F.col("role"), F.col("log") == "messages"
+    return changes.groupBy("ts").agg(
+        F.count_if(F.col("log") == "feed").alias("feed_rows"),
+        F.count_if(role == "feed").alias("users_feed"),
+        count_equal("action", "view").alias("views"),
+        count_equal("action", "like").alias("likes"),
+        F.count_if(role == "sender").alias("users_messages"),
+        F.count_if(message).alias("messages"),
+        F.count_if(role == "receiver").alias("recipients"),
+        F.count_if(message & (F.col("source") == "organic")).alias("messages_organic"),
+        F.count_if(message & (F.col("source") == "ads")).alias("messages_ads"),
+        F.count_if(message & (F.col("os") == "iOS")).alias("messages_ios"),
+        F.count_if(message & (F.col("os") == "Android")).alias("messages_android"),
+    ).withColumn("date", F.to_date("ts"))
+
+
+def buckets_from_increments(parts: DataFrame) -> DataFrame:
     """The ten metrics of every bucket holding both a feed and a message row."""
-    role = F.col("role")
-    agg = parts.groupBy("ts").agg(
-        F.count_distinct(F.when(role == "feed", F.col("id"))).alias("users_feed"),
-        F.sum("views").alias("views"),
-        F.sum("likes").alias("likes"),
-        F.count_distinct(F.when(role == "sender", F.col("id"))).alias("users_messages"),
-        F.sum("messages").alias("messages"),
-        F.count_distinct(F.when(role == "receiver", F.col("id"))).alias("recipients"),
-        F.sum("messages_organic").alias("messages_organic"),
-        F.sum("messages_ads").alias("messages_ads"),
-        F.sum("messages_ios").alias("messages_ios"),
-        F.sum("messages_android").alias("messages_android"),
-        F.max((role == "feed").cast("int")).alias("_feed"),
-        F.max((role == "sender").cast("int")).alias("_msg"),
-    )
-    both = agg.where((F.col("_feed") == 1) & (F.col("_msg") == 1))
-    return both.select("ts", *[F.col(m).cast("long") for m in mon.METRICS]).withColumn("date", F.to_date("ts"))
+    total = parts.groupBy("ts").agg(*[F.sum(c).alias(c) for c in ("feed_rows", *mon.METRICS)])
+    both = total.where((F.col("feed_rows") > 0) & (F.col("messages") > 0))
+    return both.select("ts", *mon.METRICS).withColumn("date", F.to_date("ts"))
 
 
 class BucketSink:
-    """``foreachBatch`` sink that keeps the bucket table (and its alerts) current."""
+    """``foreachBatch`` sink for :func:`bucket_changes` that keeps the bucket table (and its alerts) current."""
 
     def __init__(self, target: str, score: bool = False, a: float = 4.0, n: int = 5):
         self.target = target
@@ -123,8 +110,8 @@ class BucketSink:
         self.n = n
 
     @property
-    def state_path(self) -> str:
-        return f"{self.target}/contributions"
+    def increment_path(self) -> str:
+        return f"{self.target}/increments"
 
     @property
     def bucket_path(self) -> str:
@@ -136,35 +123,47 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # A micro-batch is bounded by the trigger; keep it for the three
-        # contribution branches instead of reading the source three times.
-        batch = batch.persist()
+        parts = increments(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).coalesce(1).persist()
         try:
-            days = [r["d"] for r in batch.select(F.to_date("time").alias("d")).distinct().collect() if r["d"] is not None]
+            days = [r["date"] for r in parts.select("date").distinct().collect()]
             if not days:
                 return
-            parts = contributions(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            write_partitions(parts, self.state_path, ("date", "batch_id"), cluster_by=("ts",))
+            write_partitions(parts, self.increment_path, ("date", "batch_id"))
         finally:
-            batch.unpersist()
-        stored = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.state_path)
-        touched = stored.where(F.col("date").isin([date_lit(d) for d in days]))
-        write_partitions(buckets_from_contributions(touched), self.bucket_path, ("date",), cluster_by=("ts",))
+            parts.unpersist()
+        # Only the folders of these days are listed, not those of all batches ever.
+        reader = spark.read.schema(INCREMENT_SCHEMA).option("basePath", self.increment_path)
+        touched = reader.parquet(*[f"{self.increment_path}/date={d}" for d in days])
+        write_partitions(buckets_from_increments(touched).coalesce(1), self.bucket_path, ("date",))
         if self.score:
             self._rescore(spark, min(days))
 
     def _rescore(self, spark: SparkSession, since) -> None:
         buckets = spark.read.schema(BUCKET_SCHEMA).parquet(self.bucket_path)
-        scored = mon.score_series(mon.metric_series(buckets), self.a, self.n)
+        # A band looks back at the quartiles of two earlier rows, and these at n rows each.
+        earlier = buckets.where(F.col("date") < date_lit(since)).orderBy(F.desc("ts")).limit(self.n + 2)
+        needed = earlier.unionByName(buckets.where(F.col("date") >= date_lit(since)))
+        scored = mon.score_series(mon.metric_series(needed), self.a, self.n)
         recent = scored.withColumn("date", F.to_date("ts")).where(F.col("date") >= date_lit(since))
-        write_partitions(recent.select(*SCORED_SCHEMA.fieldNames()), self.scored_path, ("date",), cluster_by=("ts",))
+        # A day has at most 96 rows a metric: one file each.
+        write_partitions(recent.select(*SCORED_SCHEMA.fieldNames()).repartition("date"), self.scored_path, ("date",))
 
 
 def start_buckets(actions: DataFrame, sink: BucketSink, available_now: bool = True, trigger_seconds: int = 60):
-    """Start the bucket-maintaining query with its checkpoint under the target."""
-    writer = actions.writeStream.foreachBatch(sink).option("checkpointLocation", f"{sink.target}/_checkpoint")
+    """Start the bucket-maintaining query with its checkpoint under the target.
+
+    The people seen are kept in RocksDB, on the executors' disks and in the
+    checkpoint, as they are too many for memory.
+    """
+    conf = actions.sparkSession.conf
+    writer = bucket_changes(actions).writeStream.foreachBatch(sink).option("checkpointLocation", f"{sink.target}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def read_buckets(spark: SparkSession, sink: BucketSink) -> DataFrame:

@@ -44,13 +44,14 @@ def test_stream_buckets_and_alerts_equal_batch(spark, sf001, tmp_path):
     # A restart from the checkpoint after more (partly late) rows landed.
     land_chunk(spark, sf001, landing, 2)
     run(spark, landing, sink)
-    stored = spark.read.schema(bk.CONTRIBUTION_SCHEMA).parquet(sink.state_path)
-    last = stored.agg(F.max("batch_id")).first()[0]
+    commits = tmp_path / "out" / "_checkpoint" / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
     assert last >= 2
-    # Replaying the last batch, as a retried batch would, changes nothing.
-    replay = spark.read.parquet(str(landing / "feed" / "chunk2"))
-    replay_m = spark.read.parquet(str(landing / "messages" / "chunk2"))
-    sink(unified_actions(replay, replay_m), last)
+    # Without the note that the last batch was done, as after a crash, a restart runs it again.
+    for f in (commits / str(last), commits / f".{last}.crc"):
+        f.unlink(missing_ok=True)
+    run(spark, landing, sink)
+    assert (commits / str(last)).exists()
 
     got = bk.read_buckets(spark, sink)
     batch = monitoring_jobs.bucket_series(spark, sf001).drop("date", "hm")
