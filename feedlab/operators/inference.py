@@ -74,6 +74,7 @@ def mann_whitney(
     a: str = "control",
     b: str = "treatment",
     alpha: float = 0.05,
+    count: str | None = None,
 ) -> DataFrame:
     """Two-sided Mann-Whitney U test with tie and continuity corrections.
 
@@ -82,16 +83,18 @@ def mann_whitney(
     samples: ``sigma^2 = n_a n_b / 12 (N + 1 - sum(c^3 - c) / (N (N - 1)))``
     over tie classes c, ``z = (|U - n_a n_b / 2| - 0.5) / sigma`` and
     ``p = min(1, 2 P(Z > z))``.  z and p are NULL when sigma is 0 or a group
-    is empty.  Values are compared exactly.
+    is empty.  Values are compared exactly.  ``count`` names a column that
+    says how many units a row stands for; without it, each row is one.
 
     Values are collapsed to per-value counts and the counts of smaller
     values come from a range-split running sum, so no task holds a group.
     """
     by = list(by)
     rows = df.where(F.col(value).isNotNull() & F.col(role).isin(a, b))
+    units = F.lit(1) if count is None else F.col(count)
     counts = rows.groupBy(*by, value).agg(
-        F.count_if(F.col(role) == a).cast("double").alias("_ca"),
-        F.count_if(F.col(role) == b).cast("double").alias("_cb"),
+        F.sum(F.when(F.col(role) == a, units).otherwise(0)).cast("double").alias("_ca"),
+        F.sum(F.when(F.col(role) == b, units).otherwise(0)).cast("double").alias("_cb"),
     )
     cum = exclusive_running_sums(counts, by, value, ["_ca"])
     c = F.col("_ca") + F.col("_cb")

@@ -367,8 +367,8 @@ def sample_ratio_check(
 def all_pairs_group_tests(spark: SparkSession, data_dir: str, exp_id: int = 2, alpha: float = 0.05) -> DataFrame:
     """User-CTR t-test and rank test for every pair of groups in the window, in one job.
 
-    Each unit is copied once into each pair its group belongs to, so all
-    pairs are tested by one grouped aggregation.
+    Units are summed up once: by group for the t-test, and by group and CTR for
+    the rank test.  Only these sums are copied into the pairs.
     """
     window = _registry(spark, data_dir, exp_id).select("start_date", "end_date").first()
     if window is None:
@@ -384,14 +384,20 @@ def all_pairs_group_tests(spark: SparkSession, data_dir: str, exp_id: int = 2, a
     pairs = spark.createDataFrame(
         [(a, b) for i, a in enumerate(present) for b in present[i + 1 :]], "group_a INT, group_b INT"
     )
-    as_a = units.join(F.broadcast(pairs), units.exp_group == pairs.group_a).withColumn("role", F.lit("control"))
-    as_b = units.join(F.broadcast(pairs), units.exp_group == pairs.group_b).withColumn("role", F.lit("treatment"))
-    paired = as_a.unionByName(as_b)
     keys = ["group_a", "group_b"]
-    t = inf.welch_ttest(paired, "ctr", by=keys, alpha=alpha).select(
+    moments = pairs
+    for side in ("a", "b"):
+        of_group = units.groupBy(F.col("exp_group").alias(f"group_{side}")).agg(
+            F.count("ctr").alias(f"n_{side}"), F.avg("ctr").alias(f"mean_{side}"), F.var_samp("ctr").alias(f"_var_{side}")
+        )
+        moments = moments.join(of_group, f"group_{side}")
+    t = inf.welch_from_moments(moments, alpha).select(
         *keys, F.lit("ttest_ctr").alias("method"), "n_a", "n_b", F.col("t").alias("statistic"), "p_value", "reject"
     )
-    u = inf.mann_whitney(paired, "ctr", by=keys, alpha=alpha).select(
+    values = _usable(units).groupBy("exp_group", "ctr").agg(F.count("*").alias("units"))
+    as_a = values.join(F.broadcast(pairs), values.exp_group == pairs.group_a).withColumn("role", F.lit("control"))
+    as_b = values.join(F.broadcast(pairs), values.exp_group == pairs.group_b).withColumn("role", F.lit("treatment"))
+    u = inf.mann_whitney(as_a.unionByName(as_b), "ctr", by=keys, alpha=alpha, count="units").select(
         *keys, F.lit("mannwhitney_ctr").alias("method"), "n_a", "n_b", F.col("u").alias("statistic"), "p_value", "reject"
     )
     methods = F.explode(F.array(F.lit("ttest_ctr"), F.lit("mannwhitney_ctr"))).alias("method")
