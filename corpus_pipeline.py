@@ -14,7 +14,7 @@ from feedlab.llm.boilerplate import remove_boilerplate
 from feedlab.llm.mixture import count_words, mix_sources
 from feedlab.llm.near_duplicates import near_duplicates
 from feedlab.llm.packing import pack_documents
-from feedlab.llm.queries import MIXTURE, documents, learned_toxicity, source_domain
+from feedlab.llm.queries import BUDGET_SHARE, MAX_EPOCHS, MIXTURE, documents, learned_toxicity, source_domain
 from feedlab.llm.toxicity import toxicity_score
 from feedlab.sources.tables import work_dir
 
@@ -39,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents at the target weights of the domains, none of them twice."""
+    """Documents at the target weights, once for each epoch that reaches them."""
     levels = [source_domain(), "lang", "source"]
-    return mix_sources(docs, levels, MIXTURE, budget_share=0.6, max_epochs=1).select(docs.columns)
+    return mix_sources(docs, levels, MIXTURE, BUDGET_SHARE, MAX_EPOCHS).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences."""
+    """Places of all documents in training sequences; repetitions of one never share a sequence."""
     return pack_documents(docs, count_words(F.col("text")), F.xxhash64("text"))
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from feedlab.plans.inputs import materialize
 
+ANY = "*"
+"""Stands for every name of a level in a path of weights."""
 SLICES = 1024
 """Parts of a leaf's order that are summed on their own."""
 
@@ -35,8 +37,9 @@ def split_budget(
     """Share of each leaf of a tree, given what each leaf can supply.
 
     Leaves are paths from the root.  ``weights`` holds the weight of a path or
-    of any part of one from the root down; a node without a weight weighs what
-    it can supply, as a part of its parent's supply.
+    of any part of one from the root down; a path of ``ANY`` alone
+    holds for all nodes of its depth without a weight of their own.  Any other
+    node weighs what it can supply, as a part of its parent's supply.
     """
     leaves = sorted(supply)
     if not leaves:
@@ -51,7 +54,9 @@ def split_budget(
             children.setdefault(leaf[: len(path) + 1], []).append(leaf)
         room = {child: sum(supply[leaf] for leaf in own) for child, own in children.items()}
         total = sum(room.values())
-        weight = {child: weights.get(child, room[child] / total if total else 0.0) for child in children}
+        usual = weights.get((ANY,) * (len(path) + 1))
+        natural = {child: room[child] / total if total else 0.0 for child in children}
+        weight = {child: weights.get(child, natural[child] if usual is None else usual) for child in children}
         given, open_children, left = dict.fromkeys(children, 0.0), set(children), min(amount, total)
         while open_children:
             scale = sum(weight[child] for child in open_children)

@@ -13,7 +13,7 @@ from feedlab.llm.boilerplate import remove_boilerplate
 from feedlab.llm.embeddings import near_duplicate_vectors
 from feedlab.llm.language import identify_language, train_language_model
 from feedlab.llm.licenses import scan_licenses
-from feedlab.llm.mixture import count_words, mix_sources
+from feedlab.llm.mixture import ANY, count_words, mix_sources
 from feedlab.llm.near_duplicates import near_duplicates
 from feedlab.llm.packing import pack_documents
 from feedlab.llm.quality import judge_quality
@@ -25,8 +25,13 @@ MIXTURE = {
     ("domain1",): 0.3,
     ("domain2",): 0.2,
     ("domain3",): 0.1,
+    (ANY, ANY): 1.0,
+    (ANY, ANY, ANY): 1.0,
 }
-"""Target weights of the domains; languages and sources below them keep their natural weights."""
+"""Target weights: of the domains by name, equal ones for the languages of a domain and for the sources of a language."""
+BUDGET_SHARE = 1.0
+"""Tokens to choose, as a part of the corpus.  Small sources are read again for it, and large ones in part."""
+MAX_EPOCHS = 3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +62,9 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents chosen for half the corpus' tokens at the weights of MIXTURE, with up to three epochs."""
+    """Documents chosen for as many tokens as the corpus has, at the weights of MIXTURE, with up to three epochs."""
     docs = documents(spark, data_dir).withColumn("domain", source_domain())
-    chosen = mix_sources(docs, ["domain", "lang", "source"], MIXTURE, budget_share=0.5, max_epochs=3)
+    chosen = mix_sources(docs, ["domain", "lang", "source"], MIXTURE, BUDGET_SHARE, MAX_EPOCHS)
     return chosen.select("doc_id", "domain", "lang", "source", "epoch", count_words(F.col("text")).alias("n_tokens"))
 
 

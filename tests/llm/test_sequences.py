@@ -14,6 +14,7 @@ from feedlab.llm.chat import CONTROLS, escape, format_conversations, locate_turn
 from feedlab.llm.embeddings import near_duplicate_vectors
 from feedlab.llm.mixture import count_words, mix_sources, split_budget
 from feedlab.llm.packing import best_fit, pack_documents
+from feedlab.llm.queries import source_mixture
 
 
 def test_shortages_go_to_siblings_before_other_branches():
@@ -38,6 +39,19 @@ def test_mixture_meets_its_weights(spark):
     assert mix_sources(docs.limit(0), ["source"], {}).isEmpty()
 
 
+def test_sources_of_a_domain_weigh_the_same_and_short_ones_are_repeated(spark, tmp_path):
+    sizes = {"src0": 300, "src4": 100, "src8": 10, "src1": 200, "src2": 200, "src3": 200}
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    rows = [(i, "w " * 10, "en", name) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mixture(spark, str(tmp_path)).groupBy("source").agg(F.sum("n_tokens").alias("n"), F.max("epoch").alias("epoch"))
+    found = {r.source: (r.n, r.epoch) for r in got.collect()}
+    # src8 gives all it has three times; the rest of its share goes to the other two of its domain.
+    assert {source: epoch for source, (_, epoch) in found.items()} == {"src0": 0, "src4": 1, "src8": 2, "src1": 1, "src2": 1, "src3": 0}
+    expected = {"src0": 1870, "src4": 1870, "src8": 300, "src1": 3030, "src2": 2020, "src3": 1010}
+    assert all(0 <= found[source][0] - n <= 10 for source, n in expected.items())
+
+
 def plain_best_fit(items, capacity, max_per_source):
     bins = []
     chosen = []
