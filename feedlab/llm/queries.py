@@ -18,6 +18,7 @@ from feedlab.llm.near_duplicates import near_duplicates
 from feedlab.llm.packing import pack_documents
 from feedlab.llm.quality import judge_quality
 from feedlab.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
+from feedlab.plans.inputs import materialize
 from feedlab.sources.readers import table_path
 
 MIXTURE = {
@@ -74,9 +75,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces with their place in sequences of 4096 tokens, equal texts kept apart."""
-    text = F.col("text")
-    return pack_documents(documents(spark, data_dir), count_words(text), F.xxhash64(text))
+    """Every document's pieces with their place in sequences of 4096 tokens, near duplicates kept apart."""
+    # Rows can share an id, so a row is known by its id and text.
+    docs = documents(spark, data_dir).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    clusters = near_duplicates(docs, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    sizes = docs.select("doc_id", "source", "row_key", count_words(F.col("text")).alias("n_tokens"))
+    return pack_documents(materialize(sizes.join(clusters, "row_key", "left")), F.col("n_tokens"), F.col("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedlab.llm.chat import CONTROLS, escape, format_conversations, locate_turn
 from feedlab.llm.embeddings import near_duplicate_vectors
 from feedlab.llm.mixture import count_words, mix_sources, split_budget
 from feedlab.llm.packing import best_fit, pack_documents
-from feedlab.llm.queries import source_mixture
+from feedlab.llm.queries import sequence_packing, source_mixture
 
 
 def test_shortages_go_to_siblings_before_other_branches():
@@ -92,6 +92,18 @@ def test_packing_keeps_every_token_once(spark):
     assert sorted((r.piece, r.first_token, r.n_tokens) for r in got if r.doc_id == 4) == [(0, 0, 100), (1, 100, 100), (2, 200, 50)]
 
 
+def test_edited_copies_never_share_a_sequence(spark, tmp_path):
+    # Made-up documents: one text and its copies with one word changed, two of them under one id, and unrelated ones.
+    copies = [" ".join(f"edit{i}" if at == i * 10 else f"word{at}" for at in range(200)) for i in range(6)]
+    others = [" ".join(f"other{i}x{at}" for at in range(200)) for i in range(6)]
+    rows = [(min(i, 4), text, f"s{i}") for i, text in enumerate(copies)] + [(10 + i, text, f"s{i}") for i, text in enumerate(others)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sequence_packing(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    assert len({r.bin_id for r in got if r.doc_id < 10}) == len(copies)
+    assert len({r.bin_id for r in got}) == len(copies)
+
+
 @given(st.lists(st.sampled_from([*CONTROLS, "\\", "<", "[", "x", "/s>"]), max_size=12).map("".join))
 def test_escaping_is_reversible_and_leaves_no_control_string(text):
     assert unescape(escape(text)) == text
