@@ -5,7 +5,8 @@ make balanced binary codes.  The codes are cut into short substrings, one for
 each table, and vectors that share a substring in some table are compared with
 their original components.  There are enough tables for two vectors just at
 the threshold to meet in one with a chance of 99%; closer ones meet more
-surely.
+surely.  Codes are made from centred vectors, between which angles are wider
+when all vectors lean one way, so the chance is taken from the sample.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from feedlab.llm.components import connected_components
 from feedlab.plans.inputs import materialize
 
 MISS_CHANCE = 0.01
+MAX_TABLES = 128
+"""With more tables than this, substrings are shortened instead: buckets grow, and as many links are found."""
 BLOCK_VECTORS = 1024
 """Vectors of one bucket that are compared with as many others in one task."""
 
@@ -74,7 +77,8 @@ def near_duplicate_vectors(
     places = spots.join(full.where("n > 1").drop("n"), ["tab", "part"]).withColumn("own", own).withColumn("other", other)
     places = places.select("vec_id", "tab", "part", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     # Many small buckets share a task call; a call gets some thousand vectors at any corpus size.
-    n_calls = max(1, length["count"] * codes.tables // (4 * BLOCK_VECTORS))
+    usual_blocks = 1 + (length["count"] >> codes.bits) // BLOCK_VECTORS
+    n_calls = max(1, length["count"] * codes.tables * usual_blocks // (4 * BLOCK_VECTORS))
     found = materialize(
         places.join(coded, "vec_id")
         .groupBy(F.pmod(F.xxhash64("tab", "part", "a", "b"), F.lit(n_calls)))
@@ -95,17 +99,19 @@ def learn_codes(sample: np.ndarray, n_vectors: int, min_cosine: float, rounds: i
     """Fit as many rotations as the tables need bits.
 
     A substring has about as many bits as it takes to number all vectors, so
-    that buckets stay small as the data grow.
+    that buckets stay small as the data grow, or fewer if that would take more
+    than ``MAX_TABLES`` tables.  Equal vectors of the sample count once.
     """
-    bits = int(np.clip(round(math.log2(max(n_vectors, 2))), 8, 30))
-    meet = (1 - math.acos(min_cosine) / math.pi) ** bits
-    tables = math.ceil(math.log(MISS_CHANCE) / math.log(1 - meet))
-    unit = _unit(sample)
-    centre = unit.mean(axis=0)
+    unit = np.unique(_unit(sample), axis=0)
+    centre = unit.mean(axis=0) if len(unit) else np.zeros(sample.shape[1])
     unit = unit - centre
+    bits = int(np.clip(round(math.log2(max(n_vectors, 2))), 8, 30))
+    agree = _agreement(np.linalg.norm(unit, axis=1), min_cosine)
+    while not (tables := _tables_needed(agree**bits)):
+        bits -= 1
     random = np.random.default_rng(seed)
     directions = []
-    for _ in range(math.ceil(bits * tables / unit.shape[1])):
+    for _ in range(max(1, math.ceil(bits * tables / unit.shape[1]))):
         rotation = np.linalg.qr(random.normal(size=(unit.shape[1],) * 2))[0]
         for _ in range(rounds):  # the codes nearest to the rotated vectors, then the rotation nearest to the codes
             left, _, right = np.linalg.svd(np.where(unit @ rotation >= 0, 1.0, -1.0).T @ unit)
@@ -114,6 +120,23 @@ def learn_codes(sample: np.ndarray, n_vectors: int, min_cosine: float, rounds: i
     return Codes(centre, np.concatenate(directions, axis=1)[:, : bits * tables], bits, tables)
 
 
+def _agreement(lengths: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Chance that a bit is equal for two vectors at the threshold, by their length after centring.
+
+    Centring leaves their distance as it was, so shorter ones have a wider angle.
+    """
+    half = math.sqrt((1 - min_cosine) / 2)
+    return 1 - 2 * np.arcsin(half / np.maximum(lengths, half)) / math.pi
+
+
+def _tables_needed(meet: np.ndarray) -> int | None:
+    """Tables with which a mean of ``MISS_CHANCE`` is missed, given the chances to meet in one; None if too many."""
+    for tables in range(1, MAX_TABLES + 1):
+        if not len(meet) or ((1 - meet) ** tables).mean() <= MISS_CHANCE:
+            return tables
+    return None
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1, scaled in two steps as squares of huge or tiny numbers leave the range of doubles."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlab.llm.chat import CONTROLS, escape, format_conversations, locate_turns, marked_turns, read_back, unescape
-from feedlab.llm.embeddings import near_duplicate_vectors
+from feedlab.llm.embeddings import _encode, learn_codes, near_duplicate_vectors
 from feedlab.llm.mixture import count_words, mix_sources, split_budget
 from feedlab.llm.packing import best_fit, pack_documents
 from feedlab.llm.queries import sequence_packing, source_mixture
@@ -146,6 +147,25 @@ def test_embeddings_match_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+@pytest.mark.parametrize("lean", [0.0, 1.5, 2.0])
+def test_links_are_found_when_all_vectors_lean_one_way(lean):
+    random = np.random.default_rng(7)
+    common = np.full(64, lean / 8)
+    base = common + random.normal(scale=1 / 8, size=(4000, 64))
+    near = base + random.normal(scale=0.0402 * np.linalg.norm(base, axis=1)[:, None], size=base.shape)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    linked = (unit(base) * unit(near)).sum(axis=1) >= 0.95
+    for n_vectors in (12_000, 10_000_000):
+        codes = learn_codes(base, n_vectors, 0.95)
+        parts = []
+        for vectors in (base, near):
+            lists = pa.array(vectors.tolist(), pa.list_(pa.float64()))
+            batch = pa.RecordBatch.from_arrays([pa.array(range(len(vectors))), lists], ["vec_id", "vector"])
+            parts.append(next(_encode(iter([batch]), codes)).column("code").flatten().to_numpy().reshape(len(vectors), -1))
+        met = (parts[0] == parts[1]).any(axis=1)
+        assert linked.sum() > 1000 and met[linked].mean() >= 0.99
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_usable_embedding(spark, rows):
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
