@@ -70,7 +70,7 @@ def prefix_trie(conversations: DataFrame, id_col: str = "conv_id", turns_col: st
 
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
     shares = parts.where("size is not null").groupBy("key", "depth", "size").agg(F.min("conv_id").alias("conv_id"), *sums)
-    # There are no more of these rows than the skeleton has turns.
+    # There are no more of these rows than the skeleton has turns, and every task has that already.
     whole = _roll_up(skeleton, [share.asDict() for share in shares.collect()])
     top = paths.sparkSession.createDataFrame(whole, f"key long, {_NODE}")
     ends = parts.where("ids is not null").select("key", "conv_id", "ids").repartition("key").sortWithinPartitions("key", "conv_id")
@@ -79,7 +79,7 @@ def prefix_trie(conversations: DataFrame, id_col: str = "conv_id", turns_col: st
 
     names = [*(field.split()[0] for field in _NODE.split(", ")), "ends_sha256"]
     above = top.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("above"))
-    nodes = parts.where("key is null").join(above, "parent_key", "left")
+    nodes = parts.where("key is null").join(F.broadcast(above), "parent_key", "left")
     nodes = nodes.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "above"))
     return nodes.select(names).unionByName(top.select(names))
 

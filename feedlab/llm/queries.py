@@ -17,6 +17,7 @@ from feedlab.llm.mixture import ANY, count_words, mix_sources
 from feedlab.llm.near_duplicates import near_duplicates
 from feedlab.llm.packing import pack_documents
 from feedlab.llm.quality import judge_quality
+from feedlab.llm.repeated_passages import remove_repeated_passages
 from feedlab.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
 from feedlab.plans.inputs import materialize
 from feedlab.sources.readers import table_path
@@ -114,3 +115,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.95 or more."""
     return near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 20-word windows that stand earlier in the corpus, as a digest of what is left."""
+    cut = remove_repeated_passages(documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
