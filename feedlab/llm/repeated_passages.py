@@ -4,8 +4,8 @@
    sequences in it.  Equal windows have equal anchors, so a window can only be
    a repetition if its anchor occurs twice.
 2. Consecutive windows with such an anchor form a passage.  Passages are dealt
-   to shards by their anchor, equal ones only once.  Those of very frequent
-   anchors are cut into single windows and dealt by these.
+   to shards by their anchor.  Those of very frequent anchors are cut into
+   single windows and dealt by these, equal ones only once.
 3. Each shard builds an FM-index of its passages and reads them backwards
    through it, which gives the earliest place of every window.
 4. Documents drop every word of a window that has an earlier place.
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from feedlab.plans.inputs import materialize
 
 SHARD_PASSAGES = 16_384
 """Passages of a shard; an anchor with more of them is very frequent."""
+WORD_BYTES = 5
+"""Part of a word's hash that a passage carries: two words of windows otherwise equal are mixed up with a chance of 2**-40."""
 _LETTERS = alphabet(SPACES)
 
 
@@ -51,10 +54,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     hot = repeated.where(F.col("n") > SHARD_PASSAGES)
     suspects = Suspects(window, anchor, mark(repeated, total[0]), mark(hot, total[2]))
 
-    passages = texts.mapInArrow(lambda batches: _passages(batches, suspects), "doc_id long, start int, key long, digest long, words binary")
-    earliest = passages.groupBy("key", "digest").agg(F.min(F.struct("doc_id", "start", "words")).alias("place")).select("key", "digest", "place.*")
+    passages = lambda frequent: texts.mapInArrow(
+        lambda batches: _passages(batches, suspects, frequent), "doc_id long, start int, key long, digest long, words binary"
+    )
+    found = passages(False)
+    if total[2]:
+        first = passages(True).groupBy("key", "digest").agg(F.min(F.struct("doc_id", "start", "words")).alias("place"))
+        found = found.unionByName(first.select("key", "digest", "place.*"))
     shard = F.pmod(F.xxhash64("key"), F.lit(1 + total[1] // SHARD_PASSAGES))
-    originals = earliest.groupBy(shard).applyInArrow(
+    originals = found.groupBy(shard).applyInArrow(
         lambda table: _originals(table, window), "doc_id long, start int, digest long, windows long"
     )
     place = F.struct("start", "digest", "windows")
@@ -82,6 +90,7 @@ class Passages(NamedTuple):
     count: np.ndarray
     key: np.ndarray
     digest: np.ndarray
+    frequent: np.ndarray
 
 
 def _runs(found: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,23 +129,25 @@ def _suspect_passages(found: Words, suspects: Suspects) -> Passages:
     start, count, key, alone = (np.repeat(column, each) for column in (start, count, key, alone))
     start, count = start + ahead, np.where(alone, 1, count)
     key = np.where(alone, whole[start], key)
-    return Passages(start, count, key, mix(whole[start] * np.uint64(3) + whole[start + count - 1]))
+    return Passages(start, count, key, mix(whole[start] * np.uint64(3) + whole[start + count - 1]), alone)
 
 
-def _passages(batches: Iterator[pa.RecordBatch], suspects: Suspects) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], suspects: Suspects, frequent: bool) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         found = words(batch.column("text"), _LETTERS)
         part = _suspect_passages(found, suspects)
+        part = Passages(*(column[part.frequent == frequent] for column in part))
         text = np.searchsorted(found.bounds, part.start, "right") - 1
         size = part.count + suspects.window - 1
         bounds = np.concatenate(([0], np.cumsum(size)))
         taken = found.key[np.arange(bounds[-1]) + np.repeat(part.start - bounds[:-1], size)]
+        taken = np.ascontiguousarray(taken.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
         arrays = [
             batch.column("doc_id").take(pa.array(text)),
             pa.array((part.start - found.bounds[text]).astype(np.int32)),
             pa.array(part.key.view(np.int64)),
             pa.array(part.digest.view(np.int64)),
-            pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds * 8), pa.py_buffer(taken)]).cast(pa.binary()),
+            pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds * WORD_BYTES), pa.py_buffer(taken)]).cast(pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "key", "digest", "words"])
 
@@ -145,9 +156,10 @@ def _originals(table: pa.Table, window: int) -> pa.Table:
     """The windows of each passage that stand nowhere earlier, as the bits of a number."""
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     lists = table["words"].combine_chunks()
-    size = lists.cast(pa.large_binary())
-    size = np.diff(np.frombuffer(size.buffers()[1], np.int64)[size.offset : size.offset + len(size) + 1]) // 8
-    _, code = np.unique(np.frombuffer(b"".join(lists.to_pylist()), np.int64), return_inverse=True)
+    size = pc.binary_length(lists).to_numpy().astype(np.int64) // WORD_BYTES
+    words = np.zeros((size.sum(), 8), np.uint8)
+    words[:, :WORD_BYTES] = np.frombuffer(b"".join(lists.to_pylist()), np.uint8).reshape(-1, WORD_BYTES)
+    _, code = np.unique(words.view(np.int64).ravel(), return_inverse=True)
     start = np.cumsum(size + 1) - size - 1
     text = np.zeros(len(code) + len(size), np.int64)
     text[np.arange(len(code)) + np.repeat(np.arange(len(size)), size)] = code + 1
