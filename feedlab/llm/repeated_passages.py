@@ -4,8 +4,8 @@
    sequences in it.  Equal windows have equal anchors, so a window can only be
    a repetition if its anchor occurs twice.
 2. Consecutive windows with such an anchor form a passage.  Passages are dealt
-   to shards by their anchor.  Those of very frequent anchors are cut into
-   single windows and dealt by these, equal ones only once.
+   to shards by their anchor.  Those of frequent anchors are cut into single
+   windows and dealt by these, and a task sends equal ones only once.
 3. Each shard builds an FM-index of its passages and reads them backwards
    through it, which gives the earliest place of every window.
 4. Documents drop every word of a window that has an earlier place.
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from feedlab.llm.fm_index import build_index, earliest_places
 from feedlab.llm.marks import mark, marked
-from feedlab.llm.words import SPACES, Words, alphabet, in_slices, mix, windows, words
+from feedlab.llm.words import SPACES, Sequences, Words, alphabet, in_slices, mix, words
 from feedlab.plans.inputs import materialize
 
 SHARD_PASSAGES = 16_384
-"""Passages of a shard; an anchor with more of them is very frequent."""
+FREQUENT = 1024
+"""An anchor with more passages is frequent."""
+SEEN = 1 << 20
+"""Windows with frequent anchors that a task remembers at a time."""
 WORD_BYTES = 5
 """Part of a word's hash that a passage carries: two words of windows otherwise equal are mixed up with a chance of 2**-40."""
 _LETTERS = alphabet(SPACES)
@@ -50,19 +53,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     anchors = texts.select("text").mapInArrow(lambda batches: _anchor_keys(batches, window, anchor), "key long")
     repeated = materialize(anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    total = repeated.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > SHARD_PASSAGES)).first()
-    hot = repeated.where(F.col("n") > SHARD_PASSAGES)
+    total = repeated.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > FREQUENT)).first()
+    hot = repeated.where(F.col("n") > FREQUENT)
     suspects = Suspects(window, anchor, mark(repeated, total[0]), mark(hot, total[2]))
 
-    passages = lambda frequent: texts.mapInArrow(
-        lambda batches: _passages(batches, suspects, frequent), "doc_id long, start int, key long, digest long, words binary"
-    )
-    found = passages(False)
-    if total[2]:
-        first = passages(True).groupBy("key", "digest").agg(F.min(F.struct("doc_id", "start", "words")).alias("place"))
-        found = found.unionByName(first.select("key", "digest", "place.*"))
+    passages = texts.mapInArrow(lambda batches: _passages(batches, suspects), "doc_id long, start int, key long, digest long, words binary")
     shard = F.pmod(F.xxhash64("key"), F.lit(1 + total[1] // SHARD_PASSAGES))
-    originals = found.groupBy(shard).applyInArrow(
+    originals = passages.groupBy(shard).applyInArrow(
         lambda table: _originals(table, window), "doc_id long, start int, digest long, windows long"
     )
     place = F.struct("start", "digest", "windows")
@@ -75,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 class Suspects(NamedTuple):
-    """Window and anchor size, and filters of the anchors that occur twice and of the very frequent ones."""
+    """Window and anchor size, and filters of the anchors that occur twice and of the frequent ones."""
 
     window: int
     anchor: int
@@ -93,13 +90,13 @@ class Passages(NamedTuple):
     frequent: np.ndarray
 
 
-def _runs(found: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(found: Words, sequences: Sequences, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor hash of each run of windows with the same anchor."""
-    _, whole = windows(found, window)
-    at = np.flatnonzero(whole)
+    size = np.diff(found.bounds)
+    at = np.flatnonzero(np.arange(len(found.key)) + window <= np.repeat(found.bounds[1:], size))
     if not len(at):
         return at, at, np.empty(0, np.uint64)
-    key, _ = windows(found, anchor)
+    key = sequences.hashes(np.arange(len(found.key) - anchor + 1), anchor)
     low = np.uint64(0xFFFFFF)
     least = (key & ~low) | (np.arange(len(key), dtype=np.uint64) & low)  # of equal hashes, the first one counts
     reach, span = 1, window - anchor + 1
@@ -108,35 +105,54 @@ def _runs(found: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarra
         least[:-step] = np.minimum(least[:-step], least[step:])
         reach += step
     place = at + ((least[at] - at.astype(np.uint64)) & low).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1) | (np.diff(at, prepend=-1) != 1))
+    first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
     return at[first], np.diff(np.append(first, len(at))), key[place[first]]
 
 
 def _anchor_keys(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        _, _, key = _runs(words(batch.column("text"), _LETTERS), window, anchor)
+        found = words(batch.column("text"), _LETTERS)
+        _, _, key = _runs(found, Sequences(found), window, anchor)
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
 
 
 def _suspect_passages(found: Words, suspects: Suspects) -> Passages:
-    start, count, key = _runs(found, suspects.window, suspects.anchor)
+    sequences = Sequences(found)
+    start, count, key = _runs(found, sequences, suspects.window, suspects.anchor)
     kept = marked(suspects.repeated, key)
     start, count, key = start[kept], count[kept], key[kept]
-    whole, _ = windows(found, suspects.window)
     alone = marked(suspects.frequent, key)
     each = np.where(alone, count, 1)
     ahead = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
     start, count, key, alone = (np.repeat(column, each) for column in (start, count, key, alone))
     start, count = start + ahead, np.where(alone, 1, count)
-    key = np.where(alone, whole[start], key)
-    return Passages(start, count, key, mix(whole[start] * np.uint64(3) + whole[start + count - 1]), alone)
-
-
-def _passages(batches: Iterator[pa.RecordBatch], suspects: Suspects, frequent: bool) -> Iterator[pa.RecordBatch]:
+    first, last = (sequences.hashes(at, suspects.window) for at in (start, start + count - 1))
+    return Passages(start, count, np.where(alone, first, key), mix(first * np.uint64(3) + last), alone)
+
+
+def _unseen(seen: dict, part: Passages, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Passages to send: of equal windows with a frequent anchor, only those before any sent earlier."""
+    kept = ~part.frequent
+    often = np.flatnonzero(part.frequent)
+    often = often[np.lexsort((start[often], doc[often]))]
+    digest, first = np.unique(part.digest[often], return_index=True)
+    for i, key, place in zip(often[first].tolist(), digest.tolist(), zip(doc[often[first]].tolist(), start[often[first]].tolist())):
+        if key not in seen or place < seen[key]:
+            kept[i], seen[key] = True, place
+    if len(seen) > SEEN:
+        seen.clear()
+    return kept
+
+
+def _passages(batches: Iterator[pa.RecordBatch], suspects: Suspects) -> Iterator[pa.RecordBatch]:
+    seen: dict[int, tuple[int, int]] = {}
     for batch in in_slices(batches):
         found = words(batch.column("text"), _LETTERS)
         part = _suspect_passages(found, suspects)
-        part = Passages(*(column[part.frequent == frequent] for column in part))
+        text = np.searchsorted(found.bounds, part.start, "right") - 1
+        doc = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()[text]
+        kept = _unseen(seen, part, doc, part.start - found.bounds[text])
+        part = Passages(*(column[kept] for column in part))
         text = np.searchsorted(found.bounds, part.start, "right") - 1
         size = part.count + suspects.window - 1
         bounds = np.concatenate(([0], np.cumsum(size)))
@@ -154,7 +170,9 @@ def _passages(batches: Iterator[pa.RecordBatch], suspects: Suspects, frequent: b
 
 def _originals(table: pa.Table, window: int) -> pa.Table:
     """The windows of each passage that stand nowhere earlier, as the bits of a number."""
-    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("start", "ascending")], null_placement="at_start"))
+    _, once = np.unique(table["digest"].to_numpy(), return_index=True)
+    table = table.take(pa.array(np.sort(once)))  # later copies of a passage have no window of their own
     lists = table["words"].combine_chunks()
     size = pc.binary_length(lists).to_numpy().astype(np.int64) // WORD_BYTES
     words = np.zeros((size.sum(), 8), np.uint8)

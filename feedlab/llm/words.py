@@ -171,6 +171,19 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return key, left >= size
 
 
+class Sequences:
+    """Hashes of any runs of some words, from one pass over the words."""
+
+    def __init__(self, found: Words):
+        power, self._inverse = _power_tables(len(found.key) + 1)
+        self._total = np.zeros(len(found.key) + 1, np.uint64)
+        np.cumsum(found.key * power[: len(found.key)], out=self._total[1:])
+
+    def hashes(self, start: np.ndarray, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each of ``start`` on."""
+        return mix((self._total[start + size] - self._total[start]) * self._inverse[start])
+
+
 def distinct_words(column: pa.Array, letters: Alphabet) -> tuple[Words, pa.Array, np.ndarray, np.ndarray]:
     """All words; the distinct ones as strings, their keys, and which of them each word is."""
     found = words(column, letters)
