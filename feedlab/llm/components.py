@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlab.plans.inputs import materialize
 
 
+TASK_LINKS = 1 << 18
+"""Links of a task.  Every task of a round leaves files, so few links are kept in few tasks."""
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)`` for every node with a link to another; the component is its smallest node.
 
@@ -25,7 +31,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     )
     before = _fingerprint(edges)
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        pack = lambda df: df.coalesce(1 + before[0] // TASK_LINKS)
+        edges = materialize(pack(_small_star(_large_star(pack(edges), pack), pack)))
         after = _fingerprint(edges)
         if after == before:
             return edges.select("node", F.col("to").alias("component"))
@@ -37,13 +44,16 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), digest).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+Pack = Callable[[DataFrame], DataFrame]
+
+
+def _large_star(edges: DataFrame, pack: Pack) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
     least = both.groupBy(F.col("node").alias("to")).agg(F.min("to").alias("least"))
-    return edges.join(least, "to").select("node", F.least("to", "least").alias("to")).distinct()
+    return pack(pack(edges.join(pack(least), "to").select("node", F.least("to", "least").alias("to"))).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("to").alias("least"))
+def _small_star(edges: DataFrame, pack: Pack) -> DataFrame:
+    least = pack(edges.groupBy("node").agg(F.min("to").alias("least")))
     moved = edges.join(least, "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-    return moved.unionByName(least.withColumnRenamed("least", "to")).distinct()
+    return pack(moved.unionByName(least.withColumnRenamed("least", "to"))).distinct()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlab.llm.components import connected_components
+from feedlab.llm.marks import mark, marked
 from feedlab.llm.words import SPACES, alphabet, in_slices, mix, windows, words
 from feedlab.plans.inputs import materialize
 
@@ -50,8 +51,8 @@ def near_duplicates(
     least ``percent`` / 100.  A text of fewer words than a shingle is one
     shingle; a null text or one without words has none and is linked with
     nothing.  ``kept`` marks the smallest id of each component.  Rows that
-    share an id are judged one by one; rows without an id are kept.  Other
-    columns of ``docs`` are not read.
+    share an id count as one document, linked by any of its texts; rows without
+    an id are kept.  Other columns of ``docs`` are not read.
     """
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** BAND_ROWS))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -66,13 +67,13 @@ def near_duplicates(
         .groupBy("set_a", "set_b", "bands")
         .agg(F.min("doc_id").alias("first"))
     )
-    groups = _candidate_groups(classes)
-    sets = materialize(
-        texts.join(groups, "doc_id").mapInArrow(
-            lambda batches: _shingle_sets(batches, shingle_words),
-            "doc_id long, grp long, n_blocks int, block int, shingles array<long>",
-        )
+    groups = materialize(_candidate_groups(classes))
+    key = F.xxhash64("doc_id").alias("key")
+    candidates = mark(groups.select(key), groups.count())
+    sets = texts.select("doc_id", "text", key).mapInArrow(
+        lambda batches: _shingle_sets(batches, shingle_words, candidates), "doc_id long, shingles array<long>"
     )
+    sets = materialize(sets.join(groups, "doc_id"))
     components = connected_components(_links(sets, percent))
     named = classes.join(components, classes["first"] == components["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component_id")
@@ -177,12 +178,13 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
+def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int, candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Shingles of documents with a candidate; only these are shuffled."""
+    some = (batch.filter(pa.array(marked(candidates, batch.column("key").to_numpy()))) for batch in batches)
+    for batch in in_slices(some):
         sets = _shingles(batch.column("text"), size)
         lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        kept = [batch.column(c) for c in ("doc_id", "grp", "n_blocks", "block")]
-        yield pa.RecordBatch.from_arrays([*kept, lists], ["doc_id", "grp", "n_blocks", "block", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
