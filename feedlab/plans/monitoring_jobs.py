@@ -92,7 +92,7 @@ def metric_alerts_lower_only(spark: SparkSession, data_dir: str, now=DEFAULT_NOW
     return mon.last_bucket_alerts(_series_long(spark, data_dir, now), a, n, "lower")
 
 
-def metric_alerts_gap_filled(spark: SparkSession, data_dir: str, now="2025-04-11 04:07:00", a: float = 4.0, n: int = 5) -> DataFrame:
+def metric_alerts_gap_filled(spark: SparkSession, data_dir: str, now="2025-04-12 10:22:00", a: float = 4.0, n: int = 5) -> DataFrame:
     """Alerts on the last bucket of the gap-filled series, so an outage alerts."""
     series = monitoring_series_gap_filled(spark, data_dir, now)
     return mon.last_bucket_alerts(mon.metric_series(series), a, n, "both")
