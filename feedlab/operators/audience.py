@@ -120,3 +120,53 @@ def user_profiles(feed: DataFrame, msgs: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in totals],
     )
     return users.where("user_id is not null")
+
+
+SEGMENTS = ("all", "ios", "android", "ads", "organic", "gender_0", "gender_1")
+
+
+def activity_bitmaps(segments: DataFrame) -> DataFrame:
+    """Who was active, as bitmaps: ``date, segment, block, users``.
+
+    ``segments`` is a table of :func:`feedlab.operators.kpis.user_day_segments`.
+    A bitmap has a bit for each of 32,768 neighbouring user ids.  Bitmaps of
+    several days merge into exact distinct counts of any period, so they can be
+    stored day by day and the logs need not be read again.
+    """
+    member = {
+        "ios": F.col("_ios") == 1,
+        "android": F.col("_android") == 1,
+        "ads": F.col("source") == "ads",
+        "organic": F.col("source") == "organic",
+        "gender_0": F.col("_g0") == 1,
+        "gender_1": F.col("_g1") == 1,
+    }
+    names = F.array_compact(F.array(F.lit("all"), *[F.when(is_in, name) for name, is_in in member.items()]))
+    rows = segments.select("date", "user_id", F.explode(names).alias("segment"))
+    block = F.bitmap_bucket_number("user_id").alias("block")
+    return rows.groupBy("date", "segment", block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
+
+
+def _merged_ahead(bitmaps: DataFrame, parts: int, step: int) -> DataFrame:
+    """For each date, the bitmaps of ``parts`` dates that end with it and lie ``step`` days apart."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit((parts - 1) * step), F.lit(step)))
+    moved = bitmaps.withColumn("ahead", ahead).withColumn("date", F.date_add("date", F.col("ahead")))
+    return moved.groupBy("date", "segment", "block").agg(F.bitmap_or_agg("users").alias("users"))
+
+
+def rolling_active_users(bitmaps: DataFrame) -> DataFrame:
+    """Daily, weekly and 28-day active users of every date and segment: ``date, segment, dau, wau, mau, stickiness``.
+
+    A week merges seven days, and 28 days merge four weeks.  Dates from the
+    first to the last one with any activity are there, with zeros where a
+    segment has none.
+    """
+    weeks = _merged_ahead(bitmaps, 7, 1)
+    spans = {"dau": bitmaps, "wau": weeks, "mau": _merged_ahead(weeks, 4, 7)}
+    days = bitmaps.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    dates = days.select(F.explode(F.sequence("first", "last")).alias("date"))
+    out = dates.select("date", F.explode(F.array(*map(F.lit, SEGMENTS))).alias("segment"))
+    for name, span in spans.items():
+        users = span.groupBy("date", "segment").agg(F.sum(F.bitmap_count("users")).alias(name))
+        out = out.join(users, ["date", "segment"], "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+    return out.withColumn("stickiness", ratio("dau", "mau"))

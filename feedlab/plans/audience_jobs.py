@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlab.operators import audience
+from feedlab.operators import audience, kpis
 from feedlab.plans import inputs
 
 
@@ -16,6 +16,12 @@ def audience_flow_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.audience_flow(audience.user_weeks(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)))
 
 
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and 28-day active users with their ratio, for every date and segment."""
+    days = kpis.user_day_segments(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))
+    return audience.rolling_active_users(inputs.materialize(audience.activity_bitmaps(days)))
+
+
 def retention_cohorts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users first seen in a week, the share active in each later week, in total and by channel."""
     weeks = audience.user_weeks(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))

@@ -1,19 +1,23 @@
 """Continuously maintained 15-minute metrics and their alerts.
 
-A micro-batch costs what its own rows cost, however large the buckets they
-belong to have grown.  Spark's state store remembers who was seen in which
-bucket, so only people new to a bucket pass on and distinct counts stay exact.
-Their number and the counts of the batch's rows form one row of increments per
-bucket.  Increments are stored per event day and batch id, which makes a
-replayed batch overwrite itself.  The buckets of the days the batch touched are
-then summed up from these few rows, so late rows revise buckets already written.
-Scoring reads the bucket table, which holds one row per 15 minutes however
-large the logs grow, and rewrites the scored rows from the earliest touched
-day on: with a causal band no earlier verdict can change.
+The stream keeps no state of its own.  A micro-batch adds two kinds of rows to
+tables partitioned by event day: its counts for each bucket it touched, and the
+people it saw in a bucket for the first time.  Who was seen before is read from
+the second table, for the touched buckets only.  So distinct counts stay exact
+however late a row arrives, and nothing grows in memory or in the checkpoint.
+Both tables are merged into few files as they grow (:mod:`feedlab.sources.batches`).
+The buckets of the touched days are then summed up from the counts, so late
+rows revise buckets already written.  Scoring reads the bucket table, which
+holds one row per 15 minutes however large the logs grow, and rewrites the
+scored rows from the earliest touched day on: with a causal band no earlier
+verdict can change.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -29,12 +33,22 @@ from pyspark.sql.types import (
 
 from feedlab.functions.columns import count_equal, date_lit
 from feedlab.operators import monitoring as mon
+from feedlab.sources.batches import BatchTable
 from feedlab.sources.tables import write_partitions
 
 INCREMENT_SCHEMA = StructType(
     [StructField("ts", TimestampNTZType()), StructField("feed_rows", LongType())]
     + [StructField(m, LongType()) for m in mon.METRICS]
-    + [StructField("date", DateType()), StructField("batch_id", LongType())]
+    + [StructField("date", DateType())]
+)
+
+PEOPLE_SCHEMA = StructType(
+    [
+        StructField("ts", TimestampNTZType()),
+        StructField("role", StringType()),
+        StructField("id", LongType()),
+        StructField("date", DateType()),
+    ]
 )
 
 BUCKET_SCHEMA = StructType(
@@ -56,27 +70,20 @@ SCORED_SCHEMA = StructType(
     ]
 )
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PERSON = ["ts", "role", "id"]
 
 
-def bucket_changes(actions: DataFrame) -> DataFrame:
-    """All action rows with their bucket, and a row for each person's first appearance in a bucket.
-
-    ``role`` tells the two apart: it is NULL for actions, and ``feed``,
-    ``sender`` or ``receiver`` for people.
-    """
-    rows = mon.with_bucket(actions)
+def people_seen(rows: DataFrame) -> DataFrame:
+    """Each person once for every bucket and role: ``feed``, ``sender`` or ``receiver``."""
     person = lambda role, id_col: F.struct(F.lit(role).alias("role"), F.col(id_col).alias("id"))
     people = F.when(F.col("log") == "feed", F.array(person("feed", "user_id"))).otherwise(
         F.array(person("sender", "user_id"), person("receiver", "receiver_id"))
     )
-    first = rows.select("ts", F.inline(people)).where(F.col("id").isNotNull()).dropDuplicates(["ts", "role", "id"])
-    return rows.select("ts", "log", "action", "source", "os").unionByName(first.drop("id"), allowMissingColumns=True)
+    return rows.select("ts", F.inline(people)).where(F.col("id").isNotNull()).distinct().withColumn("date", F.to_date("ts"))
 
 
 def increments(changes: DataFrame) -> DataFrame:
-    """What a batch of :func:`bucket_changes` adds to each metric of its buckets."""
+    """What action rows (``role`` is null) and people new to their bucket add to its metrics."""
     role, message = F.col("role"), F.col("log") == "messages"
     return changes.groupBy("ts").agg(
         F.count_if(F.col("log") == "feed").alias("feed_rows"),
@@ -93,25 +100,27 @@ def increments(changes: DataFrame) -> DataFrame:
     ).withColumn("date", F.to_date("ts"))
 
 
+def summed(parts: DataFrame) -> DataFrame:
+    """One row of increments per bucket."""
+    return parts.groupBy("date", "ts").agg(*[F.sum(c).alias(c) for c in ("feed_rows", *mon.METRICS)])
+
+
 def buckets_from_increments(parts: DataFrame) -> DataFrame:
     """The ten metrics of every bucket holding both a feed and a message row."""
-    total = parts.groupBy("ts").agg(*[F.sum(c).alias(c) for c in ("feed_rows", *mon.METRICS)])
-    both = total.where((F.col("feed_rows") > 0) & (F.col("messages") > 0))
-    return both.select("ts", *mon.METRICS).withColumn("date", F.to_date("ts"))
+    both = summed(parts).where((F.col("feed_rows") > 0) & (F.col("messages") > 0))
+    return both.select("ts", *mon.METRICS, "date")
 
 
 class BucketSink:
-    """``foreachBatch`` sink for :func:`bucket_changes` that keeps the bucket table (and its alerts) current."""
+    """``foreachBatch`` sink for action rows that keeps the bucket table (and its alerts) current."""
 
     def __init__(self, target: str, score: bool = False, a: float = 4.0, n: int = 5):
         self.target = target
         self.score = score
         self.a = a
         self.n = n
-
-    @property
-    def increment_path(self) -> str:
-        return f"{self.target}/increments"
+        self.increments = BatchTable(f"{target}/increments", INCREMENT_SCHEMA, "date", summed, ["ts"])
+        self.people = BatchTable(f"{target}/people", PEOPLE_SCHEMA, "date", lambda rows: rows, ["ts", "id"])
 
     @property
     def bucket_path(self) -> str:
@@ -123,21 +132,30 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = increments(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).coalesce(1).persist()
+        rows = mon.with_bucket(batch).persist()
         try:
-            days = [r["date"] for r in parts.select("date").distinct().collect()]
-            if not days:
+            touched = rows.groupBy(F.to_date("ts").alias("date")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+            touched = touched.where("date is not null").collect()
+            if not touched:
                 return
-            write_partitions(parts, self.increment_path, ("date", "batch_id"))
+            days = [r["date"] for r in touched]
+            new = people_seen(rows).join(self._stored_people(spark, touched, batch_id), PERSON, "left_anti")
+            self.people.add(new, batch_id)
+            new = self.people.read_batch(spark, batch_id).drop("id")
+            self.increments.add(increments(rows.unionByName(new, allowMissingColumns=True)), batch_id)
         finally:
-            parts.unpersist()
-        # Only the folders of these days are listed, not those of all batches ever.
-        reader = spark.read.schema(INCREMENT_SCHEMA).option("basePath", self.increment_path)
-        touched = reader.parquet(*[f"{self.increment_path}/date={d}" for d in days])
-        write_partitions(buckets_from_increments(touched).coalesce(1), self.bucket_path, ("date",))
+            rows.unpersist()
+        buckets = buckets_from_increments(self.increments.read(spark, days))
+        write_partitions(buckets.coalesce(1), self.bucket_path, ("date",))
         if self.score:
             self._rescore(spark, min(days))
 
+    def _stored_people(self, spark: SparkSession, touched: list, batch_id: int) -> DataFrame:
+        """Who earlier batches saw in the touched stretch of each day."""
+        stretch = lambda r: (F.col("date") == date_lit(r["date"])) & F.col("ts").between(F.lit(r["first"]), F.lit(r["last"]))
+        stored = self.people.read(spark, [r["date"] for r in touched], before=batch_id)
+        return stored.where(reduce(or_, map(stretch, touched))).select(PERSON)
+
     def _rescore(self, spark: SparkSession, since) -> None:
         buckets = spark.read.schema(BUCKET_SCHEMA).parquet(self.bucket_path)
         # A band looks back at the quartiles of two earlier rows, and these at n rows each.
@@ -150,20 +168,10 @@ class BucketSink:
 
 
 def start_buckets(actions: DataFrame, sink: BucketSink, available_now: bool = True, trigger_seconds: int = 60):
-    """Start the bucket-maintaining query with its checkpoint under the target.
-
-    The people seen are kept in RocksDB, on the executors' disks and in the
-    checkpoint, as they are too many for memory.
-    """
-    conf = actions.sparkSession.conf
-    writer = bucket_changes(actions).writeStream.foreachBatch(sink).option("checkpointLocation", f"{sink.target}/_checkpoint")
+    """Start the bucket-maintaining query with its checkpoint under the target."""
+    writer = actions.writeStream.foreachBatch(sink).option("checkpointLocation", f"{sink.target}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
-    try:
-        return writer.start()
-    finally:
-        conf.set(STATE_STORE, before)
+    return writer.start()
 
 
 def read_buckets(spark: SparkSession, sink: BucketSink) -> DataFrame:

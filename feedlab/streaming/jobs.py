@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlab.sources.readers import table_path
 from feedlab.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlab.sources.tables import ensure_table, work_dir
 from feedlab.streaming import buckets as bk
-from feedlab.streaming import ingest
+from feedlab.streaming import distinct, ingest
 from feedlab.streaming.sources import ACTION_COLUMNS, log_streams, unified_actions
 
 def _field(name: str) -> StructField:
@@ -98,3 +98,21 @@ def stream_metric_alerts(spark: SparkSession, data_dir: str, target: str | None
     target = target or work_dir(spark, "stream_metric_alerts")
     sink = run_bucket_stream(spark, data_dir, target, score=True, **kw)
     return bk.read_alerts(spark, sink)
+
+
+def stream_distinct_actions(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    feed_path: str | None = None,
+    message_path: str | None = None,
+    max_files_per_trigger=None,
+    live: bool = False,
+    trigger_seconds: int = 60,
+) -> DataFrame:
+    """Keep a log of distinct actions from both streams, however often and late their copies arrive."""
+    target = target or work_dir(spark, "stream_distinct_actions")
+    log = distinct.action_log(f"{target}/actions", StructType([*DATA_SCHEMA.fields, StructField("event_date", DateType())]))
+    actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
+    _run([distinct.start_distinct(actions, log, f"{target}/_checkpoint", available_now=not live, trigger_seconds=trigger_seconds)])
+    return distinct.read_distinct(spark, log).select("log", "event_date", *[c for c, _ in ACTION_COLUMNS])
