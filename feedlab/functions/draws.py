@@ -1,16 +1,7 @@
-"""Reproducible random draws and bucket hashes.
-
-``rand(seed)`` depends on how rows are partitioned, so a rerun on a
-different cluster would give different replicates.  Every draw here is
-instead a hash of ``(seed, replicate, unit, ...)``: the same seed gives the
-same draws whatever the partitioning, and the draws of different replicates
-and units are independent for all practical purposes.
-"""
+"""Hash buckets of ids, equal to those of other systems."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,37 +10,11 @@ from pyspark.sql import functions as F
 # putting it first makes the next column hash with seed 0, as standard XXH64.
 _SEED_ZERO_PREFIX = -365884300664092260
 
-# Cumulative Poisson(1) probabilities P(W <= k) for k = 0..12.
-_POISSON_ONE_CDF = [
-    sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(13)
-]
-
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def uniform_draw(seed: int, *keys) -> Column:
-    """A uniform double in ``[0, 1)`` derived from ``seed`` and ``keys``.
-
-    The top 53 bits of a 64-bit hash become the mantissa of the draw.
-    """
-    h = F.xxhash64(F.lit(int(seed)).cast("long"), *[_as_col(k) for k in keys])
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2**53))
-
-
-def poisson_one(u: Column) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u``.
-
-    The weight is the number of cumulative probabilities that are at most
-    ``u``; the chance of a weight above 13 is below 1e-10.
-    """
-    total = F.lit(0)
-    for p in _POISSON_ONE_CDF:
-        total = total + F.when(u >= F.lit(p), 1).otherwise(0)
-    return total
-
-
 def unsigned_bucket(id_col, buckets: int) -> Column:
     """``XXH64(id as 8 little-endian bytes, seed 0)`` read unsigned, mod ``buckets``.
 

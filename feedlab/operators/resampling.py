@@ -1,31 +1,38 @@
 """Bootstrap and subsampling, with all replicates in one job.
 
-Draws are hashes of ``(seed, replicate, unit)`` (see
-:mod:`feedlab.functions.draws`), so results do not depend on partitioning
-and no loop over replicates runs on the driver.  Replicates are generated
-next to the units and reduced by partial aggregation before any shuffle,
-so the shuffle carries one row per task, group and replicate.
+Users who cannot be told apart are drawn together: what matters is how many of
+them a replicate holds, and that number is one draw.  So the work follows the
+distinct values, not the users.  Random generators are seeded by the seed and
+by what is drawn (a value, a replicate), so results do not depend on
+partitioning.  Tasks add up their part of every replicate before any shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from feedlab.functions.columns import ratio
-from feedlab.functions.draws import poisson_one, uniform_draw
 from feedlab.operators.ranking import exclusive_running_sums
-from feedlab.sources.tables import shared_root
 
-# Units whose values lie together while they are drawn from.
-BLOCK_UNITS = 4096
+BLOCK_VALUES = 4096
+"""Distinct values that are drawn from in one task."""
+SPANS = 16
+"""Parts that the replicates are dealt to."""
+_DRAWS = 1 << 21
+
+
+def _generator(*keys: int) -> np.random.Generator:
+    return np.random.default_rng([int(key) % (1 << 64) for key in keys])
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread a small unit table over all cores before it is multiplied."""
+    """Spread a small table over all cores before it is multiplied."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
@@ -36,21 +43,34 @@ def poisson_bootstrap(
     by: Sequence[str] = ("exp_group",),
     num: str = "likes",
     den: str = "views",
-    unit: str = "user_id",
 ) -> DataFrame:
     """Replicates of each group's pooled ratio ``sum(w num) / sum(w den)``.
 
-    Every unit gets an independent Poisson(1) weight ``w`` per replicate.
-    Returns ``(by..., replicate, ctr)`` with replicate 1..R; ctr is NULL
-    when the weighted denominator is 0.
+    Every unit has an independent Poisson(1) weight ``w`` per replicate.  The
+    weights of ``c`` units with equal ``num`` and ``den`` add up to a Poisson(c)
+    number, which is drawn at once.  Returns ``(by..., replicate, ctr)`` with
+    replicate 1..R; ctr is NULL when the weighted denominator is 0.
     """
-    reps = _spread(units.select(*by, unit, num, den)).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
-    )
-    w = poisson_one(uniform_draw(seed, F.col("replicate"), F.col(unit)))
-    weighted = reps.select(*by, "replicate", (w * F.col(num)).alias("_n"), (w * F.col(den)).alias("_d"))
-    agg = weighted.groupBy(*by, "replicate").agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
-    return agg.select(*by, "replicate", ratio("_n", "_d").alias("ctr"))
+    keys = [*by, num, den]
+    equal = units.groupBy(keys).agg(F.count("*").alias("_units")).withColumn("_key", F.xxhash64(*keys))
+    fields = [*units.select(*by).schema.fields]
+    schema = StructType(fields).add("replicate", IntegerType()).add("_n", DoubleType()).add("_d", DoubleType())
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for *group, a, b, count, key in zip(*(column.to_pylist() for column in batch.columns)):
+                weight = _generator(seed, key).poisson(count, replicates)
+                total = sums.setdefault(tuple(group), np.zeros((2, replicates)))
+                total += weight * np.array([[a or 0], [b or 0]], float)
+        for group, (n, d) in sums.items():
+            columns = [pa.array([value] * replicates, kind.type) for value, kind in zip(group, batch.schema)]
+            columns += [pa.array(np.arange(1, replicates + 1, dtype=np.int32)), pa.array(n), pa.array(d)]
+            yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
+
+    parts = _spread(equal).mapInArrow(weigh, schema)
+    total = parts.groupBy(*by, "replicate").agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
+    return total.select(*by, "replicate", ratio("_n", "_d").alias("ctr"))
 
 
 def bootstrap_summary(replicates: DataFrame, value: str = "ctr", series: str = "series") -> DataFrame:
@@ -101,41 +121,47 @@ def dense_index(df: DataFrame, by: Sequence[str], order_col: str, name: str = "i
     return out.withColumnRenamed("_one_below", name).drop("_one")
 
 
-def bootstrap_means(
-    spark: SparkSession,
-    values: DataFrame,
-    value: str,
-    replicates: int = 10000,
-    seed: int = 0,
-    unit: str = "user_id",
-) -> DataFrame:
+def bootstrap_means(spark: SparkSession, values: DataFrame, value: str, replicates: int = 10000, seed: int = 0) -> DataFrame:
     """Means of full-size resamples with replacement: ``(replicate, mean_<value>)``.
 
-    Each replicate draws n of the n values uniformly with replacement, in two
-    stages.  All ``R x n`` slots first draw a block of units and are counted per
-    replicate and block before any shuffle.  Each of these counts then draws
-    that many values from its block, so no single draw is ever shuffled.
+    Each replicate draws n of the n values uniformly with replacement.  How
+    many of these draws fall on each block of distinct values, and then on each
+    value of a block, are multinomial numbers and are drawn as such.
     """
-    vals = values.where(F.col(value).isNotNull()).select(unit, F.col(value).cast("double").alias("_v"))
-    indexed = dense_index(vals, [], unit)
-    block = lambda index: F.floor(index / BLOCK_UNITS).cast("long").alias("_block")
-    blocks = indexed.groupBy(block(F.col("idx"))).agg(
-        F.sort_array(F.collect_list(F.struct("idx", "_v")))["_v"].alias("_values")
+    counted = values.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_units"))
+    block = F.floor(F.col("idx") / BLOCK_VALUES).cast("long").alias("_block")
+    blocks = dense_index(counted, [], "_v").groupBy(block).agg(
+        F.sum("_units").alias("_n"), F.sort_array(F.collect_list(F.struct("_v", "_units"))).alias("_values")
     )
-    n = vals.count()
-    if n == 0:
+    # One number for each block of values.
+    sizes = [(r["_block"], r["_n"]) for r in blocks.select("_block", "_n").orderBy("_block").collect()]
+    if not sizes:
         return spark.createDataFrame([], f"replicate INT, mean_{value} DOUBLE")
-    slots = spark.range(0, int(replicates) * n, numPartitions=max(spark.sparkContext.defaultParallelism, 1))
-    replicate, slot = F.floor(F.col("id") / n).cast("long"), F.col("id") % n
-    drawn = F.floor(uniform_draw(seed, replicate, slot) * n)
-    counts = slots.groupBy((replicate + 1).cast("int").alias("replicate"), block(drawn)).agg(F.count("*").alias("_draws"))
-
-    # Few replicates and blocks are small as bytes but stand for many draws: keep them spread over all cores.
-    counts = counts.repartition(2 * spark.sparkContext.defaultParallelism, "replicate", "_block")
-    draws = counts.join(blocks, "_block").withColumn("_j", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_draws"))))
-    at = F.floor(uniform_draw(seed, F.col("replicate"), F.col("_block"), F.col("_j")) * F.size("_values")).cast("int")
-    picked = draws.select("replicate", F.get("_values", at).alias("_v"))
-    return picked.groupBy("replicate").agg((F.sum("_v") / n).alias(f"mean_{value}"))
+    names, share = np.array([b for b, _ in sizes]), np.array([n for _, n in sizes], float)
+    n = int(share.sum())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for replicate in batch["id"].to_pylist():
+                draws = _generator(seed, replicate).multinomial(n, share / n)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(draws), replicate)), pa.array(names), pa.array(draws)], ["replicate", "_block", "_draws"])
+
+    def pick(part: pa.Table, values: pa.Table) -> pa.Table:
+        """The sums of what some replicates draw from one block."""
+        part, of_block = part.sort_by("replicate"), values["_values"].combine_chunks().flatten()
+        v, units = (of_block.field(name).to_numpy() for name in ("_v", "_units"))
+        random = _generator(seed, values["_block"][0].as_py(), values["_span"][0].as_py())
+        draws, sums = part["_draws"].to_numpy(), [np.empty(0)]
+        step = max(1, _DRAWS // len(v))
+        for low in range(0, len(draws), step):
+            sums.append(random.multinomial(draws[low : low + step], units / units.sum()) @ v)
+        return pa.table({"replicate": part["replicate"], "_sum": np.concatenate(sums)})
+
+    dealt = spark.range(1, int(replicates) + 1).mapInArrow(deal, "replicate long, _block long, _draws long")
+    dealt = dealt.withColumn("_span", (F.col("replicate") % SPANS).cast("int")).groupBy("_block", "_span")
+    spans = F.explode(F.sequence(F.lit(0), F.lit(SPANS - 1)))
+    picked = dealt.cogroup(blocks.withColumn("_span", spans).groupBy("_block", "_span")).applyInArrow(pick, "replicate long, _sum double")
+    return picked.groupBy(F.col("replicate").cast("int").alias("replicate")).agg((F.sum("_sum") / n).alias(f"mean_{value}"))
 
 
 def subsample(
@@ -149,42 +175,22 @@ def subsample(
 ) -> DataFrame:
     """Exactly ``size`` distinct units per group and replicate, without replacement.
 
-    Returns ``(replicate, group, unit, ...)``.  Each replicate draws a few more
-    than ``size`` hashed indexes per group and keeps the first ``size`` distinct
-    ones, which costs ``size x R`` however large the group is.  A rare
-    (replicate, group) with too few distinct draws ranks all its units by a hash
-    instead, so every subset is exact and uniform.
+    Returns ``(replicate, group, unit, ...)``.  The units of a group are
+    numbered, and each replicate draws distinct numbers, which costs ``size x R``
+    however large the group is.
     """
     if group_sizes is None:
         group_sizes = {r[group]: r["n"] for r in units.groupBy(group).agg(F.count("*").alias("n")).collect()}
     spark = units.sparkSession
-    indexed = dense_index(units, [group], unit)
-    # Draws that are expected to give a margin above ``size`` distinct indexes.
-    margin = size + 6 * math.sqrt(size) + 10
-    draws = [(int(g), int(n), math.ceil(-n * math.log1p(-min(margin / n, 0.999999))) + 1) for g, n in group_sizes.items() if n]
-    grid = spark.createDataFrame(draws, f"{group} INT, _n LONG, _draws INT").withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))
-    )
-    # Partitioning the (replicate, group) grid before the draws expand keeps
-    # each pair's draws in one task: de-duplication and ranking below then
-    # need no shuffle of the draws.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grid = grid.repartition(parts, "replicate", group)
-    draws = grid.withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_draws"))))
-    draws = draws.withColumn(
-        "idx", F.floor(uniform_draw(seed, F.col("replicate"), F.col(group), F.col("_j")) * F.col("_n")).cast("long")
-    )
-    first = draws.groupBy("replicate", group, "idx").agg(F.min("_j").alias("_j"))
-    per_pair = Window.partitionBy("replicate", group)
-    ranked = first.withColumn("_rank", F.row_number().over(per_pair.orderBy("_j"))).withColumn(
-        "_got", F.count("*").over(per_pair)
-    )
-    # The kept draws feed both the picked units and the rare fallback;
-    # compute them once (their size is that of the result).
-    shared_root(spark)
-    kept = ranked.where(F.col("_rank") <= size).checkpoint(eager=True)
-    complete = kept.where(F.col("_got") >= size).join(indexed, [group, "idx"]).select("replicate", *units.columns)
-    short = kept.where(F.col("_got") < size).select("replicate", group).distinct()
-    rank = F.row_number().over(per_pair.orderBy(uniform_draw(seed, F.col("replicate"), F.col(group), F.col(unit)), unit))
-    redone = units.join(F.broadcast(short), group).withColumn("_rank", rank).where(F.col("_rank") <= size)
-    return complete.unionByName(redone.select("replicate", *units.columns))
+    groups = [(int(g), int(n)) for g, n in group_sizes.items() if n]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for replicate in batch["id"].to_pylist():
+                for g, n in groups:
+                    drawn = _generator(seed, replicate, g).choice(n, min(size, n), replace=False, shuffle=False)
+                    same = lambda number: pa.array(np.full(len(drawn), number, np.int32))
+                    yield pa.RecordBatch.from_arrays([same(replicate), same(g), pa.array(drawn)], ["replicate", group, "idx"])
+
+    drawn = spark.range(1, int(replicates) + 1).mapInArrow(draw, f"replicate int, {group} int, idx long")
+    return drawn.join(dense_index(units, [group], unit), [group, "idx"]).select("replicate", *units.columns)

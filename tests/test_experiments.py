@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from feedlab.functions.draws import poisson_one, uniform_draw, unsigned_bucket
+from feedlab.functions.draws import unsigned_bucket
 from feedlab.operators import experiments as exp
 from feedlab.operators import resampling as rs
 from pyspark.sql import functions as F
@@ -56,19 +56,24 @@ def test_bucket_sums_equal_group_totals(spark):
     assert {r["exp_group"]: (r["l"], r["v"]) for r in b.collect()} == {1: (4, 10), 2: (2, 10)}
 
 
-def test_poisson_weights_have_unit_mean_and_variance(spark):
-    df = spark.range(200_000).select(poisson_one(uniform_draw(7, F.col("id"))).alias("w"))
-    r = df.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).first()
-    assert r["m"] == pytest.approx(1.0, abs=0.01)
-    assert r["v"] == pytest.approx(1.0, abs=0.02)
-
-
 def big_units(spark, n=400):
     rows = [(g, g * 10_000 + i, i % 7, 10 + i % 5) for g in (0, 1) for i in range(n)]
     df = spark.createDataFrame(rows, "exp_group INT, user_id LONG, likes LONG, views LONG")
     return df.withColumn("ctr", F.col("likes") / F.col("views"))
 
 
+def test_poisson_weights_of_equal_users_spread_as_if_drawn_alone(spark):
+    # One user of each group has only likes, so the ratio tells the number of draws.
+    rows = [(1, 0, 1000, 0)] + [(1, i, 0, 1000) for i in range(1, 401)]
+    u = spark.createDataFrame(rows, "exp_group INT, user_id LONG, likes LONG, views LONG")
+    ratio = [r["ctr"] for r in rs.poisson_bootstrap(u, 4000, seed=1).collect()]
+    drawn = [1 / r for r in ratio if r and round(400 * r) == 1]
+    assert sum(r == 0 for r in ratio) / 4000 == pytest.approx(0.368, abs=0.03)
+    mean = sum(drawn) / len(drawn)
+    assert mean == pytest.approx(400, abs=5)
+    assert sum((d - mean) ** 2 for d in drawn) / len(drawn) == pytest.approx(400, rel=0.2)
+
+
 def test_poisson_bootstrap_is_partition_independent(spark):
     u = big_units(spark)
     a = rs.poisson_bootstrap(u, 50, seed=3).orderBy("exp_group", "replicate").collect()
@@ -106,7 +111,7 @@ def test_bootstrap_means_are_centred(spark):
 
 def test_bootstrap_means_with_many_blocks(spark, monkeypatch):
     """Blocks, the last one smaller than the others, change the draws but not their distribution."""
-    monkeypatch.setattr(rs, "BLOCK_UNITS", 64)
+    monkeypatch.setattr(rs, "BLOCK_VALUES", 8)
     test_bootstrap_means_are_centred(spark)
 
 
