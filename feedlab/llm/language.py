@@ -13,16 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlab.llm.words import Alphabet, alphabet, distinct_words, in_slices, mix, range_hashes, text_bytes
-from feedlab.plans.inputs import materialize
 
 NOT_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 
+UNSEEN = 0.01
+"""Share of a language's words left to those that its sample lacks; equal for all, so that small samples gain nothing."""
+
 
 class LanguageModel(NamedTuple):
     """Log frequencies of the words (size 0) and of the n-grams of each size, by sorted key."""
@@ -36,27 +38,34 @@ def train_language_model(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    max_docs: int = 20_000,
-    max_entries: int = 40_000,
+    max_docs: int = 10_000,
+    max_entries: int = 20_000,
 ) -> LanguageModel:
     """Learn from labelled texts; rows with a null text or language are passed over.
 
-    Counts come from a random sample of about ``max_docs`` texts, and the model
-    keeps the ``max_entries`` most frequent words and as many n-grams of each
-    size, which bounds what reaches the driver and the executors.  Without any
-    labelled row, the model has no language.
+    Every language is learned from a random sample of about ``max_docs`` of its
+    own texts, and gives the model its ``max_entries`` most frequent words and as
+    many n-grams of each size.  So a rare language loses nothing to common ones,
+    and what reaches the driver and the executors grows with the languages only.
+    Without any labelled row, the model has no language.
     """
     labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
-    part = min(1.0, max_docs / max(docs.count(), 1))
-    if part < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
-    counts = labelled.mapInArrow(_count_entries, "lang string, size int, key long, n long")
+    part = labelled.groupBy("lang").agg((F.lit(1_000_000.0) * max_docs / F.count("*")).alias("part"))
+    # One row per language, all of which the model names anyway.
+    sample = labelled.join(F.broadcast(part), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("part"))
+    counts = sample.select("text", "lang").mapInArrow(_count_entries, "lang string, size int, key long, n long")
     totals = counts.groupBy("size", "key", "lang").agg(F.sum("n").alias("n"))
-    by_key = totals.groupBy("size", "key").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
-    by_key, rows = materialize(by_key), []
-    for size in range(LONGEST_GRAM + 1):
-        rows.append(by_key.where(F.col("size") == size).orderBy(F.desc("all"), "key").limit(max_entries).collect())
+    frequent = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "key")
+    by_key = (
+        totals.withColumn("place", F.row_number().over(frequent))
+        .groupBy("size", "key")
+        .agg(F.min("place").alias("place"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
+        .where(F.col("place") <= max_entries)
+    )
+    rows = [[] for _ in range(LONGEST_GRAM + 1)]
+    for row in by_key.collect():
+        rows[row["size"]].append(row)
     languages = sorted({lang for part in rows for row in part for lang, _ in row["by_lang"]})
     column = {lang: i for i, lang in enumerate(languages)}
     keys, log_share = [], []
@@ -67,7 +76,8 @@ def train_language_model(
             for lang, n in row["by_lang"]:
                 table[i, column[lang]] = n
         keys.append(np.array([row["key"] for row in part], np.int64).view(np.uint64))
-        log_share.append(np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(part) + 1)))
+        share = table / np.maximum(table.sum(axis=0), 1)
+        log_share.append(np.log((1 - UNSEEN) * share + UNSEEN / max(len(part), 1)))
     return LanguageModel(languages, keys, log_share)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlab.llm.boilerplate import remove_boilerplate
 from feedlab.llm.components import connected_components
 from feedlab.llm.language import identify_language, train_language_model
-from feedlab.llm.licenses import scan_licenses
+from feedlab.llm.licenses import NOTICES, PHRASES, TEXTS, scan_licenses
 from feedlab.llm.near_duplicates import BLOCK_DOCS, near_duplicates
 from feedlab.llm.quality import RULES, judge_quality
 from feedlab.llm.toxicity import toxicity_score, train_toxicity_model
@@ -92,6 +92,42 @@ def test_license_phrases_and_notices(spark):
     assert all(got[i].labels == "" and got[i].score == 0 for i in (*range(8), 10, 11))
 
 
+def brute_licenses(text):
+    """Base places and all labels, by trying every band of diagonals in plain Python."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    starts, labels = [], set()
+    for phrase, label in PHRASES.items():
+        size = len(phrase.split())
+        here = [i for i in range(len(words)) if words[i : i + size] == phrase.split()]
+        starts += here
+        labels |= {label} if here else set()
+    for notice, label in (NOTICES | TEXTS).items():
+        pairs = list(zip(notice.split(), notice.split()[1:]))
+        votes = {(i - j, j) for i, pair in enumerate(zip(words, words[1:])) for j, own in enumerate(pairs) if pair == own}
+        reach = min(8, (len(pairs) + 1) // 2)
+        for first in {d for d, _ in votes}:
+            if len({j for d, j in votes if first <= d <= first + reach}) >= 0.8 * len(pairs):
+                labels.add(label)
+    return len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels))
+
+
+def test_licenses_match_brute_force(spark):
+    """Made-up texts with notices and whole licenses, some words of them changed, added or left out."""
+    texts = [*ODD, "All rights reserved. All rights reserved.", "licensed under new the creative commons attribution", "rights reserved, all rights"]
+    random.seed(5)
+    for notice in (NOTICES | TEXTS | PHRASES):
+        for edits in (0, 1, 3, 12):
+            words = notice.split()
+            for _ in range(edits):
+                at = random.randrange(len(words))
+                words[at : at + random.randrange(2)] = random.choice([[], ["the"], ["new"], ["of", "this"]])
+            texts.append(" ".join(prose(edits, 9) + words + prose(edits, 5) + words[: len(words) // 2]))
+    got = {r.doc_id: r for r in scan_licenses(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert (got[i].n_phrases, got[i].first_word, got[i].last_word, got[i].labels) == brute_licenses(text), text
+    assert [got[len(ODD) + i].labels for i in range(3)] == ["proprietary", "cc-by", ""]
+
+
 def test_quality_counts_match_brute_force(spark):
     repeated = "a line\n a line\na line\n\n\nx $ y $ z\n" + "one two three " * 40
     texts = [*ODD, repeated, " ".join(prose(2, 90)) + " the of und"]
@@ -138,6 +174,20 @@ def test_language_of_held_out_documents(spark, sf001):
     assert train_language_model(docs.limit(0)).languages == []
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    """One text in a hundred is in a made-up language that shares its letters with the common one."""
+
+    def text(seed, first):
+        random.seed(seed)
+        return " ".join(first + random.choice("aeiou") + random.choice("lmnrst") + str(random.choice("aeiou")) for _ in range(60))
+
+    rows = [(i, text(i, "k" if i % 100 else "p") + " a la", "rare" if i % 100 == 0 else "common") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs.where("doc_id < 1000").union(spark.createDataFrame([(1, "x", None), (2, None, "rare")], docs.schema)), max_entries=200)
+    got = identify_language(docs.where("doc_id >= 1000"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang in rows if i >= 1000}
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     root = sf001.removesuffix("sf0.01") + "sf0.1"
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
