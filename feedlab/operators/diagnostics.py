@@ -185,14 +185,19 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",)) ->
     )
 
 
+KERNEL_REACH = 8.5
+"""Bandwidths from which a Gaussian kernel is below 1e-15 of its peak."""
+
+
 def density(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",), points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on ``points`` equally spaced x.
 
     Scott's bandwidth ``h = sd n^(-1/5)`` (sd with divisor n - 1); the grid
     runs from the group's min to its max.  Groups with fewer than two values
-    or sd 0 give no rows.  Values are collapsed to counts first; each
-    distinct value then meets each grid point of its group through an
-    equi-join on the group, so the work is ``points x distinct values``.
+    or sd 0 give no rows.  Values are collapsed to counts first.  Each distinct
+    value then adds to the grid points within ``KERNEL_REACH`` bandwidths only,
+    as its share of others rounds to zero.  Bandwidths shrink as groups grow,
+    and so does the number of points that a value reaches.
     """
     by = list(by)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
@@ -203,20 +208,21 @@ def density(df: DataFrame, value: str, by: Sequence[str] = ("exp_group",), point
         F.max("_v").alias("_max"),
     ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2))
-    grid = stats.select(
-        *by, "_n", "_h", "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(int(points)))).alias("point")
-    ).withColumn(
-        "x", F.col("_min") + (F.col("_max") - F.col("_min")) * (F.col("point") - 1) / float(points - 1)
-    )
-    counts = value_counts(vals, by, "_v")
-    pairs = counts.join(F.broadcast(grid), by)
-    kernel = F.col("count") * F.exp(-0.5 * F.pow((F.col("x") - F.col("_v")) / F.col("_h"), 2))
-    agg = pairs.groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(kernel).alias("_s"))
-    return agg.select(
+    step = (F.col("_max") - F.col("_min")) / float(points - 1)
+    x = F.col("_min") + (F.col("_max") - F.col("_min")) * (F.col("point") - 1) / float(points - 1)
+    counts = value_counts(vals, by, "_v").join(F.broadcast(stats), by)  # one row of figures per group
+    place, reach = (F.col("_v") - F.col("_min")) / step + 1, KERNEL_REACH * F.col("_h") / step
+    first = F.greatest(F.lit(1), F.floor(place - reach).cast("int"))
+    last = F.least(F.lit(int(points)), F.ceil(place + reach).cast("int"))
+    near = counts.withColumn("point", F.explode(F.sequence(first, last)))
+    kernel = F.col("count") * F.exp(-0.5 * F.pow((x - F.col("_v")) / F.col("_h"), 2))
+    sums = near.groupBy(*by, "point").agg(F.sum(kernel).alias("_s"))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(int(points)))))
+    return grid.join(sums, [*by, "point"], "left").select(
         *by,
         F.col("point").cast("int").alias("point"),
-        "x",
-        (F.col("_s") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"),
+        x.alias("x"),
+        (F.coalesce("_s", F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 

@@ -1,15 +1,11 @@
 """Distributed ordered statistics: running totals, ranks and exact quantiles.
 
 A window ordered over a whole group runs in a single task, which does not
-survive a group of a billion values.  These helpers split each group's
-value range into ``ranges`` slices at approximate quantiles, compute totals
-per slice (a tiny table), turn them into slice offsets, and finish with
-windows inside each slice.  Each slice is one window partition, so the work
-spreads over up to ``groups x ranges`` tasks.  Equal values always fall into
-the same slice, so results stay exact.
-
-Without group columns the slice boundaries (``ranges - 1`` numbers) are
-fetched and inlined as literals rather than joined.
+survive a group of a billion values.  These helpers spread the values over
+range partitions and take each row's slice from the partition it lands in.
+Totals per slice (a tiny table) give the offset at which a slice starts, and
+windows within each slice do the rest.  A value is never split between slices,
+so results are exact.
 """
 
 from __future__ import annotations
@@ -20,11 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _slice_of(order_col: str, bounds: Column) -> Column:
-    """Number of slice boundaries strictly below the value."""
-    v = F.col(order_col).cast("double")
-    return F.size(F.filter(bounds, lambda b: b < v))
+from feedlab.sources.tables import materialize
 
 
 def exclusive_running_sums(
@@ -39,20 +31,14 @@ def exclusive_running_sums(
 
     Rows must be unique per ``(by, order_col)`` (collapse ties first, e.g. to
     value counts).  Adds ``<col><suffix>`` for each summed column, counting
-    only strictly smaller values within the same ``by`` group.  A group is split
-    into ``ranges`` slices, by default as many as the session's shuffle partitions.
+    only strictly smaller values within the same ``by`` group.  The rows are
+    spread over ``ranges`` slices, by default as many as Spark finds fit for them.
     """
     by = list(by)
-    ranges = ranges or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    qs = [i / ranges for i in range(1, ranges)]
-    approx = F.percentile_approx(F.col(order_col).cast("double"), qs, 10000)
-    if by:
-        bounds = df.groupBy(*by).agg(approx.alias("_bounds"))
-        x = df.join(F.broadcast(bounds), by).withColumn("_slice", _slice_of(order_col, F.col("_bounds"))).drop("_bounds")
-    else:
-        found = df.agg(approx.alias("b")).first()["b"] or []
-        literal = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast("array<double>")
-        x = df.withColumn("_slice", _slice_of(order_col, literal))
+    keys = [*by, order_col]
+    spread = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    # Spark draws new boundaries each time it spreads rows, so the slices are written down.
+    x = materialize(spread.withColumn("_slice", F.spark_partition_id()))
     totals = x.groupBy(*by, "_slice").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlab.sources.tables import shared_root
 from feedlab.sources.readers import read_experiments, read_feed, read_messages, table_path
+from feedlab.sources.tables import materialize
+
+__all__ = ["experiments", "feed", "materialize", "messages"]
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,15 +20,3 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_experiments(spark, table_path(data_dir, "experiments"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and cut its lineage.
-
-    Used for tables that several aggregations of one job read, such as the
-    experiment unit table: it is computed once, and a lost executor costs a
-    re-read instead of a re-scan of the raw logs.
-    """
-    spark = df.sparkSession
-    shared_root(spark)
-    return df.checkpoint(eager=True)

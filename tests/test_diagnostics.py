@@ -78,3 +78,14 @@ def test_qq_table_uniform_positions(spark):
     out = sorted(diag.qq_table(values_frame(spark, {1: [0.4, 0.1, 0.7]}), "ctr", dist="uniform").collect(), key=lambda r: r["rank"])
     last = 0.5 ** (1 / 3)
     assert [r["quantile"] for r in out] == pytest.approx([1 - last, (2 - 0.3175) / 3.365, last])
+
+
+def test_density_with_cut_off_equals_the_full_sum(spark):
+    """Two distant clusters: most points are out of reach of most values, and some of all."""
+    rng = np.random.default_rng(8)
+    vals = np.concatenate([rng.normal(0, 0.01, 3000), rng.normal(30, 0.01, 3)])
+    rows = diag.density(values_frame(spark, {1: vals}), "ctr").collect()
+    h = vals.std(ddof=1) * len(vals) ** -0.2
+    full = {r["point"]: np.exp(-0.5 * ((r["x"] - vals) / h) ** 2).sum() / (len(vals) * h * math.sqrt(2 * math.pi)) for r in rows}
+    assert sorted(full) == list(range(1, 201)) and 0 in [r["density"] for r in rows]
+    assert max(abs(r["density"] - full[r["point"]]) for r in rows) < 1e-12 * max(full.values())

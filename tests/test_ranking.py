@@ -10,11 +10,12 @@ import pytest
 from feedlab.operators.ranking import exact_quantiles, exclusive_running_sums, ranked_values
 
 
-def test_running_sums_match_brute_force(spark):
+@pytest.mark.parametrize("ranges", [None, 7, 2000])
+def test_running_sums_match_brute_force(spark, ranges):
     rng = random.Random(1)
     rows = [(g, float(v), rng.randint(1, 9)) for g in (1, 2) for v in rng.sample(range(1000), 200)]
     df = spark.createDataFrame(rows, "g INT, v DOUBLE, c LONG")
-    got = {(r["g"], r["v"]): r["c_below"] for r in exclusive_running_sums(df, ["g"], "v", ["c"], ranges=7).collect()}
+    got = {(r["g"], r["v"]): r["c_below"] for r in exclusive_running_sums(df, ["g"], "v", ["c"], ranges=ranges).collect()}
     for g, v, _ in rows:
         assert got[(g, v)] == sum(c for gg, vv, c in rows if gg == g and vv < v)
 
