@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlab.operators import audience, kpis
+from feedlab.operators import audience, kpis, sessions
 from feedlab.plans import inputs
 
 
@@ -37,3 +37,10 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "gender", "age", "os", "source", "exp_group", "first_active", "last_active", "active_days",
         "views", "likes", "messages_sent", "messages_received",
     )
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Every user's visits to feed and messenger, which end when nothing follows for half an hour."""
+    feed = inputs.feed(spark, data_dir)
+    cells = inputs.materialize(sessions.session_cells(feed, inputs.messages(spark, data_dir), gap_minutes))
+    return sessions.user_sessions(feed, cells, gap_minutes)

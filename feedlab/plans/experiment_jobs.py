@@ -17,6 +17,7 @@ from feedlab.functions.stats import normal_two_sided_p
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import experiments as exp
 from feedlab.operators import inference as inf
+from feedlab.operators import planning
 from feedlab.operators import resampling as rs
 from feedlab.plans import inputs
 from feedlab.sources.schemas import UNIT_SCHEMA
@@ -556,3 +557,10 @@ def ctr_qq_table(spark: SparkSession, data_dir: str, exp_id: int = 2) -> DataFra
     """Normal QQ table of user CTR per group with the fitted line."""
     units, _, _ = units_of(spark, data_dir, exp_id)
     return diag.qq_table(units, "ctr")
+
+
+def experiment_duration_plan(
+    spark: SparkSession, data_dir: str, as_of="2025-05-05", alpha: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """The smallest CTR effect that an experiment of 1 to 28 days could detect in each group."""
+    return planning.detectable_effects(inputs.feed(spark, data_dir), as_of, alpha=alpha, power=power)
