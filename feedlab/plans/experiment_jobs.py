@@ -18,6 +18,7 @@ from feedlab.operators import diagnostics as diag
 from feedlab.operators import experiments as exp
 from feedlab.operators import inference as inf
 from feedlab.operators import planning
+from feedlab.operators import quantile_effects as qe
 from feedlab.operators import resampling as rs
 from feedlab.plans import inputs
 from feedlab.sources.schemas import UNIT_SCHEMA
@@ -564,3 +565,12 @@ def experiment_duration_plan(
 ) -> DataFrame:
     """The smallest CTR effect that an experiment of 1 to 28 days could detect in each group."""
     return planning.detectable_effects(inputs.feed(spark, data_dir), as_of, alpha=alpha, power=power)
+
+
+def experiment_quantile_effects(
+    spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = SEED
+) -> DataFrame:
+    """Every experiment's user CTR decile by decile, to see who gains and who loses from a treatment."""
+    units, reg, _ = units_of(spark, data_dir, None)
+    effects = qe.quantile_effects(inputs.materialize(units), reg, replicates=replicates, seed=seed)
+    return effects.withColumnRenamed("part", "decile")
