@@ -211,3 +211,48 @@ def last_bucket_alerts(long: DataFrame, a: float = 4.0, n: int = 5, sides: str =
     scored = score_series(long, a, n, sides)
     last = latest(scored, 1)
     return last.where("alert").select("ts", "metric", "value", "low", "up", "deviation")
+
+
+BREAKDOWN = {
+    "views": ("gender", "os", "source", "user_id", "post_id"),
+    "likes": ("gender", "os", "source", "user_id", "post_id"),
+    "messages": ("gender", "os", "source", "user_id"),
+}
+"""Metrics that count rows, and the columns by which a jump of theirs is explained."""
+
+
+def with_previous(long: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFrame:
+    """Add ``previous_ts`` and ``previous_value`` of the preceding bucket of each series."""
+    w = _series_window(keys)
+    return long.withColumns({f"previous_{c}": F.lag(c).over(w) for c in ("ts", "value")})
+
+
+def alert_breakdown(feed: DataFrame, msgs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """What made each alert's value jump: rows per dimension value in its bucket and in the preceding one.
+
+    ``alerts`` has ``ts``, ``metric``, ``value`` and the columns of
+    :func:`with_previous`; metrics outside ``BREAKDOWN`` are passed over.
+    ``share`` is the part of the metric's whole change, null if that is 0.
+    """
+    whole = (F.col("value") - F.col("previous_value")).alias("whole")
+    pair = lambda ts, now: F.struct(F.col(ts).alias("bucket"), F.lit(now).alias("now"))
+    buckets = F.array(pair("ts", 1), pair("previous_ts", 0))
+    compared = alerts.select(F.col("ts").alias("alert_ts"), "metric", whole, F.inline(buckets))
+    action = F.when(F.col("action") == "view", "views").when(F.col("action") == "like", "likes")
+
+    def counted(log: DataFrame, metric: F.Column, dimensions: Sequence[str]) -> DataFrame:
+        rows = with_bucket(log).withColumnRenamed("ts", "bucket").withColumn("metric", metric)
+        values = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions]
+        # Two rows per alert: their number is bounded by the 15-minute buckets of the period.
+        hits = rows.join(F.broadcast(compared), ["bucket", "metric"])
+        return hits.select("alert_ts", "metric", "whole", "now", F.inline(F.array(*values)))
+
+    rows = counted(feed, action, BREAKDOWN["views"]).unionByName(counted(msgs, F.lit("messages"), BREAKDOWN["messages"]))
+    sums = rows.groupBy("alert_ts", "metric", "whole", "dimension", "dimension_value").agg(
+        F.count_if(F.col("now") == 1).alias("value"), F.count_if(F.col("now") == 0).alias("previous_value")
+    )
+    change = F.col("value") - F.col("previous_value")
+    return sums.select(
+        F.col("alert_ts").alias("ts"), "metric", "dimension", "dimension_value", "value", "previous_value",
+        change.alias("change"), F.try_divide(change.cast("double"), F.col("whole")).alias("share"),
+    )

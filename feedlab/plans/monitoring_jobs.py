@@ -110,3 +110,18 @@ def metric_alerts_backfill(
     long = mon.metric_series(bucket_series(spark, data_dir, from_ts, to_ts))
     scored = mon.score_series(long, a, n)
     return scored.where("alert").select(*ALERT_COLUMNS)
+
+
+def alert_breakdown(
+    spark: SparkSession,
+    data_dir: str,
+    from_ts="2025-01-01 00:00:00",
+    to_ts="2025-06-01 00:00:00",
+    a: float = 4.0,
+    n: int = 5,
+) -> DataFrame:
+    """Which posts, users, systems, channels or genders made views, likes or messages jump, for every alert."""
+    long = mon.metric_series(bucket_series(spark, data_dir, from_ts, to_ts), list(mon.BREAKDOWN))
+    alerts = inputs.materialize(mon.with_previous(mon.score_series(long, a, n)).where("alert"))
+    logs = (mon.closed_buckets(read(spark, data_dir), from_ts, to_ts) for read in (inputs.feed, inputs.messages))
+    return mon.alert_breakdown(*logs, alerts)
