@@ -16,6 +16,7 @@ from feedlab.functions.columns import day_range, ratio
 from feedlab.functions.stats import normal_two_sided_p
 from feedlab.operators import diagnostics as diag
 from feedlab.operators import experiments as exp
+from feedlab.operators import guardrails
 from feedlab.operators import inference as inf
 from feedlab.operators import planning
 from feedlab.operators import quantile_effects as qe
@@ -574,3 +575,10 @@ def experiment_quantile_effects(
     units, reg, _ = units_of(spark, data_dir, None)
     effects = qe.quantile_effects(inputs.materialize(units), reg, replicates=replicates, seed=seed)
     return effects.withColumnRenamed("part", "decile")
+
+
+def experiment_guardrail_report(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Every experiment tested on six habits in feed and messenger."""
+    reg = inputs.experiments(spark, data_dir)
+    units = guardrails.habit_units(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir), reg)
+    return guardrails.guardrail_tests(units, reg, alpha)
