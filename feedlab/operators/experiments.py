@@ -41,18 +41,13 @@ def experiment_days(experiments: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def experiment_units(
-    feed: DataFrame, experiments: DataFrame, span: Row | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Likes, views and CTR per (exp_id, exp_group, user_id) for each experiment.
-
-    ``by`` splits a user's units further, by columns of the feed or by ``date``.
+def experiment_rows(feed: DataFrame, experiments: DataFrame, span: Row | None = None) -> DataFrame:
+    """The feed rows of each experiment, with ``exp_id`` and ``date``.
 
     A feed row belongs to an experiment when its calendar day lies in the
     inclusive window and its ``exp_group`` is the control or the treatment
-    (NULL is neither).  Actions count only when spelled exactly; repeated
-    rows count each time; CTR is NULL when a user has no views.  Experiments
-    sharing a window and a group each get their own rows.
+    (NULL is neither).  Experiments sharing a window and a group each get
+    their own rows.
 
     The join to the registry is an equi-join on (day, exp_group) against the
     registry expanded to days, which Spark broadcasts when it is small.  ``span`` is
@@ -64,8 +59,20 @@ def experiment_units(
     else:
         rows = day_range(feed, span["start"], span["end"])
     rows = rows.where(F.col("exp_group").isNotNull()).withColumn("date", F.to_date("time"))
-    joined = rows.join(experiment_days(experiments), ["date", "exp_group"])
-    units = joined.groupBy("exp_id", "exp_group", "user_id", *by).agg(
+    return rows.join(experiment_days(experiments), ["date", "exp_group"])
+
+
+def experiment_units(
+    feed: DataFrame, experiments: DataFrame, span: Row | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Likes, views and CTR per (exp_id, exp_group, user_id) for each experiment.
+
+    ``by`` splits a user's units further, by columns of the feed or by ``date``.
+    Rows and ``span`` are those of :func:`experiment_rows`.  Actions count only
+    when spelled exactly; repeated rows count each time; CTR is NULL when a
+    user has no views.
+    """
+    units = experiment_rows(feed, experiments, span).groupBy("exp_id", "exp_group", "user_id", *by).agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"),
     )

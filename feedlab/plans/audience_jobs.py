@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlab.operators import audience, kpis, sessions
+from feedlab.operators import audience, churn, kpis, sessions
 from feedlab.plans import inputs
 
 
@@ -44,3 +44,9 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     feed = inputs.feed(spark, data_dir)
     cells = inputs.materialize(sessions.session_cells(feed, inputs.messages(spark, data_dir), gap_minutes))
     return sessions.user_sessions(feed, cells, gap_minutes)
+
+
+def churn_scores(spark: SparkSession, data_dir: str, as_of="2025-05-18") -> DataFrame:
+    """Chance that each user seen in the last four weeks stays away for the next two, and whether they did."""
+    looks = churn.user_looks(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir), as_of)
+    return churn.churn_scores(inputs.materialize(looks))

@@ -19,6 +19,7 @@ from feedlab.operators import experiments as exp
 from feedlab.operators import guardrails
 from feedlab.operators import inference as inf
 from feedlab.operators import planning
+from feedlab.operators import post_effects as pe
 from feedlab.operators import quantile_effects as qe
 from feedlab.operators import resampling as rs
 from feedlab.plans import inputs
@@ -582,3 +583,14 @@ def experiment_guardrail_report(spark: SparkSession, data_dir: str, alpha: float
     reg = inputs.experiments(spark, data_dir)
     units = guardrails.habit_units(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir), reg)
     return guardrails.guardrail_tests(units, reg, alpha)
+
+
+def experiment_post_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's difference in CTR broken down by post, and by being shown or being liked more."""
+    reg = inputs.experiments(spark, data_dir)
+    rows = exp.experiment_rows(inputs.feed(spark, data_dir), reg)
+    effects = pe.post_effects(inputs.materialize(pe.post_counts(rows, reg)))
+    return effects.select(
+        "exp_id", "post_id", "views_control", "views_treatment", "likes_control", "likes_treatment",
+        "contribution", "exposure_effect", "liking_effect",
+    )
