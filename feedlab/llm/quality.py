@@ -69,9 +69,11 @@ def _share(part: str, whole: str, most: float) -> Callable[[pa.Array, dict[str,
     return lambda texts, counts: counts[part] > most * counts[whole]
 
 
-RULES = (
+BASE_RULES = (
     Rule("few_words", lambda texts, counts: counts["n_words"] < 50),
     Rule("repetition", _share("n_repeat_words", "n_words", 0.5)),
+)
+RULES = (
     Rule("symbols", _share("n_symbols", "n_words", 0.1)),
     Rule("long_words", _share("word_chars", "n_words", 15)),
     Rule("short_words", lambda texts, counts: counts["word_chars"] < 2 * counts["n_words"]),
@@ -79,7 +81,6 @@ RULES = (
     Rule("no_common_words", _no_common_words),
     Rule("cut_lines", _cut_lines),
 )
-BASE_RULES = ("few_words", "repetition")
 
 
 def judge_quality(
@@ -95,58 +96,82 @@ def judge_quality(
     characters, ``n_symbols`` the characters of SYMBOLS, ``n_dup_lines`` the
     lines with a word that repeat an earlier line, and ``n_repeat_words`` the
     words inside 3-word windows that occur more than once in the text.
-    ``base_failed`` says whether a rule of BASE_RULES fails, ``kept`` that no
-    rule does.  A null text is an empty one, which fails.  At most about
-    ``sample_docs`` texts are timed to order the rules.
+    ``base_failed`` says whether a rule of BASE_RULES fails, ``kept`` that
+    neither these nor ``rules`` do.  A null text is an empty one, which fails.
+    At most about ``sample_docs`` texts are timed to order the rules.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    ordered = order_rules(texts, rules, sample_docs)
+    ordered = order_rules(texts, (BASE_RULES, rules), sample_docs)
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
     return texts.mapInArrow(lambda batches: _judge(batches, ordered), schema)
 
 
-def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_docs: int) -> list[Rule]:
-    """The rules by texts rejected per second on a sample, best first."""
+def order_rules(texts: DataFrame, stages: Sequence[Sequence[Rule]], sample_docs: int) -> list[list[Rule]]:
+    """The rules of each stage, ordered by :func:`best_order` on a sample."""
     part = min(1.0, sample_docs / max(texts.count(), 1))
     sample = texts.select("text").sample(part, seed=0)
-    trials = sample.mapInArrow(lambda batches: _try_rules(batches, rules), "rule int, failed long, seconds double")
-    rows = trials.groupBy("rule").agg(F.sum("failed").alias("failed"), F.sum("seconds").alias("seconds")).collect()
-    gain = {r["rule"]: r["failed"] / max(r["seconds"], 1e-9) for r in rows}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0))]
+    tried = sample.mapInArrow(lambda batches: _try_rules(batches, stages), "failed array<boolean>, seconds array<double>")
+    trials = tried.collect()  # a flag for each rule and sampled text
+    n_rules = sum(map(len, stages))
+    failed = np.array([flag for trial in trials for flag in trial["failed"]], bool).reshape(-1, n_rules)
+    seconds = np.array([trial["seconds"] for trial in trials]).reshape(-1, n_rules).sum(axis=0)
+    order = best_order(failed, seconds, [len(stage) for stage in stages])
+    every = [rule for stage in stages for rule in stage]
+    return [[every[i] for i in stage] for stage in order]
+
+
+def best_order(failed: np.ndarray, seconds: np.ndarray, sizes: Sequence[int]) -> list[list[int]]:
+    """Numbers of the rules of each stage, the next one always rejecting most per second of what is left.
+
+    ``failed`` has a row per text and a column per rule, ``sizes`` the number of rules of each stage.
+    """
+    order, start = [], 0
+    for size in sizes:
+        waiting, stage = list(range(start, start + size)), []
+        while waiting:
+            gain = failed[:, waiting].sum(axis=0) / np.maximum(seconds[waiting], 1e-9)
+            stage.append(waiting.pop(int(gain.argmax())))
+            failed = failed[~failed[:, stage[-1]]]
+        order.append(stage)
+        start += size
+    return order
+
+
+def _fails(rule: Rule, texts: pa.Array, counts: dict[str, np.ndarray], among: np.ndarray) -> np.ndarray:
+    return rule.fails(texts.take(pa.array(among)), {name: c[among] for name, c in counts.items()})
 
 
-def _try_rules(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+def _try_rules(batches: Iterator[pa.RecordBatch], stages: Sequence[Sequence[Rule]]) -> Iterator[pa.RecordBatch]:
+    """Verdict and time of every rule on the texts that the stages before its own have passed."""
     for batch in in_slices(batches):
         texts = batch.column("text")
         counts = count_text(texts)
-        failed, seconds = [], []
-        for rule in rules:
-            began = time.perf_counter()
-            failed.append(int(rule.fails(texts, counts).sum()))
-            seconds.append(time.perf_counter() - began)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(rules)), pa.int32()), pa.array(failed, pa.int64()), pa.array(seconds)],
-            ["rule", "failed", "seconds"],
-        )
-
-
-def _judge(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+        passed, columns, seconds = np.arange(len(texts)), [], []
+        for stage in stages:
+            before = len(columns)
+            for rule in stage:
+                failed = np.zeros(len(texts), bool)
+                began = time.perf_counter()
+                failed[passed] = _fails(rule, texts, counts, passed)
+                seconds.append(time.perf_counter() - began)
+                columns.append(failed)
+            passed = passed[~np.any([failed[passed] for failed in columns[before:]], axis=0)] if stage else passed
+        lists = [pa.array([np.column_stack(columns).ravel()]), pa.array([seconds], pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(lists, ["failed", "seconds"])
+
+
+def _judge(batches: Iterator[pa.RecordBatch], stages: Sequence[Sequence[Rule]]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         texts = batch.column("text")
         counts = count_text(texts)
-        base_failed = np.zeros(len(texts), bool)
-        for rule in RULES:
-            if rule.name in BASE_RULES:
-                base_failed |= rule.fails(texts, counts)
-        passed = np.flatnonzero(~base_failed)
-        for rule in rules:
-            if not len(passed):
-                break
-            failed = rule.fails(texts.take(pa.array(passed)), {name: c[passed] for name, c in counts.items()})
-            passed = passed[~failed]
-        kept = np.zeros(len(texts), bool)
-        kept[passed] = True
-        columns = [batch.column("doc_id"), *(pa.array(counts[c]) for c in COUNTS), pa.array(base_failed), pa.array(kept)]
+        passed, verdicts = np.arange(len(texts)), []
+        for stage in stages:
+            for rule in stage:
+                if len(passed):
+                    passed = passed[~_fails(rule, texts, counts, passed)]
+            verdicts.append(np.isin(np.arange(len(texts)), passed))
+        base_passed, kept = verdicts
+        columns = [batch.column("doc_id"), *(pa.array(counts[c]) for c in COUNTS), pa.array(~base_passed), pa.array(kept)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "kept"])
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from feedlab.llm.components import connected_components
 from feedlab.llm.language import identify_language, train_language_model
 from feedlab.llm.licenses import NOTICES, PHRASES, TEXTS, scan_licenses
 from feedlab.llm.near_duplicates import BLOCK_DOCS, near_duplicates
-from feedlab.llm.quality import RULES, judge_quality
+from feedlab.llm.quality import RULES, best_order, judge_quality
 from feedlab.llm.toxicity import toxicity_score, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, source string, row string, cut string"
@@ -150,6 +151,14 @@ def test_rule_order_does_not_change_the_verdict(spark, sf0001):
     assert kept[0] == kept[1] and kept[0]
 
 
+def test_rules_are_ranked_on_the_texts_that_reach_them():
+    """Rule 1 rejects most texts of all, but none that rule 0 of the first stage and rule 2 leave over."""
+    failed = np.array([[1, 1, 0, 0]] * 6 + [[0, 1, 1, 0]] * 2 + [[0, 0, 1, 0]] * 2 + [[0, 0, 0, 1]] + [[0, 0, 0, 0]], bool)
+    assert best_order(failed, np.array([1.0, 1.0, 1.0, 1.0]), [1, 3]) == [[0], [2, 3, 1]]
+    assert best_order(failed, np.array([1.0, 1.0, 9.0, 1.0]), [1, 3]) == [[0], [1, 3, 2]]
+    assert best_order(failed[:0], np.zeros(4), [1, 3]) == [[0], [1, 2, 3]]
+
+
 def test_boilerplate_keeps_the_first_occurrence(spark):
     texts = [f"own {i}\nmenu  home\n\nown {i}" for i in range(12)] + ["menu  home", "few\nsites", "few\nsites", None, ""]
     sites = [f"site{i}" for i in range(12)] + ["site0", "a", "b", None, "c"]
