@@ -3,9 +3,11 @@
 1. Voters are found: words, and beginnings of words, that stand in toxic texts
    far more often than chance allows, and hardly in others.  They join a short list of known insults.
    A voter votes "toxic" on texts that hold its word, and abstains on others.
+   A last voter votes "clean" on texts where all these are silent.
 2. A generative label model looks at the votes alone.  It estimates how often
    each voter is right and how much voters repeat one another, and gives every
-   text a probability of being toxic.
+   text a probability of being toxic.  Labels choose the voters, but have no
+   part in this step.
 3. A linear classifier learns these probabilities from the texts' words and
    scores any text.
 """
@@ -35,12 +37,9 @@ INSULTS = {
 }
 """Known insults by language: the voters that need no labels."""
 
-MIN_PRECISION = 0.9
+MIN_PRECISION = 0.97
 """Share of a found word's texts that must be toxic."""
 
-COPY = 0.9
-"""Correlation on toxic texts from which two voters are taken for one."""
-
 MIN_EVIDENCE = 30.0
 """Log-likelihood ratio (G) from which a word's tie with toxic texts is not taken for chance."""
 
@@ -83,8 +82,8 @@ def train_toxicity_model(
     votes = np.zeros((len(rows), len(keys)), np.float32)
     held = rows["held"].combine_chunks()
     votes[np.repeat(np.arange(len(rows)), held.value_lengths().to_numpy()), held.flatten().to_numpy()] = 1
-    toxic = rows["toxic"].to_numpy().astype(float)
-    return ToxicityModel(keys, *_fit_linear(votes, label_model(votes, toxic)))
+    silent = np.where(votes.any(axis=1), 0, -1)
+    return ToxicityModel(keys, *_fit_linear(votes, label_model(np.column_stack([votes, silent])).toxic))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
@@ -104,33 +103,55 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return score(text.cast("string"))
 
 
-def label_model(votes: np.ndarray, first_guess: np.ndarray, rounds: int = 20) -> np.ndarray:
+class Labels(NamedTuple):
+    """What a label model has learned: a probability per text, and per voter how often it is right when it votes."""
+
+    toxic: np.ndarray
+    accuracy: np.ndarray
+
+
+def label_model(votes: np.ndarray, rounds: int = 100) -> Labels:
     """Probability that each text is toxic, from the votes of voters of unknown accuracy.
 
-    Expectation-maximisation starts from ``first_guess`` and alternates
-    between the accuracy of each voter and the probability of each text.
-    Voters that fire on the same toxic texts share their weight, so that ten
-    copies of one voter count as one.  Texts without a vote are judged
-    together, as if a last voter had fired on them.
+    ``votes`` has a row per text and a column per voter: 1 for toxic, -1 for
+    clean, 0 for none.  Expectation-maximisation starts from the majority of
+    each text's votes and alternates between how often voters are right, how
+    they correlate among toxic and among clean texts, and the probability of
+    each text.  Voters that agree on a text share their weight there by their
+    correlation, so that ten copies of one voter count as one, while a voter
+    that stands alone keeps its full weight.
     """
-    votes = np.column_stack([votes, votes.sum(axis=1) == 0]).astype(np.float32)
-    fired = votes.sum(axis=0)
-    guess = first_guess.astype(float)
-    base = np.clip(guess.mean() if len(guess) else 0.0, 0.01, 0.5)
-    prior = np.log(base / (1 - base))
+    sides = np.concatenate([votes > 0, votes < 0], axis=1).astype(np.float32)
+    majority = np.sign(votes.sum(axis=1, dtype=float))
+    guess = 0.5 + 0.4 * majority
     for _ in range(rounds):
-        right = (guess @ votes + base) / (fired + 1)
-        agree = (votes * guess[:, None].astype(np.float32)).T @ votes
-        size = np.maximum(np.diag(agree), 1e-9)
-        alike = agree / np.sqrt(size[:, None] * size[None])
-        copies = np.where(alike > COPY, alike, 0).sum(axis=0).clip(min=1)
-        weight = (np.log(right / (1 - right)) - prior) / copies
-        new = 1 / (1 + np.exp(-np.clip(prior + votes @ weight, -30, 30)))
+        base = np.clip(guess.mean() if len(guess) else 0.5, 0.01, 0.99)
+        prior = np.log(base / (1 - base))
+        rate = (guess @ sides + base) / (sides.sum(axis=0) + 1)
+        crowd = np.maximum(sides @ _shared_weight(sides, guess), 1)
+        new = 1 / (1 + np.exp(-np.clip(prior + sides / crowd @ (np.log(rate / (1 - rate)) - prior), -30, 30)))
         done = np.abs(new - guess).max(initial=0) < 1e-3
         guess = new
         if done:
             break
-    return guess
+    right = guess @ (votes > 0) + (1 - guess) @ (votes < 0)
+    return Labels(guess, right / np.maximum((votes != 0).sum(axis=0), 1))
+
+
+def _shared_weight(sides: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Correlation of votes within toxic and within clean texts; what chance explains, and less than none, is 0."""
+    total = np.zeros((sides.shape[1],) * 2, np.float32)
+    for part in (toxic, 1 - toxic):
+        size = max(part.sum(), 1e-9)
+        mean = part @ sides / size
+        joint = (sides * part[:, None].astype(np.float32)).T @ sides / size - np.outer(mean, mean)
+        spread = np.sqrt(np.maximum(np.diag(joint), 0))
+        varied = spread > 1e-5
+        spread[~varied] = 1
+        total += np.where(np.outer(varied, varied), joint / np.outer(spread, spread), 0) * size / max(len(toxic), 1)
+    total[total < 3 / np.sqrt(max(len(toxic), 1))] = 0
+    np.fill_diagonal(total, 1)
+    return total
 
 
 def _fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.05, rounds: int = 12) -> tuple[np.ndarray, float]:

@@ -16,7 +16,7 @@ from feedlab.llm.language import identify_language, train_language_model
 from feedlab.llm.licenses import NOTICES, PHRASES, TEXTS, scan_licenses
 from feedlab.llm.near_duplicates import BLOCK_DOCS, near_duplicates
 from feedlab.llm.quality import RULES, best_order, judge_quality
-from feedlab.llm.toxicity import toxicity_score, train_toxicity_model
+from feedlab.llm.toxicity import label_model, toxicity_score, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, source string, row string, cut string"
 ODD = [None, "", " ", "\n\n", "é", "a b", "A B", "x " * 30_000]
@@ -209,6 +209,20 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert all(0 <= r.s < 0.5 for r in odd)
 
 
+def test_label_model_recovers_accuracies_from_votes_alone():
+    """Made-up voters of known accuracy; the worst one comes seven times and would win a plain majority."""
+    rng = np.random.default_rng(0)
+    toxic = rng.random(6000) < 0.2
+    accuracy = np.array([0.95, 0.9, 0.85, 0.8, 0.9, 0.85, 0.75])
+    right = rng.random((6000, 7)) < accuracy
+    votes = np.where(rng.random((6000, 7)) < 0.5, np.where(right == toxic[:, None], 1, -1), 0)
+    votes = np.column_stack([votes, np.repeat(votes[:, 6:], 6, axis=1)])
+    found = label_model(votes)
+    assert np.abs(found.accuracy[:7] - accuracy).max() < 0.04 and np.ptp(found.accuracy[6:]) < 1e-9
+    assert ((found.toxic >= 0.5) == toxic).mean() > ((votes.sum(axis=1) > 0) == toxic).mean() + 0.1
+    assert len(label_model(votes[:0]).toxic) == 0
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, scan_licenses, judge_quality, remove_boilerplate])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).isEmpty()
