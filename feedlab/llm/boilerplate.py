@@ -5,6 +5,9 @@ has seen a line on (HyperLogLog), and Spark merges the sketches by line.  Only
 for lines whose estimate is close to the threshold are the distinct sites
 counted exactly.  One occurrence of each such line stays, the first by
 document id, so the corpus loses repetitions and no content.
+
+A single line can make up a third of all lines.  The most frequent ones are
+therefore looked up by broadcast, and only the others are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ SKETCH_BITS = 10
 """Base-2 logarithm of a sketch's size; its estimates are off by about 3%."""
 MARGIN = 0.15
 """Estimates this close to the threshold, as a part of it, are counted exactly."""
+FREQUENT = 1000
+"""Lines that are looked up by broadcast.  Any other line makes up less than a thousandth of all."""
 
 
 def remove_boilerplate(
@@ -51,10 +56,10 @@ def remove_boilerplate(
         _line_keys, "id long, row_key long, site string, lines array<struct<at:int,line:long>>"
     )
     lines = materialize(lines).select("id", "row_key", "site", F.inline("lines"))
-    first = boilerplate_lines(lines, min_sites)
+    first = materialize(boilerplate_lines(lines, min_sites))
     place = F.struct("id", "row_key", "at")
     cuts = (
-        lines.join(first, "line")
+        _look_up(lines, first)
         .where(place != F.col("first"))
         .groupBy("row_key")
         .agg(F.collect_set("at").alias("cut"))  # at most the lines of one text
@@ -69,15 +74,16 @@ def remove_boilerplate(
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line, first`` of the lines on at least ``min_sites`` sites, with the place of the occurrence to keep."""
+    """``line, n, first`` of the lines on at least ``min_sites`` sites: their number and the place of the one to keep."""
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
+        F.count("*").alias("n"),
         F.min(F.struct("id", "row_key", "at")).alias("first"),
     )
     spread = materialize(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)))
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN))
     exact = (
-        lines.join(near.select("line"), "line", "left_semi")
+        _look_up(lines.select("line", "site"), near.select("line", "n"))
         .select("line", "site")
         .distinct()
         .groupBy("line")
@@ -85,7 +91,15 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .where(F.col("sites") >= min_sites)
     )
     sure = spread.where(F.col("sites") > min_sites * (1 + MARGIN))
-    return sure.select("line", "first").unionByName(near.select("line", "first").join(exact, "line", "left_semi"))
+    return sure.unionByName(near.join(exact, "line", "left_semi")).select("line", "n", "first")
+
+
+def _look_up(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``lines`` joined with the ``wanted`` ones, which hold their number ``n`` and occur once each."""
+    frequent = materialize(wanted.orderBy(F.desc("n"), "line").limit(FREQUENT))
+    known = F.broadcast(frequent.select("line"))
+    others = lines.join(known, "line", "left_anti").join(wanted.join(known, "line", "left_anti"), "line")
+    return lines.join(F.broadcast(frequent), "line").unionByName(others)
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedlab.llm import boilerplate
 from feedlab.llm.boilerplate import remove_boilerplate
 from feedlab.llm.components import connected_components
 from feedlab.llm.language import identify_language, train_language_model
@@ -172,6 +173,26 @@ def test_boilerplate_keeps_the_first_occurrence(spark):
     assert remove_boilerplate(table(spark, texts, sites), min_sites=13).where("n_removed_lines > 0").isEmpty()
 
 
+@pytest.mark.parametrize("frequent", [0, 2, 1000])
+def test_boilerplate_matches_brute_force(spark, monkeypatch, frequent):
+    """Made-up pages with lines of every spread, whichever of them are looked up by broadcast."""
+    monkeypatch.setattr(boilerplate, "FREQUENT", frequent)
+    random.seed(5)
+    texts = ["\n".join(f"line {int(random.paretovariate(0.5))}" for _ in range(12)) for _ in range(150)]
+    sites = [f"site{min(int(random.expovariate(0.2)), 20)}" for _ in texts]
+    spread, first = {}, {}
+    for i, text in enumerate(texts):
+        for at, line in enumerate(text.split("\n")):
+            spread.setdefault(line, set()).add(sites[i])
+            first.setdefault(line, (i, at))
+    expected = [
+        "\n".join(line for at, line in enumerate(text.split("\n")) if len(spread[line]) < 6 or first[line] == (i, at))
+        for i, text in enumerate(texts)
+    ]
+    got = {r.doc_id: r.text for r in remove_boilerplate(table(spark, texts, sites), min_sites=6).collect()}
+    assert [got[i] for i in range(len(texts))] == expected != texts
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 0
