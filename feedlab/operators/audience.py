@@ -125,15 +125,18 @@ def user_profiles(feed: DataFrame, msgs: DataFrame) -> DataFrame:
 SEGMENTS = ("all", "ios", "android", "ads", "organic", "gender_0", "gender_1")
 
 
-def activity_bitmaps(segments: DataFrame) -> DataFrame:
-    """Who was active, as bitmaps: ``date, segment, block, users``.
-
-    ``segments`` is a table of :func:`feedlab.operators.kpis.user_day_segments`.
-    A bitmap has a bit for each of 32,768 neighbouring user ids.  Bitmaps of
-    several days merge into exact distinct counts of any period, so they can be
-    stored day by day and the logs need not be read again.
+def segment_returns(segments: DataFrame, longest: int = 28) -> DataFrame:
+    """How soon users come back: ``date, segment, days, users``.
+
+    ``segments`` is a table of :func:`feedlab.operators.kpis.user_day_segments`,
+    which can be stored day by day.  A user active on a date counts for the
+    ``days`` until they are next active in the segment, ``longest`` if it takes
+    longer or never happens.  The result has at most ``longest`` rows per date and
+    segment however many users there are, and gives exact distinct counts of any
+    period up to that length.
     """
-    member = {
+    members = {
+        "all": F.lit(True),
         "ios": F.col("_ios") == 1,
         "android": F.col("_android") == 1,
         "ads": F.col("source") == "ads",
@@ -141,32 +144,38 @@ def activity_bitmaps(segments: DataFrame) -> DataFrame:
         "gender_0": F.col("_g0") == 1,
         "gender_1": F.col("_g1") == 1,
     }
-    names = F.array_compact(F.array(F.lit("all"), *[F.when(is_in, name) for name, is_in in member.items()]))
-    rows = segments.select("date", "user_id", F.explode(names).alias("segment"))
-    block = F.bitmap_bucket_number("user_id").alias("block")
-    return rows.groupBy("date", "segment", block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
+    # A bit per segment keeps the rows short that are sorted by user.
+    bits = {name: 1 << i for i, name in enumerate(SEGMENTS)}
+    mask = sum(F.when(members[name], bit).otherwise(0) for name, bit in bits.items())
+    rows = segments.select("date", "user_id", mask.alias("mask"))
+    later = Window.partitionBy("user_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
 
+    def came_back(name: str, bit: int):
+        """A second row of the same user and date comes back after 0 days, so that it does not count."""
+        is_in = F.col("mask").bitwiseAND(bit) != 0
+        days = F.least(F.datediff(F.min(F.when(is_in, F.col("date"))).over(later), "date"), F.lit(longest))
+        return F.when(is_in, F.struct(F.lit(name).alias("segment"), days.alias("days")))
 
-def _merged_ahead(bitmaps: DataFrame, parts: int, step: int) -> DataFrame:
-    """For each date, the bitmaps of ``parts`` dates that end with it and lie ``step`` days apart."""
-    ahead = F.explode(F.sequence(F.lit(0), F.lit((parts - 1) * step), F.lit(step)))
-    moved = bitmaps.withColumn("ahead", ahead).withColumn("date", F.date_add("date", F.col("ahead")))
-    return moved.groupBy("date", "segment", "block").agg(F.bitmap_or_agg("users").alias("users"))
+    visits = rows.select("date", "user_id", F.array(*[came_back(*item) for item in bits.items()]).alias("visits"))
+    visits = visits.select("date", "user_id", F.inline(F.array_compact("visits"))).where("days > 0")
+    return visits.groupBy("date", "segment", "days").agg(F.count("user_id").alias("users"))
 
 
-def rolling_active_users(bitmaps: DataFrame) -> DataFrame:
+def rolling_active_users(returns: DataFrame) -> DataFrame:
     """Daily, weekly and 28-day active users of every date and segment: ``date, segment, dau, wau, mau, stickiness``.
 
-    A week merges seven days, and 28 days merge four weeks.  Dates from the
-    first to the last one with any activity are there, with zeros where a
-    segment has none.
+    ``returns`` comes from :func:`segment_returns`.  Each user counts on a date by
+    their latest visit up to it, so nobody counts twice.  Dates from the first to
+    the last one with any activity are there, with zeros where a segment has none.
     """
-    weeks = _merged_ahead(bitmaps, 7, 1)
-    spans = {"dau": bitmaps, "wau": weeks, "mau": _merged_ahead(weeks, 4, 7)}
-    days = bitmaps.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    spans = {"dau": 1, "wau": 7, "mau": 28}
+    ago = returns.select("date", "segment", "users", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("ago"))
+    counts = ago.groupBy(F.date_add("date", F.col("ago")).alias("date"), "segment").agg(
+        *[F.sum(F.when(F.col("ago") < n, F.col("users"))).alias(name) for name, n in spans.items()]
+    )
+    days = returns.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
     dates = days.select(F.explode(F.sequence("first", "last")).alias("date"))
-    out = dates.select("date", F.explode(F.array(*map(F.lit, SEGMENTS))).alias("segment"))
-    for name, span in spans.items():
-        users = span.groupBy("date", "segment").agg(F.sum(F.bitmap_count("users")).alias(name))
-        out = out.join(users, ["date", "segment"], "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+    grid = dates.select("date", F.explode(F.array(*map(F.lit, SEGMENTS))).alias("segment"))
+    out = grid.join(counts, ["date", "segment"], "left")
+    out = out.select("date", "segment", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in spans])
     return out.withColumn("stickiness", ratio("dau", "mau"))

@@ -19,7 +19,7 @@ def audience_flow_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and 28-day active users with their ratio, for every date and segment."""
     days = kpis.user_day_segments(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))
-    return audience.rolling_active_users(inputs.materialize(audience.activity_bitmaps(days)))
+    return audience.rolling_active_users(inputs.materialize(audience.segment_returns(days)))
 
 
 def retention_cohorts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
