@@ -21,9 +21,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 class BatchTable:
     """Rows of ``schema``, which has the partition column ``day`` last.
 
-    ``combine`` turns the rows of several batches into fewer with the same
-    meaning.  Readers get rows that are combined within runs, not across them.
-    ``sort`` names the columns that files are sorted by.
+    ``combine`` turns rows into fewer with the same meaning.  It only puts rows
+    together that agree in the day and in ``sort``, the columns that files are
+    sorted by, so rows are dealt out once for both.  :meth:`read` gives rows that
+    are combined within runs, :meth:`read_combined` also across them.
     """
 
     def __init__(
@@ -49,6 +50,12 @@ class BatchTable:
         rows = self._read(spark, self._current(spark, before))
         return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
 
+    def read_combined(self, spark: SparkSession) -> DataFrame:
+        """All rows, combined across runs; a single run is read as it is."""
+        runs = self._current(spark)
+        rows = self._read(spark, runs)
+        return self.combine(rows) if len(runs) > 1 else rows
+
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows that one batch has just added."""
         return self._read(spark, [(batch_id, batch_id)])
@@ -65,8 +72,9 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         folder = self._folder(first, last)
-        # Each task gets a stretch of days and writes one file for each.
-        ordered = rows.select(self.schema.fieldNames()).repartitionByRange(self.day, *self.sort).sortWithinPartitions(self.day, *self.sort)
+        # Each task gets a stretch of days, with all rows that belong together, and writes one file for each day.
+        dealt = rows.select(self.schema.fieldNames()).repartitionByRange(self.day, *self.sort)
+        ordered = self.combine(dealt).select(self.schema.fieldNames()).sortWithinPartitions(self.day, *self.sort)
         ordered.write.mode("overwrite").partitionBy(self.day).parquet(folder)
         self._written.add(folder)
 
@@ -91,7 +99,7 @@ class BatchTable:
             first, last = batch_id - size, batch_id - 1
             parts = [run for run in self._current(spark, batch_id) if run[0] >= first]
             if len(parts) > 1:
-                self._write(self.combine(self._read(spark, parts)), first, last)
+                self._write(self._read(spark, parts), first, last)
                 self._replaced += [(batch_id, self._folder(*run)) for run in parts]
             size *= self.fan_in
         self._remove_replaced(spark, batch_id)

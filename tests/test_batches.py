@@ -56,3 +56,15 @@ def test_crashes_lose_and_repeat_nothing(spark, tmp_path, seed):
             batch_id += 1
     assert sum(totals(log.read(spark)).values()) == 11 * 11
     assert log.read(spark, days=["2025-01-02"]).count() == 4
+
+
+def test_a_single_run_is_combined_when_written(spark, tmp_path):
+    """So reading it moves no rows; those of several runs are combined when read."""
+    log, copies = table(tmp_path), rows(spark, 0).unionByName(rows(spark, 0))
+    log.add(copies, 0)
+    got = log.read_combined(spark)
+    assert got.count() == 2 and sum(totals(got).values()) == 22
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    log.add(copies, 1)
+    got = log.read_combined(spark)
+    assert got.count() == 2 and sum(totals(got).values()) == 44
