@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -11,6 +14,26 @@ from feedlab.operators.quality import feed_reject_reason, message_reject_reason
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def files_side_by_side(spark: SparkSession, limit: int = 64) -> Iterator[None]:
+    """Let file sinks that run within write up to ``limit`` days at once from each task.
+
+    Otherwise a task sorts all its rows by day first, in memory that grows with the
+    input files.  Rows come in the order of their arrival, so a task meets few days;
+    only those beyond ``limit`` are sorted.  A limit that the session has set holds.
+    """
+    if int(spark.conf.get(OPEN_FILES)) > 0:
+        yield
+        return
+    spark.conf.set(OPEN_FILES, limit)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES)
+
 
 def tag_reasons(actions: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for good rows) by the load rules of each log."""

@@ -60,7 +60,8 @@ def stream_actions_ingest(
     """
     target = target or work_dir(spark, "stream_actions_ingest")
     actions = _actions(spark, data_dir, feed_path, message_path, max_files_per_trigger)
-    _run(ingest.start_ingest(actions, target, available_now=not live, trigger_seconds=trigger_seconds))
+    with ingest.files_side_by_side(spark):
+        _run(ingest.start_ingest(actions, target, available_now=not live, trigger_seconds=trigger_seconds))
     clean = ingest.read_ingested(spark, target, DATA_SCHEMA)
     return clean.select("log", "event_date", *[F.col(c) for c, _ in ACTION_COLUMNS])
 

@@ -76,6 +76,15 @@ def test_stream_ingest_counts_each_row_once(spark, sf001, tmp_path):
     assert reasons <= {"missing_key", "bad_action", "missing_receiver"}
 
 
+def test_stream_ingest_writes_days_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    """While it runs, tasks keep the files of several days open, so that none has to sort all its rows by day."""
+    setting = lambda: int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    before, during, run = setting(), [], stream_jobs._run
+    monkeypatch.setattr(stream_jobs, "_run", lambda queries: (run(queries), during.append(setting())))
+    assert stream_jobs.stream_actions_ingest(spark, sf0001, target=str(tmp_path / "ingest")).count() > 0
+    assert during[0] > 1 and setting() == before
+
+
 def test_stream_reads_folder_tables(spark, sf001, tmp_path):
     """Tables stored as folders of part files stream as well as single files."""
     data = tmp_path / "data"
