@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+from pathlib import Path
 
 import duckdb
+import pytest
 
 TABLES = ("feed_actions", "message_actions", "experiments")
 
@@ -50,3 +53,11 @@ def assert_same(spark_df, sql: str, data_dir: str) -> None:
 def _close(x: tuple, y: tuple) -> bool:
     """Equal, or numbers that rounding put on two sides of a half."""
     return x == y or (x[0] == y[0] == "f" and math.isclose(x[1], y[1], rel_tol=0, abs_tol=1.5e-6))
+
+
+def data_root() -> Path:
+    """The folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
+    value = os.environ.get("TEST_DATA_DIR")
+    if not value:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(value)

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
+from compare import data_root
+
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_root() -> Path:
-    """The folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    value = os.environ.get("TEST_DATA_DIR")
-    if not value:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return Path(value)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_rows
-from conftest import data_root
+from compare import data_root
 from feedlab.plans import experiment_jobs as jobs
 
 HABITS_SQL = """

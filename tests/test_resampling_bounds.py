@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from feedlab.plans import experiment_jobs as jobs
 
 

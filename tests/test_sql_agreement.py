@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 from feedlab.plans import activity_jobs, audience_jobs, experiment_jobs, kpi_jobs, monitoring_jobs, quality_jobs
 from feedlab.plans.sql import available, load_sql
 from feedlab.streaming import jobs as stream_jobs
